@@ -9,6 +9,14 @@ Every step is a plain function from DataFrames to a DataFrame, keyed by ``KEY``
 serves any number of tables and requests, in batch or from a stream.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from gridcover.constants import KEY
 
+# Python code that runs on executors (two per-request helpers and the archive writer) is shipped
+# with each job by value, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["KEY"]
