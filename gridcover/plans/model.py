@@ -18,12 +18,17 @@ from gridcover.sources import tables
 class CoverageModel:
     """Derived DataFrames of the readings, the catalogue and the channel rules."""
 
-    def __init__(self, readings: DataFrame, source_tables: DataFrame | None = None,
+    def __init__(self, readings: DataFrame | None, source_tables: DataFrame | None = None,
                  channel_rules: DataFrame | None = None,
-                 default_rule_set: str = DEFAULT_RULE_SET):
+                 default_rule_set: str = DEFAULT_RULE_SET,
+                 name_counts: DataFrame | None = None):
+        """``name_counts`` may replace ``readings`` when hourly name counts are already at hand
+        (as kept by the streaming jobs); it then must have ``KEY, hour, measurement_name, n,
+        first_dt, last_dt``."""
         self.readings = readings
         self.source_tables = source_tables
-        self.spark: SparkSession = readings.sparkSession
+        self._given_counts = name_counts
+        self.spark: SparkSession = (readings if readings is not None else name_counts).sparkSession
         self.channel_rules = (channel_rules if channel_rules is not None
                               else rules.default_rules(self.spark, default_rule_set))
         self.default_rule_set = default_rule_set
@@ -40,6 +45,8 @@ class CoverageModel:
 
     @cached_property
     def name_counts(self) -> DataFrame:
+        if self._given_counts is not None:
+            return self._given_counts
         return counts.hour_name_counts(self.readings)
 
     @cached_property
