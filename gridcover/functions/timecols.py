@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ONE_HOUR = F.expr("INTERVAL 1 HOUR")
+def one_hour() -> Column:
+    """A one-hour day-time interval."""
+    return F.expr("INTERVAL 1 HOUR")
 
 # Dashboard range text: ISO date and time with a literal T and a literal .000Z suffix.
 DISPLAY_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'.000Z'"

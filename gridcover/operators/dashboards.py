@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from gridcover.constants import DASH_SUFFIX, KEY, PLACEHOLDER
 from gridcover.functions.documents import render_documents, template_shapes
 from gridcover.functions.names import dashboard_id, dashboard_title
-from gridcover.functions.timecols import ONE_HOUR, display_text
+from gridcover.functions.timecols import display_text, one_hour
 
 
 def display_range(first_complete: DataFrame) -> DataFrame:
     """First complete hour of each table as dashboard range text, one hour long."""
     return first_complete.select(*KEY, "first_ts",
                                  display_text("first_ts").alias("time_from"),
-                                 display_text(F.col("first_ts") + ONE_HOUR).alias("time_to"))
+                                 display_text(F.col("first_ts") + one_hour()).alias("time_to"))
 
 
 def dashboard_names(requests: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def rendered_dashboards(attached: DataFrame) -> DataFrame:
     """Filled documents, or ``bad_template`` errors, one row per attached request."""
     ranged = (attached
               .withColumn("time_from", display_text("first_ts"))
-              .withColumn("time_to", display_text(F.col("first_ts") + ONE_HOUR))
+              .withColumn("time_to", display_text(F.col("first_ts") + one_hour()))
               .withColumn("title", dashboard_title("dataset_id")))
     rendered = ranged.withColumn("r_", render_documents("template", "dataset_id", "time_from",
                                                          "time_to", "title"))

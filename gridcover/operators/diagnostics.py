@@ -83,7 +83,7 @@ def hourly_count_quantiles(long: DataFrame, accuracy: int = 10_000) -> DataFrame
                     F.col("q")[2].alias("p99")))
 
 
-def gates_pass_at(layout: RuleLayout, numerator: int, denominator: int) -> Column:
+def gates_pass_at(layout: RuleLayout, numerator: Column, denominator: Column) -> Column:
     """Every gated count reaches ``ceil(numerator / denominator * min_count)``, in exact integers.
 
     For an integer count n, ``n >= ceil(f * m)`` holds exactly when ``n * den >= num * m``.
@@ -96,17 +96,20 @@ def gates_pass_at(layout: RuleLayout, numerator: int, denominator: int) -> Colum
 
 def threshold_what_if(observed_with_thresholds: DataFrame, keys: DataFrame, layout: RuleLayout,
                       factors: list[tuple[int, int]]) -> DataFrame:
-    """Complete hours and first complete hour per table at each relaxed factor ``num/den``."""
-    per_factor = []
-    for num, den in factors:
-        hit = observed_with_thresholds.where(gates_pass_at(layout, num, den))
-        per_factor.append(hit.groupBy(*KEY).agg(F.count(F.lit(1)).alias("complete_hours"),
-                                                F.min("data_datetime").alias("first_complete"))
-                          .withColumn("factor", F.lit(num / den)))
-    found = reduce(DataFrame.unionByName, per_factor)
-    grid = keys.select(*KEY, F.explode(F.array(*[F.lit(num / den) for num, den in factors]))
-                       .alias("factor"))
-    return (grid.join(found, [*KEY, "factor"], "left")
+    """Complete hours and first complete hour per table at each relaxed factor ``num/den``.
+
+    One pass: every observed axis hour is paired with each factor, tested, and counted.
+    """
+    grid = F.array(*[F.struct(F.lit(num).alias("num"), F.lit(den).alias("den"))
+                     for num, den in factors])
+    tried = observed_with_thresholds.withColumn("f_", F.explode(grid))
+    hit = tried.where(gates_pass_at(layout, F.col("f_.num"), F.col("f_.den")))
+    found = (hit.groupBy(*KEY, (F.col("f_.num") / F.col("f_.den")).alias("factor"))
+             .agg(F.count(F.lit(1)).alias("complete_hours"),
+                  F.min("data_datetime").alias("first_complete")))
+    all_factors = keys.select(*KEY, F.explode(F.array(*[F.lit(num / den) for num, den in factors]))
+                              .alias("factor"))
+    return (all_factors.join(found, [*KEY, "factor"], "left")
             .select(*KEY, "factor",
                     F.coalesce("complete_hours", F.lit(0)).cast("bigint").alias("complete_hours"),
                     "first_complete"))

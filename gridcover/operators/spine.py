@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcover.constants import KEY
-from gridcover.functions.timecols import ONE_HOUR, floor_hour
+from gridcover.functions.timecols import floor_hour, one_hour
 
 
 def time_bounds(name_counts: DataFrame) -> DataFrame:
@@ -33,8 +33,8 @@ def hourly_time_spine(bounds: DataFrame, aligned: bool = False) -> DataFrame:
     """
     timed = bounds.where(F.col("lo").isNotNull())
     if aligned:
-        steps = F.sequence(floor_hour("lo"), floor_hour("hi"), ONE_HOUR)
+        steps = F.sequence(floor_hour("lo"), floor_hour("hi"), one_hour())
         return timed.select(*KEY, F.explode(steps).alias("ts_datetime"))
-    steps = F.sequence(F.col("lo"), F.col("hi"), ONE_HOUR)
+    steps = F.sequence(F.col("lo"), F.col("hi"), one_hour())
     return (timed.select(*KEY, F.explode(steps).alias("step"))
             .select(*KEY, floor_hour("step").alias("ts_datetime")))

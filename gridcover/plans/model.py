@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcover.constants import DEFAULT_RULE_SET, KEY
@@ -45,9 +46,16 @@ class CoverageModel:
 
     @cached_property
     def name_counts(self) -> DataFrame:
+        """Hourly counts per table, hour and channel name: the one pass over the readings.
+
+        Bounds, spines and widened counts all derive from it, and Spark would otherwise scan the
+        readings once per branch (each branch prunes the aggregate differently). It holds one row
+        per table, hour and name, so it is kept (memory, spilling to disk) and read by every branch.
+        Lost blocks are recomputed from the readings.
+        """
         if self._given_counts is not None:
             return self._given_counts
-        return counts.hour_name_counts(self.readings)
+        return counts.hour_name_counts(self.readings).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def bounds(self) -> DataFrame:
