@@ -50,14 +50,17 @@ def render_document(template: str | None, dataset_id: str, time_from: str, time_
     return json.dumps(doc, indent=4), None
 
 
-@F.pandas_udf(RENDERED_TYPE)
-def render_documents(template: pd.Series, dataset_id: pd.Series, time_from: pd.Series,
-                     time_to: pd.Series, title: pd.Series) -> pd.DataFrame:
+def _render_batch(template: pd.Series, dataset_id: pd.Series, time_from: pd.Series,
+                  time_to: pd.Series, title: pd.Series) -> pd.DataFrame:
     rows = [render_document(None if pd.isna(t) else t, d, f, to, ti)
             for t, d, f, to, ti in zip(template, dataset_id, time_from, time_to, title)]
     return pd.DataFrame(rows, columns=["document", "error"])
 
 
+# Non-deterministic only so the optimiser never duplicates the call into pushed-down filters.
+render_documents = F.pandas_udf(_render_batch, RENDERED_TYPE).asNondeterministic()
+
+
 def template_shape(template: str | None) -> tuple[str, bool | None, int | None]:
     """``(status, has_title, placeholder_targets)`` of one template.
 

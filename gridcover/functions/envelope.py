@@ -48,7 +48,11 @@ def decode_envelope(data: str | None) -> tuple[bool, str | None, str | None, str
     return (True, *[v if isinstance(v, str) else None for v in ids])
 
 
-@F.pandas_udf(DECODED_TYPE)
-def decode_envelopes(data: pd.Series) -> pd.DataFrame:
+def _decode_batch(data: pd.Series) -> pd.DataFrame:
     rows = [decode_envelope(None if pd.isna(d) else d) for d in data]
     return pd.DataFrame(rows, columns=DECODED_TYPE.fieldNames())
+
+
+# Marked non-deterministic only so the optimiser evaluates it once per row: filters on its fields
+# would otherwise be pushed below the projection with a second copy of the call.
+decode_envelopes = F.pandas_udf(_decode_batch, DECODED_TYPE).asNondeterministic()

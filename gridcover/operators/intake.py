@@ -66,9 +66,18 @@ def request_intake(requests: DataFrame, source_tables: DataFrame) -> DataFrame:
                          named.alias("table_name"))
 
 
+def going_on(status: str = "intake_status") -> F.Column:
+    """Requests whose status is NULL, written as an equality.
+
+    Spark plans dynamic partition pruning only when the filtering side has a predicate it deems
+    selective (a comparison, not an IS NULL test), so the NULL test is phrased as one.
+    """
+    return F.coalesce(F.col(status), F.lit("")) == F.lit("")
+
+
 def requested_keys(intake: DataFrame) -> DataFrame:
     """Distinct KEYs of requests that passed intake."""
-    return intake.where(F.col("intake_status").isNull()).select(*KEY).distinct()
+    return intake.where(going_on()).select(*KEY).distinct()
 
 
 def scan_measurements(readings: DataFrame, keys: DataFrame) -> DataFrame:

@@ -53,7 +53,9 @@ def evaluate(requests: DataFrame, readings: DataFrame, source_tables: DataFrame,
              channel_rules: DataFrame, templates: DataFrame,
              template_name: str = DEFAULT_TEMPLATE) -> DataFrame:
     """Every request with its ids, status, ``dash_id`` (when ok) and ``document`` (when ok)."""
-    checked = intake.request_intake(requests, source_tables)
+    # Intake is small (one row per request) and used twice; it is written once so the decoding
+    # runs once, and so the scan below can prune the partitions of unrequested tables.
+    checked = cut_lineage(intake.request_intake(requests, source_tables), "intake")
     wanted = intake.requested_keys(checked)
     scanned = readings.join(wanted, KEY, "left_semi")
     model = CoverageModel(scanned, source_tables, channel_rules)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridcover.constants import KEY
 from gridcover.operators import intake
+from gridcover.session import cut_lineage
 from gridcover.sources import tables
 
 
@@ -40,9 +41,12 @@ def request_intake(spark: SparkSession, root: str) -> DataFrame:
 
 def measurement_scan(spark: SparkSession, root: str) -> DataFrame:
     """Time and channel columns of the tables that valid requests ask for, and of no other."""
-    resolved = intake.resolve_tables(_valid(spark, root), tables.source_tables(spark, root))
-    wanted = resolved.where(F.col("exists")).select(*KEY).distinct()
-    return intake.scan_measurements(tables.readings(spark, root), wanted)
+    # Requests that pass intake are exactly the valid ones whose table is catalogued. The intake
+    # table is written first (it is small and decoded by Python), so the semi-join below sees a
+    # plain scan with a comparison and Spark prunes unrequested tables' partitions at run time.
+    checked = cut_lineage(intake.request_intake(tables.requests(spark, root),
+                                                tables.source_tables(spark, root)), "intake")
+    return intake.scan_measurements(tables.readings(spark, root), intake.requested_keys(checked))
 
 
 def redelivered_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -41,7 +41,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so later stages survive lost executors."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and return it read back.
+
+    Later stages then read a fixed result that survives lost executors, and the work behind
+    ``df`` runs exactly once (an eager ``checkpoint()`` would compute it a second time to write it).
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name) + "/data"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
