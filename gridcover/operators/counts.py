@@ -63,7 +63,7 @@ def hourly_channel_counts(name_counts: DataFrame, key_rules: DataFrame, channel_
     timed = name_counts.where(F.col("hour").isNotNull()).select(*KEY, "hour", "measurement_name", "n")
     matched = (timed.join(key_rules, KEY, "left")
                .join(F.broadcast(positions), ["rule_set", "measurement_name"], "left"))
-    counts = [F.sum(F.when(F.col("position") == p, F.col("n")).otherwise(F.lit(0))).alias(name)
+    counts = [F.expr(f"sum(CASE WHEN position = {p} THEN n ELSE 0 END) AS `{name}`")
               for p, name in layout.columns]
     return (matched.groupBy(*KEY, F.col("hour").alias("data_datetime"), "rule_set")
             .agg(*counts))

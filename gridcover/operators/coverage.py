@@ -6,8 +6,6 @@ every gated channel of the table's rule set has at least its minimum count there
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,17 +23,14 @@ def hourly_coverage(spine: DataFrame, wide_counts: DataFrame) -> DataFrame:
                          *[c for c in counts.columns if c not in KEY and c != "hour_"])
 
 
-def gates_pass(layout: RuleLayout, scale: Column | None = None) -> Column:
+def gates_pass(layout: RuleLayout) -> Column:
     """True when every gated count column reaches its minimum, read from ``min_<col>`` columns.
 
-    ``scale`` relaxes each minimum to ``ceil(scale * min_count)``.
+    Built as one SQL expression: a conjunction over all layout positions, evaluated in generated
+    code.
     """
-    def one(name: str) -> Column:
-        minimum = F.col("min_" + name)
-        if scale is not None:
-            minimum = F.ceil(scale * minimum)
-        return minimum.isNull() | (F.col(name) >= minimum)
-    return reduce(lambda a, b: a & b, [one(n) for _, n in layout.columns], F.lit(True))
+    terms = [f"(`min_{n}` IS NULL OR `{n}` >= `min_{n}`)" for _, n in layout.columns]
+    return F.expr(" AND ".join(terms) or "true")
 
 
 def with_thresholds(counted: DataFrame, thresholds: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ channel's count (0 when absent) and minimum, which is what the per-channel repor
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +23,8 @@ def observed_axis_hours(spine: DataFrame, wide_counts: DataFrame) -> DataFrame:
 
 def rule_long(observed: DataFrame, channel_rules: DataFrame, layout: RuleLayout) -> DataFrame:
     """``KEY, hour, rule_set, position, measurement_name, min_count, n`` per hour and rule channel."""
-    cells = F.explode(F.array(*[F.struct(F.lit(p).alias("position"), F.col(name).alias("n"))
-                                for p, name in layout.columns])).alias("cell")
+    cells = F.expr("explode(array({})) AS cell".format(", ".join(
+        f"named_struct('position', {p}, 'n', `{name}`)" for p, name in layout.columns)))
     long = observed.select(*KEY, F.col("data_datetime").alias("hour"), "rule_set", cells)
     rules = channel_rules.select("rule_set", "position", "measurement_name", "min_count").distinct()
     return (long.select(*KEY, "hour", "rule_set", "cell.position", "cell.n")
@@ -83,15 +82,15 @@ def hourly_count_quantiles(long: DataFrame, accuracy: int = 10_000) -> DataFrame
                     F.col("q")[2].alias("p99")))
 
 
-def gates_pass_at(layout: RuleLayout, numerator: Column, denominator: Column) -> Column:
+def gates_pass_at(layout: RuleLayout, numerator: str, denominator: str) -> Column:
     """Every gated count reaches ``ceil(numerator / denominator * min_count)``, in exact integers.
 
     For an integer count n, ``n >= ceil(f * m)`` holds exactly when ``n * den >= num * m``.
+    ``numerator`` and ``denominator`` are SQL expressions.
     """
-    def one(name: str) -> Column:
-        minimum = F.col("min_" + name)
-        return minimum.isNull() | (F.col(name) * denominator >= minimum * numerator)
-    return reduce(lambda a, b: a & b, [one(n) for _, n in layout.columns], F.lit(True))
+    terms = [f"(`min_{n}` IS NULL OR `{n}` * {denominator} >= `min_{n}` * {numerator})"
+             for _, n in layout.columns]
+    return F.expr(" AND ".join(terms) or "true")
 
 
 def threshold_what_if(observed_with_thresholds: DataFrame, keys: DataFrame, layout: RuleLayout,
@@ -103,7 +102,7 @@ def threshold_what_if(observed_with_thresholds: DataFrame, keys: DataFrame, layo
     grid = F.array(*[F.struct(F.lit(num).alias("num"), F.lit(den).alias("den"))
                      for num, den in factors])
     tried = observed_with_thresholds.withColumn("f_", F.explode(grid))
-    hit = tried.where(gates_pass_at(layout, F.col("f_.num"), F.col("f_.den")))
+    hit = tried.where(gates_pass_at(layout, "f_.num", "f_.den"))
     found = (hit.groupBy(*KEY, (F.col("f_.num") / F.col("f_.den")).alias("factor"))
              .agg(F.count(F.lit(1)).alias("complete_hours"),
                   F.min("data_datetime").alias("first_complete")))
@@ -123,11 +122,9 @@ def best_relaxation(observed_with_thresholds: DataFrame, keys: DataFrame, layout
     minimum, ``k <= floor(steps * n / min_count)``; so each hour's best k is one integer minimum,
     and each table's best factor is the greatest over its hours.
     """
-    def cap(name: str) -> Column:
-        minimum = F.col("min_" + name)
-        return F.when(minimum > 0, F.floor(F.col(name) * steps / minimum))
-    caps = [cap(n) for _, n in layout.columns]
-    best_k = F.least(F.lit(steps).cast("bigint"), *[F.coalesce(c, F.lit(steps)) for c in caps])
+    caps = ", ".join(f"coalesce(CASE WHEN `min_{n}` > 0 THEN floor(`{n}` * {steps} / `min_{n}`) END, {steps})"
+                     for _, n in layout.columns)
+    best_k = F.expr(f"least(CAST({steps} AS BIGINT), {caps})" if caps else f"CAST({steps} AS BIGINT)")
     hours = observed_with_thresholds.select(*KEY, "data_datetime", best_k.alias("k"))
     per_key = hours.groupBy(*KEY).agg(F.max("k").alias("best_k"))
     first = (hours.join(per_key, KEY).where((F.col("k") >= F.col("best_k")) & (F.col("best_k") >= 1))

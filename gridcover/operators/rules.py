@@ -85,7 +85,7 @@ def key_rule_sets(keys: DataFrame, source_tables: DataFrame | None,
 
 def rule_thresholds(channel_rules: DataFrame, layout: RuleLayout) -> DataFrame:
     """One row per rule set with ``min_<count column>`` for every layout position (NULL: not gated)."""
-    aggs = [F.max(F.when(F.col("position") == p, F.col("min_count"))).alias("min_" + name)
+    aggs = [F.expr(f"max(CASE WHEN position = {p} THEN min_count END) AS `min_{name}`")
             for p, name in layout.columns]
     return channel_rules.groupBy("rule_set").agg(*aggs)
 
