@@ -76,9 +76,30 @@ def hourly_state(readings: DataFrame) -> DataFrame:
                  F.max("datetime").alias("last_dt")))
 
 
-def current_counts(spark: SparkSession, changes_path: str) -> DataFrame:
-    """Newest version of every group in the changelog: ``GROUP, n, first_dt, last_dt``."""
-    log = spark.read.option("basePath", changes_path).parquet(changes_path)
+CHANGELOG_SCHEMA = ("hour timestamp_ntz, measurement_name string, n bigint, "
+                    "first_dt timestamp_ntz, last_dt timestamp_ntz, project_id string, "
+                    "dataset_id string, table_id string, batch_id bigint")
+
+
+def write_changes(changed: DataFrame, changes_path: str, batch_id: int) -> None:
+    """Append the groups changed in ``batch_id`` to the changelog, partitioned by KEY and batch.
+
+    Only this batch's partitions are replaced, so a retried batch rewrites exactly its own rows.
+    """
+    (changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*KEY, "batch_id").parquet(changes_path))
+
+
+def current_counts(spark: SparkSession, changes_path: str, keys: DataFrame | None = None) -> DataFrame:
+    """Newest version of every group in the changelog: ``GROUP, n, first_dt, last_dt``.
+
+    With ``keys``, only those tables' partitions are read (pruned at run time by the semi-join),
+    so a micro-batch pays for the history of the tables it touched, not of all tables.
+    """
+    log = spark.read.schema(CHANGELOG_SCHEMA).parquet(changes_path)
+    if keys is not None:
+        log = log.join(keys, KEY, "left_semi")
     newest = log.groupBy(*GROUP).agg(F.max_by(F.struct("n", "first_dt", "last_dt"), "batch_id").alias("v"))
     return newest.select(*GROUP, "v.n", "v.first_dt", "v.last_dt")
 
@@ -102,13 +123,15 @@ def start_hourly_counts(readings: DataFrame, source_tables: DataFrame, channel_r
 
     def each_batch(changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()
-        _write_batch(changed, paths.changes, batch_id)
+        write_changes(changed, paths.changes, batch_id)
         if maintain:
-            _maintain(changed.select(*KEY).distinct(), batch_id)
+            # Every changed group has at least one row; the comparison also lets Spark treat
+            # the touched keys as a selective filter and prune the changelog's partitions.
+            _maintain(changed.where(F.col("n") > 0).select(*KEY).distinct(), batch_id)
         changed.unpersist()
 
     def _maintain(touched: DataFrame, batch_id: int) -> None:
-        counts_now = current_counts(spark, paths.changes).join(touched, KEY, "left_semi")
+        counts_now = current_counts(spark, paths.changes, touched)
         model = CoverageModel(None, source_tables, channel_rules, name_counts=counts_now)
         _write_batch(model.complete, paths.complete, batch_id)
         _write_batch(model.first_complete, paths.first, batch_id)
