@@ -151,3 +151,17 @@ def test_readings_load_round_trip(spark, data_dir):
     assert quarantined == raw.where(F.col("datetime").isNull()).count()
     stored = readings_load.read_store(spark, f"{base}/store").select(*KEY, "datetime", "measurement_name", "value")
     assert stored.exceptAll(raw).count() == 0 and raw.exceptAll(stored).count() == 0
+
+
+def test_unwritable_archive_fails_the_job_and_publishes_nothing(spark, data_dir):
+    import pytest
+    root = os.path.join(data_dir, "sf0.01")
+    base = tempfile.mkdtemp(prefix="gridcover-fail-")
+    blocker = f"{base}/archive"
+    with open(blocker, "w") as f:
+        f.write("a file where the archive folder should be")
+    config = _config(base)
+    with pytest.raises(Exception):
+        dashboard_job.run_on_tables(spark, root, config)
+    assert not os.path.exists(config.topic_path)
+    assert not os.path.exists(config.outcome_path)
