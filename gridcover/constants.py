@@ -21,7 +21,7 @@ PLACEHOLDER = "dataset_id_place_holder"
 # Template used by the dashboard job unless another is named.
 DEFAULT_TEMPLATE = "bus_b_baseline.json"
 
-# The original channel catalogue, in count-column order: channel name and minimum samples per
+# The standard channel catalogue (rule set rate_1s), in count-column order: channel name and minimum samples per
 # hour (None: counted but not gated). Used when no channel_rules table is given.
 DEFAULT_RULES = [
     ("DT1-B_VAB", 3000), ("DT1-B_VBC", 3000), ("DT1-B_VCA", 3000),

@@ -1,12 +1,14 @@
 """Gaps between consecutive sample times: dropouts, sampling intervals and capture sessions.
 
 A window ordered by time over a whole table (or channel) would put all its samples into one task,
-and one table may hold a large share of all rows. :func:`consecutive_times` instead works in two
-levels. Times are first made distinct per group (a partial aggregate, so re-sent copies collapse
-on the map side) and cut into fixed time buckets; within a bucket the previous time comes from a
-window, which holds at most one row per distinct time of that bucket. The first time of each
-bucket takes the last time of the previous non-empty bucket, found by a window over one summary
-row per bucket. Both windows are bounded by the time resolution, not by the number of rows.
+and one table may hold a large share of all rows. Gaps longer than a limit (dropouts, session
+breaks) need only one summary row per time bucket (:func:`bucket_runs`). Every consecutive gap,
+needed for the median interval, comes from :func:`consecutive_times`, which works in two levels.
+Times are first made distinct per group (a partial aggregate, so re-sent copies collapse on the
+map side) and cut into fixed time buckets; within a bucket the previous time comes from a window,
+which holds at most one row per distinct time of that bucket. The first time of each bucket takes
+the last time of the previous non-empty bucket, found by a window over one summary row per
+bucket. Both windows are bounded by the time resolution, not by the number of rows.
 """
 
 from __future__ import annotations
@@ -48,12 +50,34 @@ def rule_channel_rows(readings: DataFrame, key_rules: DataFrame, rule_channels:
     return rows.join(wanted, [*KEY, "measurement_name"], "left_semi")
 
 
-def channel_dropouts(channel_times: DataFrame, gap_seconds: float = 300) -> DataFrame:
-    """Consecutive distinct sample times of a channel more than ``gap_seconds`` apart."""
-    gap = seconds_between("prev_t", "t")
-    return (channel_times.where(F.col("prev_t").isNotNull() & (gap > gap_seconds))
-            .select(*KEY, "measurement_name", F.col("prev_t").alias("gap_start"),
-                    F.col("t").alias("gap_end"), gap.alias("gap_s")))
+def bucket_runs(df: DataFrame, groups: list[str], width_seconds: float,
+                time_col: str = "datetime") -> DataFrame:
+    """``groups, bucket, first_t, last_t, rows, prev_last_t`` per non-empty time bucket.
+
+    ``prev_last_t`` is the last time of the group's previous non-empty bucket. Two consecutive
+    times inside one bucket are less than ``width_seconds`` apart, so every gap of at least that
+    width lies between buckets: reports about such gaps need these summaries and nothing per row.
+    """
+    width_us = max(1, int(width_seconds * 1_000_000))
+    summary = (df.where(F.col(time_col).isNotNull())
+               .groupBy(*groups, F.floor(micros(time_col) / F.lit(width_us)).cast("bigint").alias("bucket"))
+               .agg(F.min(time_col).alias("first_t"), F.max(time_col).alias("last_t"),
+                    F.count(F.lit(1)).alias("rows")))
+    order = Window.partitionBy(*groups).orderBy("bucket")
+    return summary.withColumn("prev_last_t", F.lag("last_t").over(order))
+
+
+def channel_dropouts(channel_rows: DataFrame, gap_seconds: float = 300) -> DataFrame:
+    """Consecutive distinct sample times of a channel more than ``gap_seconds`` apart.
+
+    Buckets are ``gap_seconds`` wide, so a dropout is always the step from one bucket's last
+    time to the next non-empty bucket's first time.
+    """
+    runs = bucket_runs(channel_rows, [*KEY, "measurement_name"], gap_seconds)
+    gap = seconds_between("prev_last_t", "first_t")
+    return (runs.where(F.col("prev_last_t").isNotNull() & (gap > gap_seconds))
+            .select(*KEY, "measurement_name", F.col("prev_last_t").alias("gap_start"),
+                    F.col("first_t").alias("gap_end"), gap.alias("gap_s")))
 
 
 def channel_sample_interval(channel_times: DataFrame) -> DataFrame:
@@ -83,25 +107,20 @@ def channel_sample_interval(channel_times: DataFrame) -> DataFrame:
             .select(*groups, "samples", median.alias("median_gap_s")))
 
 
-def capture_sessions(table_times: DataFrame, gap_seconds: float = 600) -> DataFrame:
+def capture_sessions(readings: DataFrame, gap_seconds: float = 600) -> DataFrame:
     """Split each table's timed rows into sessions separated by more than ``gap_seconds``.
 
-    A time starts a session when it has no previous time or follows it by more than the gap.
-    Within a bucket, a running count of starts gives local segments; one summary row per segment
-    is then numbered per table by a running count of the segments that begin with a start.
+    With buckets ``gap_seconds`` wide, a session break can only fall between buckets, so sessions
+    are runs of buckets: a bucket opens a session when it follows the previous non-empty bucket
+    by more than the gap. Only one row per bucket is ordered, whatever a table's size.
     """
-    starts = (F.col("prev_t").isNull() | (seconds_between("prev_t", "t") > gap_seconds)).cast("int")
-    in_bucket = Window.partitionBy(*KEY, "bucket").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    local = table_times.withColumn("start_", starts).withColumn("seg", F.sum("start_").over(in_bucket))
-    segments = local.groupBy(*KEY, "bucket", "seg").agg(
-        F.min("t").alias("seg_start"), F.max("t").alias("seg_end"), F.sum("rows").alias("rows"))
-    # Segment 0 of a bucket continues the session of the previous bucket; every later segment
-    # begins with a start.
-    segments = segments.withColumn("opens", (F.col("seg") > 0).cast("int"))
-    order = Window.partitionBy(*KEY).orderBy("seg_start").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = segments.withColumn("session", F.sum("opens").over(order))
+    runs = bucket_runs(readings, KEY, gap_seconds)
+    opens = (F.col("prev_last_t").isNull()
+             | (seconds_between("prev_last_t", "first_t") > gap_seconds)).cast("int")
+    order = Window.partitionBy(*KEY).orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = runs.withColumn("session", F.sum(opens).over(order))
     return (numbered.groupBy(*KEY, "session")
-            .agg(F.min("seg_start").alias("session_start"), F.max("seg_end").alias("session_end"),
+            .agg(F.min("first_t").alias("session_start"), F.max("last_t").alias("session_end"),
                  F.sum("rows").cast("bigint").alias("rows"))
             .drop("session"))
 

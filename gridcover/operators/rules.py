@@ -22,7 +22,7 @@ MAX_RULE_ROWS = 100_000
 
 
 def default_rules(spark: SparkSession, rule_set: str = DEFAULT_RULE_SET) -> DataFrame:
-    """The original channel catalogue as a ``channel_rules`` DataFrame."""
+    """The standard channel catalogue as a ``channel_rules`` DataFrame."""
     rows = [(rule_set, i + 1, name, minimum) for i, (name, minimum) in enumerate(DEFAULT_RULES)]
     return spark.createDataFrame(rows, CHANNEL_RULES_SCHEMA)
 

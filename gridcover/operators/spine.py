@@ -26,7 +26,7 @@ def time_bounds(name_counts: DataFrame) -> DataFrame:
 def hourly_time_spine(bounds: DataFrame, aligned: bool = False) -> DataFrame:
     """``KEY, ts_datetime``: one row per hour of each table's time axis.
 
-    The original axis steps one hour at a time from the untruncated earliest time ``lo`` while the
+    The standard axis steps one hour at a time from the untruncated earliest time ``lo`` while the
     step is at most ``hi``, and floors each step to its hour. So when ``hi`` lies earlier in its
     hour than ``lo`` does, the hour of ``hi`` is not on the axis. ``aligned=True`` floors ``lo``
     and ``hi`` first and keeps every hour between them. Tables without a timed row get no axis.

@@ -19,7 +19,7 @@ def time_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_time_spine(spark: SparkSession, root: str) -> DataFrame:
-    """The original hourly axis: from the untruncated earliest time, stepping to the latest."""
+    """The standard hourly axis: from the untruncated earliest time, stepping to the latest."""
     return CoverageModel(tables.readings(spark, root)).spine
 
 
@@ -51,7 +51,7 @@ def complete_hours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_five_complete_hours(spark: SparkSession, root: str) -> DataFrame:
-    """The original report: the five earliest complete hours of each table with their counts."""
+    """The five earliest complete hours of each table with every rule channel's count."""
     return coverage.earliest_complete_hours(CoverageModel.from_tables(spark, root).complete, 5)
 
 
@@ -104,7 +104,7 @@ def cross_table_complete_hours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spine_alignment_loss(spark: SparkSession, root: str) -> DataFrame:
-    """Hours complete on the aligned axis but dropped by the original axis."""
+    """Hours complete on the aligned axis but dropped by the standard axis."""
     m = CoverageModel.from_tables(spark, root)
     return (m.complete_aligned.select(*KEY, "ts_datetime")
             .join(m.complete.select(*KEY, "ts_datetime"), [*KEY, "ts_datetime"], "left_anti"))

@@ -37,14 +37,17 @@ def catalogue_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return quality.catalogue_reconcile(tables.source_tables(spark, root), m.bounds)
 
 
+def _channel_rows(m: CoverageModel) -> DataFrame:
+    return gaps.rule_channel_rows(m.readings, m.key_rules, m.rule_channels())
+
+
 def _channel_times(m: CoverageModel) -> DataFrame:
-    rows = gaps.rule_channel_rows(m.readings, m.key_rules, m.rule_channels())
-    return gaps.consecutive_times(rows, [*KEY, "measurement_name"])
+    return gaps.consecutive_times(_channel_rows(m), [*KEY, "measurement_name"])
 
 
 def channel_dropouts(spark: SparkSession, root: str, gap_seconds: float = 300) -> DataFrame:
     """Stretches longer than ``gap_seconds`` in which a rule channel sent nothing."""
-    return gaps.channel_dropouts(_channel_times(CoverageModel.from_tables(spark, root)), gap_seconds)
+    return gaps.channel_dropouts(_channel_rows(CoverageModel.from_tables(spark, root)), gap_seconds)
 
 
 def channel_sample_interval(spark: SparkSession, root: str) -> DataFrame:
@@ -54,8 +57,7 @@ def channel_sample_interval(spark: SparkSession, root: str) -> DataFrame:
 
 def capture_sessions(spark: SparkSession, root: str, gap_seconds: float = 600) -> DataFrame:
     """Each table's samples split into sessions separated by more than ``gap_seconds``."""
-    times = gaps.consecutive_times(tables.readings(spark, root), KEY)
-    return gaps.capture_sessions(times, gap_seconds)
+    return gaps.capture_sessions(tables.readings(spark, root), gap_seconds)
 
 
 def rule_set_mismatch(spark: SparkSession, root: str) -> DataFrame:

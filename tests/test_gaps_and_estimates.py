@@ -38,10 +38,10 @@ def _direct_sessions(times, gap):
 def test_sessions_match_direct_computation_for_any_bucket(spark):
     times = _times()
     df = readings(spark, [(t, "a") for t in times] + [(None, "a")])
-    want = _direct_sessions(times, 600)
-    for bucket in (1, 60, 3600):
-        got = gaps.capture_sessions(gaps.consecutive_times(df, KEY, bucket_seconds=bucket), 600)
-        assert sorted((r["session_start"], r["session_end"], r["rows"]) for r in got.collect()) == want
+    for limit in (600, 45, 1):
+        got = gaps.capture_sessions(df, limit)
+        assert sorted((r["session_start"], r["session_end"], r["rows"]) for r in got.collect()) == \
+            _direct_sessions(times, limit)
 
 
 def test_gaps_and_median_match_direct_computation(spark):
@@ -51,8 +51,9 @@ def test_gaps_and_median_match_direct_computation(spark):
     diffs = [(b - a).total_seconds() for a, b in zip(distinct, distinct[1:])]
     for bucket in (1, 600):
         ct = gaps.consecutive_times(df, [*KEY, "measurement_name"], bucket_seconds=bucket)
-        drops = sorted(round(r["gap_s"], 6) for r in gaps.channel_dropouts(ct, 300).collect())
-        assert drops == sorted(round(d, 6) for d in diffs if d > 300)
+        for limit in (300, 20, 1.5):
+            drops = sorted(round(r["gap_s"], 6) for r in gaps.channel_dropouts(df, limit).collect())
+            assert drops == sorted(round(d, 6) for d in diffs if d > limit)
         row = gaps.channel_sample_interval(ct).collect()[0]
         s = sorted(diffs)
         mid = len(s) // 2

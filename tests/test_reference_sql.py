@@ -23,9 +23,7 @@ def _folders(data_dir):
 
 
 def test_every_reference_sql_has_a_report():
-    stray = set(ORACLE_SQL) - set(REPORTS) - {
-        "request_envelopes_read", "template_documents_load"}
-    assert not stray
+    assert not set(ORACLE_SQL) - set(REPORTS)
 
 
 @pytest.mark.parametrize("name", CHECKED)
