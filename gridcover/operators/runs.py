@@ -50,14 +50,16 @@ def longest_complete_run(runs: DataFrame) -> DataFrame:
             .select(*KEY, "run_start", "run_end", "hours"))
 
 
-def axis_status(spine: DataFrame, wide_counts: DataFrame, complete: DataFrame) -> DataFrame:
-    """``KEY, ts_datetime, status`` for every axis hour: C complete, I incomplete, E empty."""
-    observed = wide_counts.select(*KEY, F.col("data_datetime").alias("ts_datetime"),
-                                  F.lit(True).alias("observed_"))
-    done = complete.select(*KEY, "ts_datetime", F.lit(True).alias("complete_"))
-    joined = spine.join(observed, [*KEY, "ts_datetime"], "left").join(done, [*KEY, "ts_datetime"], "left")
-    status = (F.when(F.col("complete_"), F.lit("C"))
-              .when(F.col("observed_"), F.lit("I")).otherwise(F.lit("E")))
+def axis_status(spine: DataFrame, flagged_counts: DataFrame) -> DataFrame:
+    """``KEY, ts_datetime, status`` for every axis hour: C complete, I incomplete, E empty.
+
+    ``flagged_counts`` holds one row per observed hour with ``passes``, whether its counts meet
+    every minimum; the widened counts are therefore computed once for all three states.
+    """
+    observed = flagged_counts.select(*KEY, F.col("data_datetime").alias("ts_datetime"), "passes")
+    joined = spine.join(observed, [*KEY, "ts_datetime"], "left")
+    status = (F.when(F.col("passes"), F.lit("C"))
+              .when(F.col("passes").isNotNull(), F.lit("I")).otherwise(F.lit("E")))
     return joined.select(*KEY, "ts_datetime", status.alias("status"))
 
 

@@ -53,6 +53,12 @@ def evaluate(requests: DataFrame, readings: DataFrame, source_tables: DataFrame,
              channel_rules: DataFrame, templates: DataFrame,
              template_name: str = DEFAULT_TEMPLATE) -> DataFrame:
     """Every request with its ids, status, ``dash_id`` (when ok) and ``document`` (when ok)."""
+    return _evaluate(requests, readings, source_tables, channel_rules, templates, template_name)[0]
+
+
+def _evaluate(requests: DataFrame, readings: DataFrame, source_tables: DataFrame,
+              channel_rules: DataFrame, templates: DataFrame,
+              template_name: str) -> tuple[DataFrame, CoverageModel]:
     # Intake is small (one row per request) and used twice; it is written once so the decoding
     # runs once, and so the scan below can prune the partitions of unrequested tables.
     checked = cut_lineage(intake.request_intake(requests, source_tables), "intake")
@@ -70,7 +76,7 @@ def evaluate(requests: DataFrame, readings: DataFrame, source_tables: DataFrame,
     ok = status == "ok"
     return joined.select("request_id", *KEY, status.alias("status"),
                          F.when(ok, F.col("dash_id")).alias("dash_id"),
-                         F.when(ok, F.col("document")).alias("document"))
+                         F.when(ok, F.col("document")).alias("document")), model
 
 
 def run(requests: DataFrame, readings: DataFrame, source_tables: DataFrame,
@@ -78,8 +84,10 @@ def run(requests: DataFrame, readings: DataFrame, source_tables: DataFrame,
         batch_id: str | int = 0) -> DataFrame:
     """Run the whole job on ``requests`` and return the outcome rows as written."""
     spark = requests.sparkSession
-    results = cut_lineage(evaluate(requests, readings, source_tables, channel_rules, templates,
-                                   config.template_name))
+    evaluated, model = _evaluate(requests, readings, source_tables, channel_rules, templates,
+                                 config.template_name)
+    results = cut_lineage(evaluated)
+    model.release()
     ok = results.where(F.col("status") == "ok")
     archive_sink.write_archive(dashboards.archive_winners(ok), config.archive_path)
     messages = dashboards.notification_messages(ok, config.archive_name, config.topic)

@@ -108,9 +108,16 @@ class CoverageModel:
                                + [self.spine["ts_datetime"] == observed["data_datetime"]], "left") \
             .select(*[self.spine[k] for k in KEY], "ts_datetime", "data_datetime")
 
+    @cached_property
+    def flagged_counts(self) -> DataFrame:
+        """Widened counts of every observed hour with ``passes``: all minimums met."""
+        return (coverage.with_thresholds(self.wide_counts, self.thresholds)
+                .withColumn("passes", coverage.gates_pass(self.layout))
+                .select(*KEY, "data_datetime", "passes"))
+
     @cached_property
     def status(self) -> DataFrame:
-        return runs.axis_status(self.spine, self.wide_counts, self.complete)
+        return runs.axis_status(self.spine, self.flagged_counts)
 
     @cached_property
     def observed(self) -> DataFrame:
@@ -124,5 +131,10 @@ class CoverageModel:
     def rule_long(self) -> DataFrame:
         return diagnostics.rule_long(self.observed, self.channel_rules, self.layout)
 
+    def release(self) -> None:
+        """Drop the kept hourly aggregate once the results that need it are written."""
+        if self._given_counts is None and "name_counts" in self.__dict__:
+            self.__dict__["name_counts"].unpersist()
+
     def rule_channels(self) -> DataFrame:
         return rules.rule_channels(self.channel_rules)
