@@ -14,7 +14,8 @@ def read_request_envelopes(spark: SparkSession, path: str, streaming: bool = Fal
     Nothing is inferred; ``publish_time`` is ISO-8601 text with an offset. As a stream, files
     added to the folder later are picked up once each.
     """
-    options = {"mode": "PERMISSIVE", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
+    # ISO-8601 publish times with any offset or 'Z' and up to six fraction digits parse by default.
+    options = {"mode": "PERMISSIVE"}
     if streaming:
         reader = spark.readStream.schema(REQUESTS_SCHEMA).options(**options)
         if max_files_per_trigger:

@@ -57,3 +57,39 @@ def test_template_files_round_trip(spark):
     archive.write_archive(spark.createDataFrame(rows, "dash_id string, document string"), folder)
     got = sorted(tuple(r) for r in read_template_files(spark, folder).collect())
     assert got == sorted(rows)
+
+
+def test_envelope_lines_batch_and_stream(spark):
+    import datetime as dt
+    from gridcover.sources.envelopes import read_request_envelopes
+    folder = os.path.join(_fresh(), "envelopes")
+    os.makedirs(folder)
+    # Made-up envelopes; the payloads are placeholders, not real requests.
+    lines = [(1, "m1", "2024-03-01T00:00:00.5+02:00", "eyJhIjoxfQ=="),
+             (2, "m1", "2024-03-01T00:00:00Z", None),
+             (3, "m2", "2024-03-27T16:50:27.036742+00:00", "")]
+    with open(os.path.join(folder, "part-0.json"), "w", encoding="utf-8") as f:
+        for rid, mid, ts, data in lines[:2]:
+            f.write('{"request_id": %d, "message_id": "%s", "publish_time": "%s", "data": %s}\n'
+                    % (rid, mid, ts, "null" if data is None else f'"{data}"'))
+    batch = read_request_envelopes(spark, folder).orderBy("request_id").collect()
+    assert [r["publish_time"] for r in batch] == [dt.datetime(2024, 2, 29, 22, 0, 0, 500000),
+                                                   dt.datetime(2024, 3, 1, 0, 0)]
+    assert batch[1]["data"] is None
+    out = os.path.join(_fresh(), "out")
+    stream = read_request_envelopes(spark, folder, streaming=True)
+
+    def drain():
+        q = (stream.writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", out + "_ck").trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    drain()
+    with open(os.path.join(folder, "part-1.json"), "w", encoding="utf-8") as f:
+        rid, mid, ts, data = lines[2]
+        f.write('{"request_id": %d, "message_id": "%s", "publish_time": "%s", "data": "%s"}\n'
+                % (rid, mid, ts, data))
+    drain()
+    drain()
+    got = sorted(r["request_id"] for r in spark.read.parquet(out).collect())
+    assert got == [1, 2, 3]
