@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridcover.constants import KEY
-from gridcover.functions.timecols import floor_hour
+from gridcover.functions.timecols import floor_hour, micros
 from gridcover.operators import counts as count_ops
 from gridcover.plans import dashboard_job
 from gridcover.plans.model import CoverageModel
@@ -167,13 +167,15 @@ def start_watermarked_counts(readings: DataFrame, out_path: str, checkpoint: str
                              lateness: str = "2 hours") -> StreamingQuery:
     """Hourly channel counts that close an hour once the stream's event time passes its end by
     ``lateness``; samples arriving for a closed hour are ignored. Each hour is emitted once."""
+    # Event time is the UTC instant of the wall-clock reading, built from epoch microseconds so
+    # hour windows line up with UTC hours whatever the session time zone.
     timed = (readings.where(F.col("datetime").isNotNull())
-             .withColumn("event_time", F.col("datetime").cast("timestamp")))
+             .withColumn("event_time", F.timestamp_micros(micros("datetime"))))
     counted = (timed.withWatermark("event_time", lateness)
                .groupBy(*KEY, F.window("event_time", "1 hour").alias("w"), "measurement_name")
                .agg(F.count(F.lit(1)).alias("n")))
-    out = counted.select(*KEY, F.col("w.start").cast("timestamp_ntz").alias("hour"),
-                         "measurement_name", "n")
+    hour = F.expr("timestampadd(MICROSECOND, unix_micros(w.start), TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+    out = counted.select(*KEY, hour.alias("hour"), "measurement_name", "n")
     return (out.writeStream.format("parquet").option("path", out_path)
             .option("checkpointLocation", checkpoint).outputMode("append")
             .trigger(availableNow=True).start())

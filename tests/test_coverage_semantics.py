@@ -108,3 +108,23 @@ def test_default_catalogue_columns(spark):
     m = CoverageModel(readings(spark, [(at(3, 1), "DT1-B_VAB")]))
     assert m.layout.names[0] == "DT1_B_VAB_count" and m.layout.names[-1] == "DT3_B_W_Total_count"
     assert len(m.layout.names) == 46
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    import datetime as dt
+    from gridcover.operators import dashboards
+    # 02:30 on 2024-03-10 does not exist in New York (clocks jump from 02:00 to 03:00).
+    rows = [(dt.datetime(2024, 3, 10, 2, 30), "a"), (dt.datetime(2024, 3, 10, 4, 10), "a"),
+            (dt.datetime(2024, 3, 10, 5, 45), "a")]
+    seen = []
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            m = _model(spark, rows)
+            seen.append((sorted(tuple(r) for r in m.complete.collect()),
+                         [tuple(r) for r in dashboards.display_range(m.first_complete).collect()]))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert seen[0] == seen[1] == seen[2]
+    assert seen[0][1][0][-2:] == ("2024-03-10T02:00:00.000Z", "2024-03-10T03:00:00.000Z")
