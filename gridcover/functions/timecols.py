@@ -13,10 +13,6 @@ def one_hour() -> Column:
     """A one-hour day-time interval."""
     return F.expr("INTERVAL 1 HOUR")
 
-# Dashboard range text: ISO date and time with a literal T and a literal .000Z suffix.
-DISPLAY_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'.000Z'"
-
-
 def floor_hour(c: Column | str) -> Column:
     """Start of the clock hour holding ``c`` (NULL stays NULL)."""
     c = F.col(c) if isinstance(c, str) else c
@@ -24,8 +20,14 @@ def floor_hour(c: Column | str) -> Column:
 
 
 def display_text(c: Column | str) -> Column:
-    """``2024-03-05 07:00`` as ``2024-03-05T07:00:00.000Z``."""
-    return F.date_format(c, DISPLAY_FORMAT)
+    """``2024-03-05 07:00`` as ``2024-03-05T07:00:00.000Z``.
+
+    Built from the wall-clock fields: ``date_format`` goes through the session time zone and
+    moves times that fall in a daylight-saving gap there.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.format_string("%04d-%02d-%02dT%02d:%02d:%02d.000Z", F.year(c), F.month(c),
+                           F.dayofmonth(c), F.hour(c), F.minute(c), F.floor(F.second(c)))
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
