@@ -31,7 +31,8 @@ REPORTS: dict[str, Report] = {
         "template_check", "display_range", "dashboard_names", "template_attachment", "panel_queries",
         "rendered_dashboards", "archive_write", "notification_messages", "notification_publish",
         "dashboard_job_batch", "outcome_summary", "archive_latest_versions",
-        "archive_name_collisions", "dashboard_archive_upsert", "dashboard_staleness"]},
+        "archive_name_collisions", "dashboard_archive_upsert", "dashboard_staleness",
+        "stale_dashboard_requests"]},
     "readings_load": load_reports.readings_load_job,
     **{name: getattr(stream_reports, name) for name in [
         "streaming_readings_ingest", "streaming_hourly_counts", "streaming_complete_hours",

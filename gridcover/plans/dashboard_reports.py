@@ -142,3 +142,18 @@ def dashboard_staleness(spark: SparkSession, root: str) -> DataFrame:
     """Archived dashboards whose display range no longer matches their data's first complete hour."""
     first = CoverageModel.from_tables(spark, root).first_complete
     return dashboards.dashboard_staleness(tables.dashboard_archive(spark, root), first)
+
+
+def stale_dashboard_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Request envelopes that regenerate stale dashboards.
+
+    One well-formed request per table, catalogued and holding a complete hour, whose dataset's
+    newest archived dashboard shows a range other than its current first complete hour.
+    Feeding these to the dashboard job rewrites exactly the out-of-date files.
+    """
+    first = CoverageModel.from_tables(spark, root).first_complete
+    stale = (dashboards.dashboard_staleness(tables.dashboard_archive(spark, root), first)
+             .where(F.col("reason") == "range_changed").select("dataset_id").distinct())
+    targets = (first.join(stale, "dataset_id", "left_semi")
+               .join(tables.source_tables(spark, root).select(*KEY), KEY, "left_semi"))
+    return intake.backfill_requests(targets.select(*KEY))

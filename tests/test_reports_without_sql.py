@@ -89,3 +89,18 @@ def test_watermarked_counts_close_hours_exactly(spark, data_dir):
                        "measurement_name").agg(F.count("*").alias("n"))
              .where(F.col("hour") + F.expr("INTERVAL 1 HOUR") <= F.lit(closed_before)))
     assert got.exceptAll(exact).count() == 0 and exact.exceptAll(got).count() == 0
+
+
+def test_stale_dashboard_requests_target_changed_ranges(spark, data_dir):
+    from gridcover.functions.envelope import decode_envelope
+    root = os.path.join(data_dir, "sf0.01")
+    rows = dashboard_reports.stale_dashboard_requests(spark, root).collect()
+    m = CoverageModel.from_tables(spark, root)
+    stale = dashboards.dashboard_staleness(tables.dashboard_archive(spark, root), m.first_complete)
+    changed = {r["dataset_id"] for r in stale.collect() if r["reason"] == "range_changed"}
+    firsts = {(r["project_id"], r["dataset_id"], r["table_id"]) for r in m.first_complete.collect()}
+    assert sorted(r["request_id"] for r in rows) == list(range(1, len(rows) + 1))
+    assert {(r["project_id"], r["dataset_id"], r["table_id"]) for r in rows} == \
+        {k for k in firsts if k[1] in changed}
+    for r in rows:
+        assert decode_envelope(r["data"]) == (True, r["project_id"], r["dataset_id"], r["table_id"])
