@@ -63,7 +63,7 @@ def _evaluate(requests: DataFrame, readings: DataFrame, source_tables: DataFrame
     # runs once, and so the scan below can prune the partitions of unrequested tables.
     checked = cut_lineage(intake.request_intake(requests, source_tables), "intake")
     wanted = intake.requested_keys(checked)
-    scanned = readings.join(wanted, KEY, "left_semi")
+    scanned = intake.restrict_to_keys(readings, wanted)
     model = CoverageModel(scanned, source_tables, channel_rules)
     attached = dashboards.template_attachment(checked, model.first_complete, templates, template_name)
     rendered = dashboards.rendered_dashboards(attached).select("request_id", "dash_id", "document",

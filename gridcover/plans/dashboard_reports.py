@@ -45,7 +45,7 @@ def dashboard_names(spark: SparkSession, root: str) -> DataFrame:
 def _attached(spark: SparkSession, root: str, template_name: str = DEFAULT_TEMPLATE) -> DataFrame:
     checked = cut_lineage(intake.request_intake(tables.requests(spark, root),
                                                 tables.source_tables(spark, root)), "intake")
-    scanned = tables.readings(spark, root).join(intake.requested_keys(checked), KEY, "left_semi")
+    scanned = intake.restrict_to_keys(tables.readings(spark, root), intake.requested_keys(checked))
     model = CoverageModel(scanned, tables.source_tables(spark, root), tables.channel_rules(spark, root))
     return dashboards.template_attachment(checked, model.first_complete,
                                           tables.templates(spark, root), template_name)
