@@ -98,10 +98,10 @@ def write_archive(documents: DataFrame, path: str) -> None:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Archive files as ``dash_id, document, bytes``."""
+    """Archive files as ``dash_id, document, bytes`` (the file's size in bytes)."""
     from pyspark.sql import functions as F
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*")
-             .load(path).where(~F.col("path").contains(f"/{STAGING}/")))
-    return files.select(F.element_at(F.split("path", "/"), -1).alias("dash_id"),
-                        F.decode("content", "UTF-8").alias("document"),
-                        F.col("length").alias("bytes"))
+
+    from gridcover.sources.template_files import read_whole_files
+    files = read_whole_files(spark, path)
+    return files.select(F.col("name").alias("dash_id"), F.col("content").alias("document"),
+                        F.octet_length("content").cast("bigint").alias("bytes"))

@@ -66,8 +66,16 @@ class WholeFilesSource(DataSource):
         return WholeFilesReader(self.options["path"], self.options.get("pattern", "*"))
 
 
+def read_whole_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """``name, content``: each file directly in ``path`` and its whole UTF-8 text.
+
+    Names starting with '.' or '_' (staging and bookkeeping files) are skipped.
+    """
+    spark.dataSource.register(WholeFilesSource)
+    return spark.read.format(FORMAT).option("pattern", pattern).load(path)
+
+
 def read_template_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """``template_name, template``: each file's name and its whole text, unchanged."""
-    spark.dataSource.register(WholeFilesSource)
-    files = spark.read.format(FORMAT).option("pattern", pattern).load(path)
-    return files.selectExpr("name AS template_name", "content AS template")
+    return read_whole_files(spark, path, pattern).selectExpr("name AS template_name",
+                                                             "content AS template")
