@@ -1,8 +1,9 @@
 """Session settings and shared folders.
 
 Jobs that cut lineage or keep streaming progress need a folder every executor can reach. The
-cluster names it in ``spark.checkpoint.dir``; jobs read it from the session. Only when it is unset
-(a local session, as in tests) does :func:`shared_root` make a private folder and register it.
+cluster names it in ``spark.checkpoint.dir``; jobs read it from the session. Only a local session
+(as in tests) may leave it unset, and :func:`shared_root` then makes a private folder for it; on a
+cluster an unset folder is an error.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ def shared_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(_CONF, None) or sc.getConf().get(_CONF, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {_CONF} to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="gridcover-")
-        spark.conf.set(_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
