@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from gridcover.constants import KEY
@@ -22,6 +23,7 @@ from gridcover.operators import counts as count_ops
 from gridcover.plans import dashboard_job
 from gridcover.plans.model import CoverageModel
 from gridcover.plans.readings_load import MAX_RECORDS_PER_FILE
+from gridcover.session import cut_lineage
 from gridcover.sources.tables import READINGS_SCHEMA
 
 GROUP = [*KEY, "hour", "measurement_name"]
@@ -63,6 +65,10 @@ class CountsPaths:
     def touched(self) -> str:
         return f"{self.root}/touched_keys"
 
+    @property
+    def first_changes(self) -> str:
+        return f"{self.root}/first_complete_changes"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -108,14 +114,30 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _latest_for_touched(spark: SparkSession, paths: CountsPaths, path: str) -> DataFrame:
-    """Rows of ``path`` from the newest batch that touched each KEY."""
+def _latest_for_touched(spark: SparkSession, paths: CountsPaths, path: str,
+                        before: int | None = None) -> DataFrame:
+    """Rows of ``path`` from the newest batch (before batch ``before``) that touched each KEY."""
     touched = spark.read.option("basePath", paths.touched).parquet(paths.touched)
-    newest = touched.groupBy(*KEY).agg(F.max("batch_id").alias("batch_id"))
     rows = spark.read.option("basePath", path).parquet(path)
+    if before is not None:
+        touched = touched.where(F.col("batch_id") < before)
+        rows = rows.where(F.col("batch_id") < before)
+    newest = touched.groupBy(*KEY).agg(F.max("batch_id").alias("batch_id"))
     return rows.join(newest, [*KEY, "batch_id"], "left_semi").drop("batch_id")
 
 
+FIRST_SCHEMA = "project_id string, dataset_id string, table_id string, first_ts timestamp_ntz"
+
+
+def _first_before(spark: SparkSession, paths: CountsPaths, batch_id: int) -> DataFrame:
+    """Each table's maintained first complete hour as it stood before ``batch_id``."""
+    try:
+        return _latest_for_touched(spark, paths, paths.first, before=batch_id).select(*KEY, "first_ts")
+    except AnalysisException:
+        # No earlier batch has recorded any table yet.
+        return spark.createDataFrame([], FIRST_SCHEMA)
+
+
 def start_hourly_counts(readings: DataFrame, source_tables: DataFrame, channel_rules: DataFrame,
                         paths: CountsPaths, maintain: bool = True) -> StreamingQuery:
     """Keep hourly counts current, and (``maintain``) the complete and first complete hours."""
@@ -127,14 +149,24 @@ def start_hourly_counts(readings: DataFrame, source_tables: DataFrame, channel_r
         if maintain:
             # Every changed group has at least one row; the comparison also lets Spark treat
             # the touched keys as a selective filter and prune the changelog's partitions.
-            _maintain(changed.where(F.col("n") > 0).select(*KEY).distinct(), batch_id)
+            touched = changed.where(F.col("n") > 0).select(*KEY).distinct()
+            if not touched.isEmpty():
+                _maintain(touched, batch_id)
         changed.unpersist()
 
     def _maintain(touched: DataFrame, batch_id: int) -> None:
         counts_now = current_counts(spark, paths.changes, touched)
         model = CoverageModel(None, source_tables, channel_rules, name_counts=counts_now)
         _write_batch(model.complete, paths.complete, batch_id)
-        _write_batch(model.first_complete, paths.first, batch_id)
+        first_now = cut_lineage(model.first_complete, "first-complete")
+        _write_batch(first_now, paths.first, batch_id)
+        # Tables whose first complete hour appeared, moved or vanished in this batch: the
+        # dashboards to refresh. Read before this batch's keys are recorded as touched.
+        before = _first_before(spark, paths, batch_id).join(touched, KEY, "left_semi")
+        changes = (before.withColumnRenamed("first_ts", "previous_ts")
+                   .join(first_now, KEY, "full_outer")
+                   .where(~F.col("previous_ts").eqNullSafe(F.col("first_ts"))))
+        _write_batch(changes.select(*KEY, "previous_ts", "first_ts"), paths.first_changes, batch_id)
         _write_batch(touched, paths.touched, batch_id)
 
     return (hourly_state(readings).writeStream.outputMode("update")
@@ -160,6 +192,11 @@ def first_complete_hour(spark: SparkSession, paths: CountsPaths) -> DataFrame:
     return _latest_for_touched(spark, paths, paths.first)
 
 
+def first_complete_changes(spark: SparkSession, paths: CountsPaths) -> DataFrame:
+    """Every change of a table's first complete hour: ``KEY, previous_ts, first_ts, batch_id``."""
+    return spark.read.option("basePath", paths.first_changes).parquet(paths.first_changes)
+
+
 # ---------------------------------------------------------------- watermarked counts
 
 

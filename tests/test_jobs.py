@@ -108,6 +108,15 @@ def test_streaming_counts_and_complete_hours_across_restart(spark, data_dir):
     assert sorted((tuple(r) for r in jobs.complete_hours(spark, paths).collect()), key=repr) == want
     assert sorted(tuple(r) for r in jobs.first_complete_hour(spark, paths).collect()) == \
         sorted(tuple(r) for r in model.first_complete.collect())
+    changes = jobs.first_complete_changes(spark, paths).collect()
+    final = {}
+    for row in sorted(changes, key=lambda r: r["batch_id"]):
+        key = (row["project_id"], row["dataset_id"], row["table_id"])
+        assert row["previous_ts"] != row["first_ts"] and final.get(key) == row["previous_ts"]
+        final[key] = row["first_ts"]
+    assert {k: v for k, v in final.items() if v is not None} == {
+        (r["project_id"], r["dataset_id"], r["table_id"]): r["first_ts"]
+        for r in model.first_complete.collect()}
     from gridcover.operators import counts
     long = counts.channel_counts_long(model.name_counts, model.key_rules, model.rule_channels())
     assert sorted(map(tuple, jobs.channel_counts_long(spark, paths, st, rules).collect()), key=repr) == \
