@@ -155,7 +155,8 @@ def start_hourly_counts(readings: DataFrame, source_tables: DataFrame, channel_r
         changed.unpersist()
 
     def _maintain(touched: DataFrame, batch_id: int) -> None:
-        counts_now = current_counts(spark, paths.changes, touched)
+        # The touched tables' current counts feed both results below; keep them for this batch.
+        counts_now = current_counts(spark, paths.changes, touched).persist()
         model = CoverageModel(None, source_tables, channel_rules, name_counts=counts_now)
         _write_batch(model.complete, paths.complete, batch_id)
         first_now = cut_lineage(model.first_complete, "first-complete")
@@ -168,6 +169,7 @@ def start_hourly_counts(readings: DataFrame, source_tables: DataFrame, channel_r
                    .where(~F.col("previous_ts").eqNullSafe(F.col("first_ts"))))
         _write_batch(changes.select(*KEY, "previous_ts", "first_ts"), paths.first_changes, batch_id)
         _write_batch(touched, paths.touched, batch_id)
+        counts_now.unpersist()
 
     return (hourly_state(readings).writeStream.outputMode("update")
             .option("checkpointLocation", paths.checkpoint)
