@@ -84,10 +84,13 @@ def test_stream_job_equals_batch_across_restart(spark, data_dir):
     run_once()
     run_once()
     streamed = sorted((tuple(r) for r in dashboard_job.read_outcomes(spark, config.outcome_path).collect()), key=repr)
-    batch = dashboard_job.run_on_tables(spark, root, _config(f"{base}/batch"))
+    batch_config = _config(f"{base}/batch")
+    batch = dashboard_job.run_on_tables(spark, root, batch_config)
     assert streamed == sorted((tuple(r) for r in batch.collect()), key=repr)
     ok = [r for r in streamed if r[4] == "ok"]
     assert len(topic.read_messages(spark, config.topic_path).collect()) == len(ok)
+    files = lambda path: sorted(tuple(r) for r in archive.read_archive(spark, path).collect())
+    assert files(config.archive_path) == files(batch_config.archive_path)
 
 
 def test_streaming_counts_and_complete_hours_across_restart(spark, data_dir):
