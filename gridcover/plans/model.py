@@ -136,5 +136,11 @@ class CoverageModel:
         if self._given_counts is None and "name_counts" in self.__dict__:
             self.__dict__["name_counts"].unpersist()
 
+    @property
+    def catalogue(self) -> DataFrame:
+        """The channel rules, after their size has been checked (they are broadcast)."""
+        self.layout
+        return self.channel_rules
+
     def rule_channels(self) -> DataFrame:
-        return rules.rule_channels(self.channel_rules)
+        return rules.rule_channels(self.catalogue)

@@ -28,7 +28,7 @@ def late_readings(spark: SparkSession, root: str) -> DataFrame:
 def unknown_channels(spark: SparkSession, root: str) -> DataFrame:
     """Channel names outside each table's rules, with the rule channel each probably meant."""
     m = CoverageModel.from_tables(spark, root)
-    return quality.unknown_channels(m.name_counts, m.key_rules, m.channel_rules)
+    return quality.unknown_channels(m.name_counts, m.key_rules, m.catalogue)
 
 
 def catalogue_reconcile(spark: SparkSession, root: str) -> DataFrame:
