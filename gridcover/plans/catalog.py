@@ -37,5 +37,5 @@ REPORTS: dict[str, Report] = {
     **{name: getattr(stream_reports, name) for name in [
         "streaming_readings_ingest", "streaming_hourly_counts", "streaming_complete_hours",
         "streaming_first_complete_hour", "streaming_request_dedup", "streaming_watermarked_counts",
-        "dashboard_job_stream"]},
+        "dashboard_job_stream", "first_complete_changes"]},
 }

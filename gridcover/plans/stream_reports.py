@@ -86,3 +86,8 @@ def dashboard_job_stream(spark: SparkSession, root: str) -> DataFrame:
         lambda: tables.source_tables(spark, root), tables.channel_rules(spark, root),
         tables.templates(spark, root), config, f"{base}/_checkpoint"))
     return dashboard_job.read_outcomes(spark, config.outcome_path)
+
+
+def first_complete_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a table's first complete hour while readings stream in (refresh triggers)."""
+    return jobs.first_complete_changes(spark, _counts(spark, root, maintain=True))
