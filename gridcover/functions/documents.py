@@ -99,6 +99,47 @@ def template_shape(template: str | None) -> tuple[str, bool | None, int | None]:
     return "ok", has_title, placeholders
 
 
+PANEL_QUERIES_TYPE = T.ArrayType(T.StructType([
+    T.StructField("panel_index", T.IntegerType()),
+    T.StructField("target_index", T.IntegerType()),
+    T.StructField("raw_sql", T.StringType()),
+]))
+
+
+def panel_query_list(template: str | None, dataset_id: str) -> list[dict]:
+    """Every string ``rawSql`` of top-level panel targets, in document order, with the dataset id.
+
+    The template is parsed exactly as :func:`render_document` parses it, so the listed queries
+    are the ones a rendered document holds.
+    """
+    try:
+        doc = json.loads(template) if template is not None else None
+    except ValueError:
+        return []
+    panels = doc.get("panels") if isinstance(doc, dict) else None
+    if not isinstance(panels, list):
+        return []
+    out = []
+    for pi, panel in enumerate(panels):
+        targets = panel.get("targets") if isinstance(panel, dict) else None
+        if not isinstance(targets, list):
+            continue
+        for ti, target in enumerate(targets):
+            if isinstance(target, dict) and isinstance(target.get("rawSql"), str):
+                out.append({"panel_index": pi, "target_index": ti,
+                            "raw_sql": target["rawSql"].replace(PLACEHOLDER, dataset_id)})
+    return out
+
+
+def _panel_batch(template: pd.Series, dataset_id: pd.Series) -> pd.Series:
+    return pd.Series([panel_query_list(None if pd.isna(t) else t, d)
+                      for t, d in zip(template, dataset_id)])
+
+
+# Non-deterministic only so the optimiser never duplicates the call.
+panel_queries_of = F.pandas_udf(_panel_batch, PANEL_QUERIES_TYPE).asNondeterministic()
+
+
 SHAPE_TYPE = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("has_title", T.BooleanType()),

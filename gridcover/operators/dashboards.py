@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcover.constants import DASH_SUFFIX, KEY, PLACEHOLDER
-from gridcover.functions.documents import render_documents, template_shapes
+from gridcover.constants import DASH_SUFFIX, KEY
+from gridcover.functions.documents import panel_queries_of, render_documents, template_shapes
 from gridcover.functions.names import dashboard_id, dashboard_title
 from gridcover.functions.timecols import display_text, one_hour
 
@@ -40,20 +40,14 @@ def template_attachment(intake: DataFrame, first_complete: DataFrame, templates:
 
 
 def panel_queries(attached: DataFrame) -> DataFrame:
-    """Every ``rawSql`` string of every top-level panel target, with the dataset id filled in."""
-    doc = F.try_parse_json("template")
-    panels = attached.select("request_id", "dataset_id",
-                             F.posexplode(F.try_variant_get(doc, "$.panels", "array<variant>"))
-                             .alias("panel_index", "panel"))
-    targets = panels.select("request_id", "dataset_id", "panel_index",
-                            F.posexplode(F.try_variant_get("panel", "$.targets", "array<variant>"))
-                            .alias("target_index", "target"))
-    raw = F.try_variant_get("target", "$.rawSql", "variant")
-    is_text = F.schema_of_variant(raw) == "STRING"
-    return (targets.where(raw.isNotNull() & is_text)
-            .select("request_id", F.col("panel_index").cast("int"), F.col("target_index").cast("int"),
-                    F.replace(F.try_variant_get("target", "$.rawSql", "string"), F.lit(PLACEHOLDER),
-                              F.col("dataset_id")).alias("raw_sql")))
+    """Every ``rawSql`` string of every top-level panel target, with the dataset id filled in.
+
+    Templates are parsed once per request with the same parser that fills the documents, so the
+    listed queries always agree with the rendered dashboards.
+    """
+    listed = attached.select("request_id",
+                             F.explode(panel_queries_of("template", "dataset_id")).alias("q"))
+    return listed.select("request_id", "q.panel_index", "q.target_index", "q.raw_sql")
 
 
 def rendered_dashboards(attached: DataFrame) -> DataFrame:

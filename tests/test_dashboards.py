@@ -133,3 +133,22 @@ def test_notification_keys_in_order(spark):
     value = dashboards.notification_messages(ok, "arch", "top").collect()[0]["value"]
     assert list(json.loads(value)) == ["project_id", "archive_bucket", "dash_id"]
     assert json.loads(value) == {"project_id": "p", "archive_bucket": "arch", "dash_id": "d_SW.json"}
+
+
+def test_panel_queries_and_documents_agree_on_odd_templates(spark):
+    from gridcover.functions.documents import panel_query_list
+    # Made-up templates: text after the object, and a repeated key (the last value counts).
+    trailing = TEMPLATE + " trailing"
+    repeated = ('{"panels": [], "time": {"from": "x"}, '
+                '"panels": [{"targets": [{"rawSql": "SELECT dataset_id_place_holder"}]}]}')
+    assert _render(trailing) == (None, "bad_template") and panel_query_list(trailing, "d") == []
+    document, error = _render(repeated, "d")
+    assert error is None
+    listed = panel_query_list(repeated, "d")
+    assert [q["raw_sql"] for q in listed] == [json.loads(document)["panels"][0]["targets"][0]["rawSql"]]
+    attached = spark.createDataFrame(
+        [(1, "p", "d", "t", None, "x.json", repeated), (2, "p", "d", "t", None, "x.json", trailing)],
+        "request_id long, project_id string, dataset_id string, table_id string, "
+        "first_ts timestamp_ntz, template_name string, template string")
+    rows = dashboards.panel_queries(attached).collect()
+    assert [(r["request_id"], r["raw_sql"]) for r in rows] == [(1, "SELECT d")]
