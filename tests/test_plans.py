@@ -34,3 +34,18 @@ def test_coverage_branches_share_the_kept_hourly_aggregate(spark, data_dir):
     plan = _plan(df)
     top = [line for line in plan.splitlines() if "InMemoryTableScan" in line]
     assert len(top) >= 2
+
+
+@pytest.mark.parametrize("name", ["complete_hours", "duplicate_readings", "null_readings",
+                                  "capture_sessions", "approx_channels_per_hour"])
+def test_readings_are_aggregated_before_any_shuffle(spark, data_dir, name):
+    spark.catalog.clearCache()
+    plan = _plan(REPORTS[name](spark, os.path.join(data_dir, "sf0.01")))
+    lines = plan.splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line and "readings.parquet" in line]
+    assert scans
+    for i in scans:
+        # Walk up from the scan to the first exchange: a partial aggregate must come first.
+        above = lines[:i][::-1]
+        first_exchange = next((j for j, line in enumerate(above) if "Exchange" in line), len(above))
+        assert any("partial_" in line or "merge_" in line for line in above[:first_exchange]), name
