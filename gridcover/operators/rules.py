@@ -94,3 +94,17 @@ def rule_channels(channel_rules: DataFrame) -> DataFrame:
     """Distinct ``rule_set, measurement_name`` pairs: the names each rule set counts."""
     return (channel_rules.where(F.col("measurement_name").isNotNull())
             .select("rule_set", "measurement_name").distinct())
+
+
+def keep_table_channels(df: DataFrame, source_tables: DataFrame | None, channel_rules: DataFrame,
+                        default_rule_set: str = DEFAULT_RULE_SET) -> DataFrame:
+    """Rows of ``df`` (``KEY, measurement_name, ...``) whose name is a channel of the table's own
+    rule set. Meant for small, aggregated rows: it reads ``df`` once and no readings at all."""
+    with_set = df
+    if source_tables is not None:
+        with_set = df.join(source_tables.select(*KEY, F.col("rule_set").alias("rs_")), KEY, "left")
+    else:
+        with_set = df.withColumn("rs_", F.lit(None).cast("string"))
+    with_set = with_set.withColumn("rs_", F.coalesce("rs_", F.lit(default_rule_set)))
+    own = F.broadcast(rule_channels(channel_rules).withColumnRenamed("rule_set", "rs_"))
+    return with_set.join(own, ["rs_", "measurement_name"], "left_semi").select(*df.columns)

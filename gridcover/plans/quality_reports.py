@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcover.constants import KEY
-from gridcover.operators import approx, gaps, quality
+from gridcover.operators import approx, gaps, quality, rules
 from gridcover.plans.model import CoverageModel
 from gridcover.sources import tables
 
@@ -38,21 +38,27 @@ def catalogue_reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _channel_rows(m: CoverageModel) -> DataFrame:
-    return gaps.rule_channel_rows(m.readings, m.key_rules, m.rule_channels())
+    return gaps.catalogue_channel_rows(m.readings, m.rule_channels())
 
 
-def _channel_times(m: CoverageModel) -> DataFrame:
-    return gaps.consecutive_times(_channel_rows(m), [*KEY, "measurement_name"])
+def _own_channels(m: CoverageModel, df: DataFrame) -> DataFrame:
+    return rules.keep_table_channels(df, m.source_tables, m.catalogue, m.default_rule_set)
+
+
+def _intervals(m: CoverageModel) -> DataFrame:
+    times = gaps.consecutive_times(_channel_rows(m), [*KEY, "measurement_name"])
+    return _own_channels(m, gaps.channel_sample_interval(times))
 
 
 def channel_dropouts(spark: SparkSession, root: str, gap_seconds: float = 300) -> DataFrame:
     """Stretches longer than ``gap_seconds`` in which a rule channel sent nothing."""
-    return gaps.channel_dropouts(_channel_rows(CoverageModel.from_tables(spark, root)), gap_seconds)
+    m = CoverageModel.from_tables(spark, root)
+    return _own_channels(m, gaps.channel_dropouts(_channel_rows(m), gap_seconds))
 
 
 def channel_sample_interval(spark: SparkSession, root: str) -> DataFrame:
     """Each rule channel's median sampling interval per table."""
-    return gaps.channel_sample_interval(_channel_times(CoverageModel.from_tables(spark, root)))
+    return _intervals(CoverageModel.from_tables(spark, root))
 
 
 def capture_sessions(spark: SparkSession, root: str, gap_seconds: float = 600) -> DataFrame:
@@ -63,7 +69,7 @@ def capture_sessions(spark: SparkSession, root: str, gap_seconds: float = 600) -
 def rule_set_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Tables whose measured sampling interval does not fit their configured rule set."""
     m = CoverageModel.from_tables(spark, root)
-    return gaps.rule_set_mismatch(gaps.channel_sample_interval(_channel_times(m)), m.key_rules)
+    return gaps.rule_set_mismatch(_intervals(m), m.source_tables, m.default_rule_set)
 
 
 def approx_channels_per_hour(spark: SparkSession, root: str) -> DataFrame:
