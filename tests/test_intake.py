@@ -88,3 +88,22 @@ def test_backfill_round_trip(spark):
         "request_id", F.lit("m").alias("message_id"), F.lit(T0).alias("publish_time"), "data")
     statuses = [r["intake_status"] for r in intake.request_intake(req, catalogue).collect()]
     assert statuses == [None, None, None]
+
+
+def test_consecutive_ids_across_many_partitions(spark):
+    import random
+    rnd = random.Random(3)
+    keys = [(f"p{rnd.randrange(50)}", f"d{rnd.randrange(1000)}", f"t{i}") for i in range(2000)]
+    df = spark.createDataFrame(keys, "project_id string, dataset_id string, table_id string").repartition(13)
+    # Keep the range partitions apart (adaptive execution would merge such small ones into one).
+    conf = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(conf)
+    spark.conf.set(conf, "false")
+    try:
+        numbered = intake.consecutive_ids(df, ["project_id", "dataset_id", "table_id"], "n").collect()
+    finally:
+        spark.conf.set(conf, before)
+    ordered = sorted(keys, key=lambda k: tuple(x.encode("utf-8") for x in k))
+    got = sorted(((r["project_id"], r["dataset_id"], r["table_id"]), r["n"]) for r in numbered)
+    assert sorted(r["n"] for r in numbered) == list(range(1, 2001))
+    assert dict(got) == {k: i + 1 for i, k in enumerate(ordered)}
