@@ -93,3 +93,16 @@ def test_envelope_lines_batch_and_stream(spark):
     drain()
     got = sorted(r["request_id"] for r in spark.read.parquet(out).collect())
     assert got == [1, 2, 3]
+
+
+def test_archive_from_many_tasks(spark):
+    folder = os.path.join(_fresh(), "archive")
+    rows = [(f"d{i:03d}.json", f'{{"i": {i}}}') for i in range(60)]
+    archive.write_archive(spark.createDataFrame(rows, "dash_id string, document string").repartition(6), folder)
+    names = sorted(n for n in os.listdir(folder) if not n.startswith("_"))
+    assert names == [name for name, _ in rows]
+    for name, doc in rows[::7]:
+        with open(os.path.join(folder, name), encoding="utf-8") as f:
+            assert f.read() == doc
+    staging = os.path.join(folder, "_staging")
+    assert not os.path.exists(staging) or os.listdir(staging) == []
