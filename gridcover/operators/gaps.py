@@ -56,11 +56,6 @@ def catalogue_channel_rows(readings: DataFrame, rule_channels: DataFrame) -> Dat
     return rows.join(names, "measurement_name", "left_semi")
 
 
-def table_channels(key_rules: DataFrame, rule_channels: DataFrame) -> DataFrame:
-    """``KEY, measurement_name`` for every channel of each table's own rule set."""
-    return key_rules.join(F.broadcast(rule_channels), "rule_set").select(*KEY, "measurement_name")
-
-
 def bucket_summaries(df: DataFrame, groups: list[str], width_seconds: float,
                      time_col: str = "datetime") -> DataFrame:
     """``groups, bucket, first_t, last_t, rows`` per non-empty time bucket (a partial aggregate)."""
