@@ -28,7 +28,7 @@ def sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, text: str
     """At most ``rows`` training documents of each label (doc_id, label, half, text), picked by a hash of their ids."""
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = (training_labels(labels, label).withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= rows).select("doc_id", "label"))
+              .where(F.col("place") <= rows).select("doc_id", "label", half().alias("half")))
     # At most 2 * rows small rows, whatever the size of the tables.
     found = docs.select("doc_id", filled(docs, text).alias("text")).join(F.broadcast(picked), "doc_id")
     return sorted(found.dropDuplicates(["doc_id"]).collect(), key=lambda row: row.doc_id)

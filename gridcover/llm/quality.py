@@ -22,8 +22,8 @@ TAP = 16
 FILTERS = 8
 #: Input symbols: byte values, then eight classes of distance to the last same four bytes.
 SYMBOLS = 256 + 8
-#: Most training rows of each label; passes over them, and rows of one step.
-ROWS_A_LABEL, PASSES, STEP_ROWS = 600, 8, 32
+#: Most training rows of each label; training steps, and rows of one step.
+ROWS_A_LABEL, TRAINING_STEPS, STEP_ROWS = 600, 480, 32
 #: Score from which a text counts as good.
 THRESHOLD = 0.7
 
@@ -77,8 +77,8 @@ class Network:
     def fit(self, texts: list[str], labels: np.ndarray) -> None:
         """Minimise the log loss by Adam; only the chunk a filter responds to most is corrected."""
         draw, moments = np.random.default_rng(1), [[np.zeros_like(w), np.zeros_like(w)] for w in self.weights]
-        done, total = 0, PASSES * -(-len(texts) // STEP_ROWS)
-        for _ in range(PASSES):
+        done = 0
+        while done < TRAINING_STEPS:
             order = draw.permutation(len(texts))
             for at in range(0, len(order), STEP_ROWS):
                 rows = order[at:at + STEP_ROWS]
@@ -97,7 +97,7 @@ class Network:
                         np.add.at(grads[0][tap], (source[span], np.arange(FILTERS)[None, :, None]),
                                   np.broadcast_to(slope[..., None] / TAP, span.shape))
                 done += 1
-                rate = 0.03 * (1 - done / (total + 1))
+                rate = 0.03 * max(0.0, 1 - done / TRAINING_STEPS)
                 for weight, grad, moment in zip(self.weights, grads, moments):
                     grad = grad + 1e-4 * weight
                     moment[0] += 0.1 * (grad - moment[0])

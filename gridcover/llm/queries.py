@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcover.llm import (fingerprints, mixing, neighbours, packing, quality, secret_scan,
-                           token_counts, toxicity)
+from gridcover.llm import (fingerprints, mixing, near_copies, neighbours, packing, quality,
+                           secret_scan, token_counts, toxicity)
 from gridcover.llm.texts import read
 
 
@@ -30,6 +30,11 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixing.words_taken(read(spark, root, "documents"))
 
 
+def document_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near copies among all documents."""
+    return near_copies.near_copies(read(spark, root, "documents")).drop("text_hash")
+
+
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of all documents and of their edited texts."""
     return fingerprints.compared_with_next(read(spark, root, "documents"))
