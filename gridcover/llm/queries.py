@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcover.llm import (fingerprints, mixing, near_copies, neighbours, packing, quality,
-                           secret_scan, token_counts, toxicity)
+                           repeated_passages, secret_scan, token_counts, toxicity)
 from gridcover.llm.texts import read
 
 
@@ -35,6 +35,11 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
     return near_copies.near_copies(read(spark, root, "documents")).drop("text_hash")
 
 
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of all documents without passages that occur twice."""
+    return repeated_passages.without_repeats(read(spark, root, "documents"))[0].drop("row")
+
+
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of all documents and of their edited texts."""
     return fingerprints.compared_with_next(read(spark, root, "documents"))

@@ -74,6 +74,11 @@ class RangeHash:
         value = (self._sums[end] - self._sums[start]) * self._back[start]
         return mixed(value + (end - start).astype(np.uint64))
 
+    @staticmethod
+    def lone(row: int, place: np.ndarray) -> np.ndarray:
+        """Names for places that have no range of bytes to be named by."""
+        return mixed(mixed(place.astype(np.uint64) + np.uint64(1)) ^ np.uint64(row))
+
 
 _POWERS: dict[int, np.ndarray] = {}
 
