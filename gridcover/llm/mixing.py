@@ -132,3 +132,18 @@ def words_taken(docs: DataFrame, **options) -> DataFrame:
     taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
     return known.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"))
+
+
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them.
+
+    Only the document in which a source reaches its target is taken in part; it counts as taken
+    whole if at least half of it is. ``docs`` is read twice and must give its rows in the same order,
+    as files do.
+    """
+    known, pieces = mix(docs, **options)
+    times = (pieces.groupBy("row").agg(F.sum("words").alias("taken")).join(known.select("row", "size"), "row")
+             .select(F.col("row").alias("_row"), F.floor(F.col("taken") / F.col("size") + 0.5).cast("int").alias("_times"))
+             .where("_times > 0"))
+    return (docs.withColumn("_row", F.monotonically_increasing_id()).join(times, "_row")
+            .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns))

@@ -211,3 +211,16 @@ def near_copies(docs: DataFrame, text: str = "text") -> DataFrame:
     return rows.drop("registers").join(classes, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"), F.lit(True)).alias("kept"), "text_hash")
+
+
+def one_of_each(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near copies: of each group, the document with the smallest id stays.
+
+    Documents without words stay, and a row that occurs again exactly stays once.
+    """
+    kept = near_copies(docs, text).where("kept").select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    hashed = docs.withColumn("_hash", F.xxhash64(filled(docs, text)))
+    found = hashed.join(kept, hashed["_hash"].eqNullSafe(kept["_hash"]) & F.col("doc_id").eqNullSafe(F.col("_id")),
+                        "left_semi")
+    return found.dropDuplicates(["doc_id", "_hash"]).select(*docs.columns)
