@@ -35,7 +35,7 @@ def render_document(template: str | None, dataset_id: str, time_from: str, time_
         return None, BAD_TEMPLATE
     try:
         doc = json.loads(template)
-    except ValueError:
+    except (ValueError, RecursionError):
         return None, BAD_TEMPLATE
     try:
         for panel in doc["panels"]:
@@ -47,7 +47,10 @@ def render_document(template: str | None, dataset_id: str, time_from: str, time_
         doc["title"] = title
     except (KeyError, TypeError, AttributeError, IndexError):
         return None, BAD_TEMPLATE
-    return json.dumps(doc, indent=4), None
+    try:
+        return json.dumps(doc, indent=4), None
+    except RecursionError:
+        return None, BAD_TEMPLATE
 
 
 def _render_batch(template: pd.Series, dataset_id: pd.Series, time_from: pd.Series,
@@ -69,7 +72,7 @@ def template_shape(template: str | None) -> tuple[str, bool | None, int | None]:
     """
     try:
         doc = json.loads(template) if template is not None else None
-    except ValueError:
+    except (ValueError, RecursionError):
         doc = None
     if not isinstance(doc, dict):
         return BAD_TEMPLATE, None, None
@@ -106,6 +109,11 @@ PANEL_QUERIES_TYPE = T.ArrayType(T.StructType([
 ]))
 
 
+def whole_characters(text: str) -> str:
+    """``text`` with half characters, which JSON escapes can form, as replacement characters."""
+    return "".join("\ufffd" if "\ud800" <= c <= "\udfff" else c for c in text)
+
+
 def panel_query_list(template: str | None, dataset_id: str) -> list[dict]:
     """Every string ``rawSql`` of top-level panel targets, in document order, with the dataset id.
 
@@ -114,7 +122,7 @@ def panel_query_list(template: str | None, dataset_id: str) -> list[dict]:
     """
     try:
         doc = json.loads(template) if template is not None else None
-    except ValueError:
+    except (ValueError, RecursionError):
         return []
     panels = doc.get("panels") if isinstance(doc, dict) else None
     if not isinstance(panels, list):
@@ -127,7 +135,7 @@ def panel_query_list(template: str | None, dataset_id: str) -> list[dict]:
         for ti, target in enumerate(targets):
             if isinstance(target, dict) and isinstance(target.get("rawSql"), str):
                 out.append({"panel_index": pi, "target_index": ti,
-                            "raw_sql": target["rawSql"].replace(PLACEHOLDER, dataset_id)})
+                            "raw_sql": whole_characters(target["rawSql"].replace(PLACEHOLDER, dataset_id))})
     return out
 
 

@@ -29,23 +29,29 @@ def _reject_constant(name: str):
     raise ValueError(f"not strict JSON: {name}")
 
 
+def is_text(value: str) -> bool:
+    """Whether ``value`` can be written as UTF-8; JSON escapes can also form half characters."""
+    return not any("\ud800" <= c <= "\udfff" for c in value)
+
+
 def decode_envelope(data: str | None) -> tuple[bool, str | None, str | None, str | None]:
     """``(decoded, project_id, dataset_id, table_id)`` of one envelope payload.
 
     ``decoded`` is true when ``data`` is base64 of UTF-8 text holding exactly one JSON object in
-    strict JSON. An id is kept only when its value is a JSON string; any other value is None.
+    strict JSON. An id is kept only when its value is a JSON string of whole characters; any other
+    value is None, and so counts as missing.
     """
     if not data:
         return False, None, None, None
     try:
         text = base64.b64decode(data, validate=True).decode("utf-8")
         obj = json.loads(text, parse_constant=_reject_constant)
-    except (binascii.Error, ValueError):
+    except (binascii.Error, ValueError, RecursionError):
         return False, None, None, None
     if not isinstance(obj, dict):
         return False, None, None, None
     ids = [obj.get(k) for k in KEY]
-    return (True, *[v if isinstance(v, str) else None for v in ids])
+    return (True, *[v if isinstance(v, str) and is_text(v) else None for v in ids])
 
 
 def _decode_batch(data: pd.Series) -> pd.DataFrame:

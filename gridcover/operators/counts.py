@@ -45,7 +45,7 @@ def channel_counts_long(name_counts: DataFrame, key_rules: DataFrame,
     """
     timed = name_counts.where(F.col("hour").isNotNull())
     flagged = (timed.join(key_rules, KEY, "left")
-               .join(F.broadcast(rule_channels.withColumn("in_rules", F.lit(True))),
+               .join(rule_channels.withColumn("in_rules", F.lit(True)),
                      ["rule_set", "measurement_name"], "left"))
     return flagged.select(*KEY, "hour", "measurement_name", "n",
                           F.coalesce("in_rules", F.lit(False)).alias("in_rules"))
@@ -62,7 +62,7 @@ def hourly_channel_counts(name_counts: DataFrame, key_rules: DataFrame, channel_
                  .select("rule_set", "measurement_name", "position").distinct())
     timed = name_counts.where(F.col("hour").isNotNull()).select(*KEY, "hour", "measurement_name", "n")
     matched = (timed.join(key_rules, KEY, "left")
-               .join(F.broadcast(positions), ["rule_set", "measurement_name"], "left"))
+               .join(positions, ["rule_set", "measurement_name"], "left"))
     counts = [F.expr(f"sum(CASE WHEN position = {p} THEN n ELSE 0 END) AS `{name}`")
               for p, name in layout.columns]
     return (matched.groupBy(*KEY, F.col("hour").alias("data_datetime"), "rule_set")

@@ -35,7 +35,7 @@ def gates_pass(layout: RuleLayout) -> Column:
 
 def with_thresholds(counted: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Attach the ``min_*`` columns of each row's rule set (a few rows, broadcast)."""
-    return counted.join(F.broadcast(thresholds), "rule_set", "left")
+    return counted.join(thresholds, "rule_set", "left")
 
 
 def complete_hours(spine: DataFrame, wide_counts: DataFrame, thresholds: DataFrame,

@@ -98,14 +98,25 @@ def archive_name_collisions(ok: DataFrame) -> DataFrame:
     return grouped.where(F.col("keys") > 1)
 
 
-def merge_archive(archive: DataFrame, run_documents: DataFrame, written_at) -> DataFrame:
-    """Current archive after a run: the run's newest document per name, else the stored newest."""
-    winners = archive_winners(run_documents).select(
-        "dash_id", "document", F.lit("run").alias("origin"), F.lit(written_at).cast("timestamp").alias("archived_at"))
-    stored = archive_latest_versions(archive).select(
-        "dash_id", "document", F.lit("archive").alias("origin"), "archived_at")
-    untouched = stored.join(winners.select("dash_id"), "dash_id", "left_anti")
-    return winners.unionByName(untouched)
+def with_new_versions(archive: DataFrame, run_documents: DataFrame, written_at) -> DataFrame:
+    """The archive history with the run's newest document per name added as a further version."""
+    new = archive_winners(run_documents).select(
+        "dash_id", F.lit(written_at).cast("timestamp").alias("archived_at"), "document")
+    return archive.select(*new.columns).unionByName(new)
+
+
+def current_archive(history: DataFrame, written_at) -> DataFrame:
+    """Per name, the version written at ``written_at`` (origin ``run``), else the newest (``archive``)."""
+    from_run = F.col("archived_at") == F.lit(written_at).cast("timestamp")
+    newest = history.groupBy("dash_id").agg(F.max(F.struct(from_run.alias("run"), "archived_at", "document")).alias("v"))
+    return newest.select("dash_id", "v.document", F.when(F.col("v.run"), "run").otherwise("archive").alias("origin"),
+                         "v.archived_at")
+
+
+def compacted(archive: DataFrame) -> DataFrame:
+    """Only the newest version of each name; among equally new ones the greatest document."""
+    newest = archive.groupBy("dash_id").agg(F.max(F.struct("archived_at", "document")).alias("v"))
+    return newest.select("dash_id", "v.archived_at", "v.document")
 
 
 def dashboard_staleness(archive: DataFrame, first_complete: DataFrame) -> DataFrame:

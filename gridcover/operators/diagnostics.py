@@ -28,7 +28,7 @@ def rule_long(observed: DataFrame, channel_rules: DataFrame, layout: RuleLayout)
     long = observed.select(*KEY, F.col("data_datetime").alias("hour"), "rule_set", cells)
     rules = channel_rules.select("rule_set", "position", "measurement_name", "min_count").distinct()
     return (long.select(*KEY, "hour", "rule_set", "cell.position", "cell.n")
-            .join(F.broadcast(rules), ["rule_set", "position"], "inner"))
+            .join(rules, ["rule_set", "position"], "inner"))
 
 
 def channel_shortfall(long: DataFrame) -> DataFrame:

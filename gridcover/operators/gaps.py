@@ -51,7 +51,7 @@ def catalogue_channel_rows(readings: DataFrame, rule_channels: DataFrame) -> Dat
     are read, without moving them. Which of these channels each table counts is decided later,
     on aggregated rows, so no raw row is shuffled by table.
     """
-    names = F.broadcast(rule_channels.select("measurement_name").distinct())
+    names = rule_channels.select("measurement_name").distinct()
     rows = readings.select(*KEY, "datetime", "measurement_name").where(F.col("datetime").isNotNull())
     return rows.join(names, "measurement_name", "left_semi")
 

@@ -80,23 +80,12 @@ def requested_keys(intake: DataFrame) -> DataFrame:
     return intake.where(going_on()).select(*KEY).distinct()
 
 
-# Requested keys are broadcast to every scan task when there are at most this many of them
-# (about 100 bytes each); beyond it Spark's shuffle join with adaptive skew splitting is used.
-MAX_BROADCAST_KEYS = 1_000_000
-
-
-def restrict_to_keys(readings: DataFrame, keys: DataFrame,
-                     max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def restrict_to_keys(readings: DataFrame, keys: DataFrame) -> DataFrame:
     """Readings of ``keys`` only: a semi-join on the KEY columns.
 
-    The key table is counted first (it should be a small, materialised table): within the bound
-    it is broadcast, so readings are filtered in place without a shuffle, and over a table
-    partitioned by KEY Spark prunes the other tables' partitions at run time.
+    Over a table partitioned by KEY, Spark prunes the other tables' partitions at run time.
     """
-    keys = keys.select(*KEY)
-    if keys.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys:
-        keys = F.broadcast(keys)
-    return readings.join(keys, KEY, "left_semi")
+    return readings.join(keys.select(*KEY), KEY, "left_semi")
 
 
 def scan_measurements(readings: DataFrame, keys: DataFrame) -> DataFrame:

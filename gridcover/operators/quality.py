@@ -63,9 +63,9 @@ def unknown_channels(name_counts: DataFrame, key_rules: DataFrame, channel_rules
     names = name_counts.groupBy(*KEY, "measurement_name").agg(F.sum("n").alias("rows"))
     rules = channel_rules.where(F.col("measurement_name").isNotNull()).select("rule_set", "measurement_name").distinct()
     with_set = names.join(key_rules, KEY, "left")
-    unknown = with_set.join(F.broadcast(rules), ["rule_set", "measurement_name"], "left_anti")
-    loose = F.broadcast(rules.select("rule_set", F.col("measurement_name").alias("near_match"),
-                                     loose_channel("measurement_name").alias("loose_")))
+    unknown = with_set.join(rules, ["rule_set", "measurement_name"], "left_anti")
+    loose = rules.select("rule_set", F.col("measurement_name").alias("near_match"),
+                                     loose_channel("measurement_name").alias("loose_"))
     matched = unknown.withColumn("loose_", loose_channel("measurement_name")).join(
         loose, ["rule_set", "loose_"], "left")
     return (matched.groupBy(*KEY, "measurement_name")

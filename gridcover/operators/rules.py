@@ -16,10 +16,6 @@ from gridcover.constants import DEFAULT_RULE_SET, DEFAULT_RULES, KEY
 from gridcover.functions.names import count_column, count_column_text
 from gridcover.sources.tables import CHANNEL_RULES_SCHEMA
 
-# The catalogue is configuration: a few rule sets of a few dozen channels. Plans that widen
-# counts read it on the driver, and refuse a catalogue larger than this.
-MAX_RULE_ROWS = 100_000
-
 
 def default_rules(spark: SparkSession, rule_set: str = DEFAULT_RULE_SET) -> DataFrame:
     """The standard channel catalogue as a ``channel_rules`` DataFrame."""
@@ -42,7 +38,6 @@ class RuleLayout:
     """Column order of the widened counts: one ``(position, count column)`` per position."""
 
     columns: tuple[tuple[int, str], ...]
-    rule_sets: tuple[str, ...]
 
     @property
     def names(self) -> list[str]:
@@ -50,26 +45,16 @@ class RuleLayout:
 
 
 def rule_layout(channel_rules: DataFrame, default_rule_set: str = DEFAULT_RULE_SET) -> RuleLayout:
-    """Read the (bounded) catalogue and fix the widened column order.
+    """Fix the widened column order from one row per position, however many rule sets there are.
 
     Columns follow position. A position's column is named after the default rule set's channel
     there, or after the first rule set that has one.
     """
-    rows = (channel_rules.select("rule_set", "position", "measurement_name")
-            .where(F.col("position").isNotNull() & F.col("measurement_name").isNotNull())
-            .limit(MAX_RULE_ROWS + 1).collect())
-    if len(rows) > MAX_RULE_ROWS:
-        raise ValueError(f"channel rule catalogue has more than {MAX_RULE_ROWS} rows")
-    by_position: dict[int, dict[str, str]] = {}
-    for r in rows:
-        by_position.setdefault(r["position"], {})[r["rule_set"]] = r["measurement_name"]
-    columns = []
-    for position in sorted(by_position):
-        names = by_position[position]
-        name = names.get(default_rule_set) or names[sorted(names, key=str)[0]]
-        columns.append((position, count_column_text(name)))
-    rule_sets = tuple(sorted({r["rule_set"] for r in rows}, key=str))
-    return RuleLayout(tuple(columns), rule_sets)
+    first = F.struct(~F.col("rule_set").eqNullSafe(F.lit(default_rule_set)),
+                     F.coalesce("rule_set", F.lit("None")), "measurement_name")
+    rows = (channel_rules.where(F.col("position").isNotNull() & F.col("measurement_name").isNotNull())
+            .groupBy("position").agg(F.min(first)["measurement_name"].alias("name")).collect())
+    return RuleLayout(tuple((r["position"], count_column_text(r["name"])) for r in sorted(rows)))
 
 
 def key_rule_sets(keys: DataFrame, source_tables: DataFrame | None,
@@ -106,5 +91,5 @@ def keep_table_channels(df: DataFrame, source_tables: DataFrame | None, channel_
     else:
         with_set = df.withColumn("rs_", F.lit(None).cast("string"))
     with_set = with_set.withColumn("rs_", F.coalesce("rs_", F.lit(default_rule_set)))
-    own = F.broadcast(rule_channels(channel_rules).withColumnRenamed("rule_set", "rs_"))
+    own = rule_channels(channel_rules).withColumnRenamed("rule_set", "rs_")
     return with_set.join(own, ["rs_", "measurement_name"], "left_semi").select(*df.columns)

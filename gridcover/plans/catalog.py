@@ -23,7 +23,8 @@ REPORTS: dict[str, Report] = {
     **{name: getattr(quality_reports, name) for name in [
         "duplicate_readings", "null_readings", "late_readings", "unknown_channels",
         "catalogue_reconcile", "channel_dropouts", "channel_sample_interval", "capture_sessions",
-        "rule_set_mismatch", "approx_channels_per_hour", "approx_heavy_channels"]},
+        "rule_set_mismatch", "approx_channels_per_hour", "approx_heavy_channels", "voltage_imbalance",
+        "baseline_report"]},
     **{name: getattr(request_reports, name) for name in [
         "request_decode", "request_validation", "source_resolution", "request_intake",
         "measurement_scan", "redelivered_requests", "latest_request_per_key", "requests_backfill"]},
@@ -32,6 +33,7 @@ REPORTS: dict[str, Report] = {
         "rendered_dashboards", "archive_write", "notification_messages", "notification_publish",
         "dashboard_job_batch", "outcome_summary", "archive_latest_versions",
         "archive_name_collisions", "dashboard_archive_upsert", "dashboard_staleness",
+        "archive_history_compaction",
         "stale_dashboard_requests"]},
     "readings_load": load_reports.readings_load_job,
     **{name: getattr(stream_reports, name) for name in [

@@ -87,7 +87,6 @@ def run(requests: DataFrame, readings: DataFrame, source_tables: DataFrame,
     evaluated, model = _evaluate(requests, readings, source_tables, channel_rules, templates,
                                  config.template_name)
     results = cut_lineage(evaluated)
-    model.release()
     ok = results.where(F.col("status") == "ok")
     archive_sink.write_archive(dashboards.archive_winners(ok), config.archive_path)
     messages = dashboards.notification_messages(ok, config.archive_name, config.topic)

@@ -127,15 +127,20 @@ def archive_name_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_archive_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Add this run's dashboards to the archive history as new versions; return the current archive."""
-    history_path = f"{run_folder(spark, 'archive-history')}/dashboard_archive"
+    """Write the archive history with this run's dashboards as new versions; return the current archive."""
     ok = cut_lineage(_results(spark, root).where(F.col("status") == "ok"))
     written_at = dt.datetime.now(dt.timezone.utc)
-    new_versions = dashboards.archive_winners(ok).select(
-        "dash_id", F.lit(written_at).cast("timestamp").alias("archived_at"), "document")
-    new_versions.write.mode("append").parquet(history_path)
-    stored = tables.dashboard_archive(spark, root)
-    return dashboards.merge_archive(stored, ok.select("request_id", "dash_id", "document"), written_at)
+    history = dashboards.with_new_versions(
+        tables.dashboard_archive(spark, root), ok.select("request_id", "dash_id", "document"), written_at)
+    return dashboards.current_archive(cut_lineage(history, "dashboard-archive"), written_at)
+
+
+def archive_history_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Write the archive history again with only the newest version of each name, and read it back.
+
+    The compacted table is a new folder, so a failed run leaves the old history as it was.
+    """
+    return cut_lineage(dashboards.compacted(tables.dashboard_archive(spark, root)), "dashboard-archive")
 
 
 def dashboard_staleness(spark: SparkSession, root: str) -> DataFrame:

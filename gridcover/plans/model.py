@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcover.constants import DEFAULT_RULE_SET, KEY
 from gridcover.operators import counts, coverage, diagnostics, rules, runs, spine
+from gridcover.session import cut_lineage
 from gridcover.sources import tables
 
 
@@ -50,12 +50,12 @@ class CoverageModel:
 
         Bounds, spines and widened counts all derive from it, and Spark would otherwise scan the
         readings once per branch (each branch prunes the aggregate differently). It holds one row
-        per table, hour and name, so it is kept (memory, spilling to disk) and read by every branch.
-        Lost blocks are recomputed from the readings.
+        per table, hour and name, and is written to the shared folder for this model alone, so a
+        later model over the same tables sees their new rows.
         """
         if self._given_counts is not None:
             return self._given_counts
-        return counts.hour_name_counts(self.readings).persist(StorageLevel.MEMORY_AND_DISK)
+        return cut_lineage(counts.hour_name_counts(self.readings), "hourly-counts")
 
     @cached_property
     def bounds(self) -> DataFrame:
@@ -131,16 +131,5 @@ class CoverageModel:
     def rule_long(self) -> DataFrame:
         return diagnostics.rule_long(self.observed, self.channel_rules, self.layout)
 
-    def release(self) -> None:
-        """Drop the kept hourly aggregate once the results that need it are written."""
-        if self._given_counts is None and "name_counts" in self.__dict__:
-            self.__dict__["name_counts"].unpersist()
-
-    @property
-    def catalogue(self) -> DataFrame:
-        """The channel rules, after their size has been checked (they are broadcast)."""
-        self.layout
-        return self.channel_rules
-
     def rule_channels(self) -> DataFrame:
-        return rules.rule_channels(self.catalogue)
+        return rules.rule_channels(self.channel_rules)

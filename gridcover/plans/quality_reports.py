@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcover.constants import KEY
-from gridcover.operators import approx, gaps, quality, rules
+from gridcover.operators import approx, gaps, levels, quality, rules
 from gridcover.plans.model import CoverageModel
 from gridcover.sources import tables
 
@@ -28,7 +28,7 @@ def late_readings(spark: SparkSession, root: str) -> DataFrame:
 def unknown_channels(spark: SparkSession, root: str) -> DataFrame:
     """Channel names outside each table's rules, with the rule channel each probably meant."""
     m = CoverageModel.from_tables(spark, root)
-    return quality.unknown_channels(m.name_counts, m.key_rules, m.catalogue)
+    return quality.unknown_channels(m.name_counts, m.key_rules, m.channel_rules)
 
 
 def catalogue_reconcile(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +42,7 @@ def _channel_rows(m: CoverageModel) -> DataFrame:
 
 
 def _own_channels(m: CoverageModel, df: DataFrame) -> DataFrame:
-    return rules.keep_table_channels(df, m.source_tables, m.catalogue, m.default_rule_set)
+    return rules.keep_table_channels(df, m.source_tables, m.channel_rules, m.default_rule_set)
 
 
 def _intervals(m: CoverageModel) -> DataFrame:
@@ -80,3 +80,15 @@ def approx_channels_per_hour(spark: SparkSession, root: str) -> DataFrame:
 def approx_heavy_channels(spark: SparkSession, root: str) -> DataFrame:
     """Channel names carrying at least 5% of their project's rows: the hot keys."""
     return approx.heavy_channels(tables.readings(spark, root))
+
+
+def voltage_imbalance(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly imbalance between the three line voltages of each device."""
+    return levels.voltage_imbalance(tables.readings(spark, root))
+
+
+def baseline_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each channel's level in the hour that a table's dashboard shows, beside the logger's previous one."""
+    m = CoverageModel.from_tables(spark, root)
+    channels = m.key_rules.join(m.rule_channels(), "rule_set").drop("rule_set")
+    return levels.baseline_report(m.readings, m.first_complete.join(channels, KEY))

@@ -16,7 +16,7 @@ from gridcover.plans.dashboard_reports import ARCHIVE_NAME, TOPIC
 from gridcover.session import run_folder
 from gridcover.sources import tables
 from gridcover.streaming import jobs
-from gridcover.streaming.sources import readings_stream, requests_stream
+from gridcover.streaming.sources import readings_stream, requests_stream, table_files
 
 
 def _finish(query) -> None:
@@ -28,14 +28,14 @@ def _finish(query) -> None:
 def streaming_readings_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream readings into the KEY-partitioned store; return rows per KEY in the store."""
     base = run_folder(spark, "readings-ingest")
-    _finish(jobs.start_ingest(readings_stream(spark, root), f"{base}/store", f"{base}/_checkpoint"))
+    _finish(jobs.start_ingest(readings_stream(spark, table_files(root, "readings")), f"{base}/store", f"{base}/_checkpoint"))
     stored = readings_load.read_store(spark, f"{base}/store")
     return stored.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def _counts(spark: SparkSession, root: str, maintain: bool) -> jobs.CountsPaths:
     paths = jobs.CountsPaths(run_folder(spark, "hourly-counts"))
-    _finish(jobs.start_hourly_counts(readings_stream(spark, root), tables.source_tables(spark, root),
+    _finish(jobs.start_hourly_counts(readings_stream(spark, table_files(root, "readings")), tables.source_tables(spark, root),
                                      tables.channel_rules(spark, root), paths, maintain))
     return paths
 
@@ -60,7 +60,7 @@ def streaming_first_complete_hour(spark: SparkSession, root: str) -> DataFrame:
 def streaming_watermarked_counts(spark: SparkSession, root: str) -> DataFrame:
     """Hourly channel counts closed two hours after each hour ends, later samples ignored."""
     base = run_folder(spark, "watermarked-counts")
-    _finish(jobs.start_watermarked_counts(readings_stream(spark, root), f"{base}/counts",
+    _finish(jobs.start_watermarked_counts(readings_stream(spark, table_files(root, "readings")), f"{base}/counts",
                                           f"{base}/_checkpoint"))
     return spark.read.schema("project_id string, dataset_id string, table_id string, "
                              "hour timestamp_ntz, measurement_name string, n bigint") \
@@ -70,7 +70,7 @@ def streaming_watermarked_counts(spark: SparkSession, root: str) -> DataFrame:
 def streaming_request_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Requests with redelivered messages dropped: one row per message id."""
     base = run_folder(spark, "request-dedup")
-    _finish(jobs.start_request_dedup(requests_stream(spark, root), f"{base}/requests",
+    _finish(jobs.start_request_dedup(requests_stream(spark, table_files(root, "requests")), f"{base}/requests",
                                      f"{base}/_checkpoint"))
     return spark.read.schema(tables.REQUESTS_SCHEMA).parquet(f"{base}/requests")
 
@@ -82,7 +82,7 @@ def dashboard_job_stream(spark: SparkSession, root: str) -> DataFrame:
                                      topic=TOPIC, topic_path=f"{base}/topic",
                                      outcome_path=f"{base}/outcomes")
     _finish(jobs.start_dashboard_job(
-        requests_stream(spark, root), lambda: tables.readings(spark, root),
+        requests_stream(spark, table_files(root, "requests")), lambda: tables.readings(spark, root),
         lambda: tables.source_tables(spark, root), tables.channel_rules(spark, root),
         tables.templates(spark, root), config, f"{base}/_checkpoint"))
     return dashboard_job.read_outcomes(spark, config.outcome_path)

@@ -39,8 +39,7 @@ class WholeFilesReader(DataSourceReader):
         filesystem, root = _filesystem(self.path)
         infos = filesystem.get_file_info(fs.FileSelector(root, recursive=False))
         names = sorted(i.path for i in infos if i.type == fs.FileType.File
-                       and fnmatch.fnmatch(i.base_name, self.pattern)
-                       and not i.base_name.startswith((".", "_")))
+                       and fnmatch.fnmatchcase(i.base_name, self.pattern))
         chunks = [names[i:i + FILES_PER_PARTITION] for i in range(0, len(names), FILES_PER_PARTITION)]
         return [_Files(c) for c in chunks] or [_Files([])]
 
@@ -67,10 +66,7 @@ class WholeFilesSource(DataSource):
 
 
 def read_whole_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """``name, content``: each file directly in ``path`` and its whole UTF-8 text.
-
-    Names starting with '.' or '_' (staging and bookkeeping files) are skipped.
-    """
+    """``name, content``: each file directly in ``path`` and its whole UTF-8 text, whatever its name."""
     spark.dataSource.register(WholeFilesSource)
     return spark.read.format(FORMAT).option("pattern", pattern).load(path)
 

@@ -7,7 +7,6 @@ batch republishes the same messages instead of adding copies.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def publish(messages: DataFrame, path: str, batch_id: str | int) -> None:
@@ -19,7 +18,5 @@ def publish(messages: DataFrame, path: str, batch_id: str | int) -> None:
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """All published messages as ``project_id, topic, value``."""
-    lines = (spark.read.option("recursiveFileLookup", "true").text(path)
-             .withColumn("file_", F.col("_metadata.file_path")))
-    part = lambda key: F.url_decode(F.regexp_extract("file_", f"/{key}=([^/]*)/", 1))
-    return lines.select(part("project_id").alias("project_id"), part("topic").alias("topic"), "value")
+    lines = spark.read.schema("value string, batch string, project_id string, topic string").text(path)
+    return lines.select("project_id", "topic", "value")

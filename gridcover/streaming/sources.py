@@ -1,4 +1,4 @@
-"""Streaming readers of the readings and requests tables stored as Parquet files."""
+"""Streaming readers of readings and requests stored as Parquet files."""
 
 from __future__ import annotations
 
@@ -7,21 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from gridcover.sources.tables import READINGS_SCHEMA, REQUESTS_SCHEMA
 
 
-def _stream(spark: SparkSession, folder: str, schema, pattern: str,
-            max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+def table_files(root: str, name: str) -> str:
+    """Stream source path of table ``name`` under ``root``, be it one file or a folder of part files.
+
+    A stream accepts a single file only by a path pattern, so the last letter is given as one.
+    """
+    return f"{root}/{name}.parque[t]"
+
+
+def _stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
-def readings_stream(spark: SparkSession, folder: str, pattern: str = "readings*.parquet",
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Readings files arriving in ``folder`` (file order), under the declared schema."""
-    return _stream(spark, folder, READINGS_SCHEMA, pattern, max_files_per_trigger)
+def readings_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Readings files arriving at ``path`` (file order), under the declared schema."""
+    return _stream(spark, path, READINGS_SCHEMA, max_files_per_trigger)
 
 
-def requests_stream(spark: SparkSession, folder: str, pattern: str = "requests*.parquet",
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Request envelope files arriving in ``folder`` (file order), under the declared schema."""
-    return _stream(spark, folder, REQUESTS_SCHEMA, pattern, max_files_per_trigger)
+def requests_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Request envelope files arriving at ``path`` (file order), under the declared schema."""
+    return _stream(spark, path, REQUESTS_SCHEMA, max_files_per_trigger)

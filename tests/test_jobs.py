@@ -137,9 +137,9 @@ def test_ingest_and_dedup_across_restart(spark, data_dir):
     for i in range(3):
         for name in (readings_parts[i], request_parts[i]):
             os.link(name, os.path.join(incoming, os.path.basename(name)))
-        jobs.start_ingest(readings_stream(spark, incoming), f"{base}/store",
+        jobs.start_ingest(readings_stream(spark, f"{incoming}/readings*.parquet"), f"{base}/store",
                           f"{base}/_ck_ingest").awaitTermination()
-        jobs.start_request_dedup(requests_stream(spark, incoming), f"{base}/dedup",
+        jobs.start_request_dedup(requests_stream(spark, f"{incoming}/requests*.parquet"), f"{base}/dedup",
                                  f"{base}/_ck_dedup").awaitTermination()
     stored = readings_load.read_store(spark, f"{base}/store")
     cols = tables.READINGS_SCHEMA.fieldNames()

@@ -4,7 +4,10 @@ import os
 
 import pytest
 
+from gridcover.operators.counts import hour_name_counts
 from gridcover.plans.catalog import REPORTS
+from gridcover.sources import tables
+from tests.helpers import at, readings
 
 JVM_ONLY = ["time_bounds", "hourly_channel_counts", "hourly_coverage", "complete_hours",
             "first_five_complete_hours", "first_complete_hour", "channel_counts_long",
@@ -23,20 +26,26 @@ def test_no_python_stage_touches_readings(spark, data_dir, name):
 
 
 def test_readings_scan_prunes_the_value_column(spark, data_dir):
-    plan = _plan(REPORTS["complete_hours"](spark, os.path.join(data_dir, "sf0.01")))
+    plan = _plan(hour_name_counts(tables.readings(spark, os.path.join(data_dir, "sf0.01"))))
     scans = [line for line in plan.splitlines() if "readings.parquet" in line]
     assert scans and all("value" not in line.split("ReadSchema:")[-1] for line in scans)
 
 
-def test_coverage_branches_share_the_kept_hourly_aggregate(spark, data_dir):
-    spark.catalog.clearCache()
-    df = REPORTS["complete_hours"](spark, os.path.join(data_dir, "sf0.01"))
-    plan = _plan(df)
-    top = [line for line in plan.splitlines() if "InMemoryTableScan" in line]
-    assert len(top) >= 2
+def test_coverage_branches_read_only_the_hourly_aggregate(spark, data_dir):
+    plan = _plan(REPORTS["complete_hours"](spark, os.path.join(data_dir, "sf0.01")))
+    assert "FileScan parquet" in plan and "readings.parquet" not in plan
+
+
+def test_a_later_call_sees_new_rows_and_nothing_stays_cached(spark, tmp_path):
+    root = str(tmp_path)
+    readings(spark, [(at(1), "a")]).write.parquet(f"{root}/readings.parquet")
+    assert REPORTS["time_bounds"](spark, root).first()["rows"] == 1
+    readings(spark, [(at(2), "a")]).toPandas().to_parquet(f"{root}/readings.parquet/more.parquet", coerce_timestamps="us")
+    assert REPORTS["time_bounds"](spark, root).first()["rows"] == 2
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
-@pytest.mark.parametrize("name", ["complete_hours", "duplicate_readings", "null_readings",
+@pytest.mark.parametrize("name", ["duplicate_readings", "null_readings",
                                   "capture_sessions", "approx_channels_per_hour"])
 def test_readings_are_aggregated_before_any_shuffle(spark, data_dir, name):
     spark.catalog.clearCache()
