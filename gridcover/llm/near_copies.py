@@ -7,7 +7,7 @@ chance collisions, drops poor candidates, and the full sets decide the rest.
 
 Texts with equal sets are one node from the start. In each band, nodes are first held against one
 centre, so a large group costs one comparison a node; only nodes that share a band and are still in
-different groups are then compared with each other.
+different groups are then compared with each other, in blocks.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ PERCENT = 80
 #: At a similarity of 0.8, a pair shares no band once in 190,000 times.
 BANDS, BAND_REGISTERS = 40, 6
 MANTISSA_BITS = 10
+#: Most nodes of a block, and bytes of shingles from which it is full.
+BLOCK_NODES, BLOCK_BYTES = 256, 1 << 22
 #: Estimates this far below the limit are five standard errors off.
 ESTIMATE_SLACK = 0.13
 
@@ -126,13 +128,18 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["node", "registers", "shingles"])
 
 
+def similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sorted sets share at least ``PERCENT`` of all their shingles."""
+    both = np.sort(np.concatenate([a, b]), kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= PERCENT * (len(both) - shared)
+
+
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept = []
         for a, b, x, y in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "shingles_a", "shingles_b"))):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            shared = len(x) + len(y) - len(np.union1d(x, y))
-            if 100 * shared >= PERCENT * (len(x) + len(y) - shared):
+            if similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)):
                 kept.append((a, b))
         columns = list(zip(*kept)) or [(), ()]
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
@@ -148,6 +155,59 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(kept)
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack the rows of each band, which arrive together, into blocks."""
+    names = ("node", "root", "n", "registers", "shingles")
+    band, number, held, size = None, 0, [], 0
+
+    def block():
+        node, root, n, marks, sets = zip(*held)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([band]), pa.array([number]), *(pa.array([np.array(x, np.int64).tobytes()]) for x in (node, root, n)),
+             pa.array([b"".join(marks)]), pa.array([b"".join(sets)])], names=["band", "block", *names])
+
+    for batch in batches:
+        for key, *row in zip(*(batch.column(c).to_pylist() for c in ("band", *names))):
+            if held and (key != band or len(held) == BLOCK_NODES or size > BLOCK_BYTES):
+                yield block()
+                number, held, size = number + 1, [], 0
+            if key != band:
+                band, number = key, 0
+            held.append(row)
+            size += len(row[-1])
+    if held:
+        yield block()
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the nodes of two blocks that are still in different groups."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
+            node, root, n = ([np.frombuffer(row[f"{c}_{end}"], np.int64) for end in "ab"] for c in ("node", "root", "n"))
+            marks = [np.frombuffer(row[f"registers_{end}"], np.uint16).reshape(len(x), -1) for end, x in zip("ab", node)]
+            sets = [np.split(np.frombuffer(row[f"shingles_{end}"], np.uint64), np.cumsum(x)[:-1]) for end, x in zip("ab", n)]
+            kept = []
+            for k, own in enumerate(marks[0]):
+                near = estimated(own[None], marks[1], n[0][k], n[1]) >= PERCENT / 100 - ESTIMATE_SLACK
+                sized = np.minimum(n[0][k], n[1]) * 100 >= np.maximum(n[0][k], n[1]) * PERCENT
+                for j in np.flatnonzero(near & sized & (root[0][k] != root[1])):
+                    if (row["block_a"] < row["block_b"] or k < j) and similar(sets[0][k], sets[1][j]):
+                        kept.append((node[0][k], node[1][j]))
+            columns = list(zip(*kept)) or [(), ()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
+
+
+def _links_apart(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between nodes (band, node, root) that share a band but no root, compared block by block."""
+    rows = apart.join(sets, "node").select("band", "node", "root", F.col("n").cast("long").alias("n"), "registers", "shingles")
+    blocks = cut_lineage(rows.repartition("band").sortWithinPartitions("band").mapInArrow(
+        _packed, "band long, block long, node binary, root binary, n binary, registers binary, shingles binary"), "blocks")
+    sides = [blocks.select("band", *(F.col(c).alias(f"{c}_{end}") for c in blocks.columns[1:])) for end in "ab"]
+    pairs = sides[0].join(sides[1], "band").where("block_a <= block_b").drop("band")
+    return cut_lineage(pairs.mapInArrow(_compared, "a long, b long").distinct(), "links")
+
+
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs of nodes (a, b) whose full sets are similar enough."""
     side = lambda columns, end: sets.select(F.col("node").alias(end), *(
@@ -182,8 +242,12 @@ def near_copies(docs: DataFrame, text: str = "text") -> DataFrame:
         F.min("row").alias("node"), F.min("doc_id").alias("least_id"),
         F.min(F.struct("row", "doc_id", "text_hash", "registers")).alias("one")), "nodes")
     bands = nodes.select("node", "one.registers").mapInArrow(_bands, "band long, node long")
-    centres = bands.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("other")).where("centre < other")
-    shared = cut_lineage(bands.join(centres.select("band", "centre"), "band"), "bands")
+    sizes = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    crowded = cut_lineage(bands.join(sizes, "band"), "bands")
+    # The text that a group was copied from agrees with more others than any copy does.
+    known = crowded.groupBy("node").agg(F.sum("size").alias("company"))
+    centres = crowded.join(known, "node").groupBy("band").agg(F.max(F.struct("company", "node")).alias("centre"))
+    shared = cut_lineage(crowded.join(centres, "band").select("band", "node", F.col("centre.node").alias("centre")), "centres")
 
     asked = nodes.join(shared.select("node").distinct(), "node").select(
         "node", F.col("one.doc_id").alias("doc_id"), F.col("one.text_hash").alias("text_hash"),
@@ -193,16 +257,13 @@ def near_copies(docs: DataFrame, text: str = "text") -> DataFrame:
     sets = cut_lineage(texts.mapInArrow(_full_sets, "node long, registers binary, shingles binary")
                        .dropDuplicates(["node"]), "candidates").withColumn("n", F.length("shingles") / 8)
 
-    star = shared.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
+    star = shared.where("node != centre").select(
+        F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct()
     links = _links(star, sets)
     roots = components(links)
     grouped = shared.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
     split = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = cut_lineage(grouped.join(split.select("band"), "band"), "apart")
-    left, right = apart.toDF("band", "a", "root_a"), apart.toDF("band", "b", "root_b")
-    rest = left.join(right, "band").where("root_a < root_b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(star, ["a", "b"], "left_anti")
-    more = _links(rest, sets)
+    more = _links_apart(grouped.join(split.select("band"), "band"), sets)
     final = components(links.unionByName(more)) if more.limit(1).count() else roots
 
     members = nodes.join(final, "node", "left").withColumn("root", F.coalesce("root", "node"))
