@@ -8,6 +8,7 @@ together, and each range is then cut along the curve into full sequences.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,8 @@ END_ID = 2
 DIMENSIONS, BITS = 4, 12
 #: Entries at which an encoder's memory of words starts anew.
 REMEMBERED = 500_000
+#: Bytes of text that are encoded at once; words that repeat within them are looked up once.
+STEP_BYTES = 1 << 22
 
 
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -59,8 +62,9 @@ def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 class WordEncoder:
     """Token ids of texts, encoding each distinct word once.
 
-    The vocabulary drops white space and never merges across it, so the ids of a text are those of
-    its parts between spaces.
+    The vocabulary ignores case and drops white space, and never merges across a space or from a
+    letter into a mark. So the ids of a text are those of its parts between spaces, and marks that end
+    a word may stand apart.
     """
 
     def __init__(self, vocabulary: str):
@@ -69,16 +73,39 @@ class WordEncoder:
         self._encoder = Tokenizer.from_str(vocabulary)
         self._known: dict[str, bytes] = {}
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        parts = [t.split(" ") for t in texts]
+    @staticmethod
+    def _parted(texts: pa.Array) -> pa.Array:
+        """The texts with fewer kinds of parts, but the same ids."""
+        # In lower case, ordinary text could turn into a special token, or join with a combining mark.
+        if pa.compute.any(pa.compute.match_substring_regex(texts, r"<\||\p{M}")).as_py():
+            return texts
+        spaced = pa.compute.replace_substring(pa.compute.ascii_lower(texts), "\n", " ")
+        return pa.compute.replace_substring_regex(spaced, r"([\p{L}\p{N}])([.,;:!?]+) ", r"\1 \2 ")
+
+    def _blobs(self, words: list[str]) -> list[bytes]:
+        """Little-endian 32-bit ids of each of the distinct ``words``."""
         known = self._known
-        if new := list({p for part in parts for p in part if p not in known}):
-            for part, found in zip(new, self._encoder.encode_batch_fast(new, add_special_tokens=False)):
-                known[part] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, part)) for part in parts]
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = [w for w in words if w not in known]
+        for word, found in zip(new, self._encoder.encode_batch_fast(new, add_special_tokens=False)):
+            known[word] = array("I", found.ids).tobytes()
+        return [known[w] for w in words]
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in a row, each text's followed by ``END_ID``, and their numbers."""
+        split = pa.compute.split_pattern(self._parted(texts), " ")
+        coded = split.flatten().dictionary_encode()
+        blobs = self._blobs(coded.dictionary.to_pylist())
+        sizes = np.array([len(b) // 4 for b in blobs], np.int32)
+        table, which = np.frombuffer(b"".join(blobs), "<u4"), coded.indices.to_numpy()
+        # Copy each part's stretch of the table to its place.
+        length = sizes[which]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        shift = ((np.cumsum(sizes) - sizes)[which] - ends[:-1]).astype(np.int32)
+        ids = table[np.repeat(shift, length) + np.arange(ends[-1], dtype=np.int32)]
+        borders = ends[split.offsets.to_numpy()]
+        return np.insert(ids, borders[1:], END_ID).astype("<u4"), np.diff(borders) + 1
 
 
 def _placed(vocabulary: str):
@@ -88,17 +115,16 @@ def _placed(vocabulary: str):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(vocabulary)
-        end = np.array([END_ID], "<u4").tobytes()
-        for batch in steps(batches):
-            ids = [x + end for x in encoder.ids(batch.column("text").to_pylist())]
-            counts = np.array([len(x) // 4 for x in ids])
-            sums = np.add.reduceat(signs[np.frombuffer(b"".join(ids), "<u4") & 0xFFFF],
-                                   np.cumsum(counts) - counts, axis=0)
+        for batch in steps(batches, limit=STEP_BYTES):
+            ids, counts = encoder.ids(batch.column("text"))
+            ends = np.cumsum(counts)
+            sums = np.add.reduceat(signs[ids & 0xFFFF], ends - counts, axis=0)
             spread = sums / np.sqrt(counts)[:, None]
             cube = ((1 + spread / (4 + np.abs(spread))) / 2 * (1 << BITS)).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(hilbert_key(cube.clip(0, (1 << BITS) - 1))),
-                 pa.array(ids, pa.binary())], names=["doc_id", "place", "ids"])
+                 pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [
+                     None, pa.py_buffer(np.concatenate([[0], 4 * ends])), pa.py_buffer(ids)]).cast(pa.binary())], names=["doc_id", "place", "ids"])
 
     return run
 
