@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcover.llm.texts import filled
@@ -26,9 +26,9 @@ def training_labels(labels: DataFrame, label: str) -> DataFrame:
 
 def sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, text: str = "text") -> list:
     """At most ``rows`` training documents of each label (doc_id, label, half, text), picked by a hash of their ids."""
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (training_labels(labels, label).withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= rows).select("doc_id", "label", half().alias("half")))
+    known = training_labels(labels, label)
+    first = [known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for value in (0, 1)]
+    picked = first[0].union(first[1]).withColumn("half", half())
     # At most 2 * rows small rows, whatever the size of the tables.
     found = docs.select("doc_id", filled(docs, text).alias("text")).join(F.broadcast(picked), "doc_id")
     return sorted(found.dropDuplicates(["doc_id"]).collect(), key=lambda row: row.doc_id)
