@@ -7,9 +7,10 @@ together, and each range is then cut along the curve into full sequences.
 
 from __future__ import annotations
 
+import json
 import zlib
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcover.llm.texts import filled, random_table, steps
+from gridcover.llm.token_counts import byte_of_symbol
 from gridcover.session import cut_lineage
 
 SEQUENCE_TOKENS = 4096
@@ -25,8 +27,11 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 #: The cube's dimensions, and bits of each.
 DIMENSIONS, BITS = 4, 12
-#: Entries at which an encoder's memory of words starts anew.
-REMEMBERED = 500_000
+#: Words of printable ASCII and Latin letters, whose parts depend on nothing but lower case.
+PLAIN_WORD = r"^[!-~\x{C0}-\x{12F}\x{131}-\x{24F}]{0,200}$"
+#: How the vocabulary divides a word, and the character that ends each part here.
+WORD_PARTS = r"('s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+)"
+PART_END = "\x01"
 #: Bytes of text that are encoded at once; words that repeat within them are looked up once.
 STEP_BYTES = 1 << 22
 
@@ -60,49 +65,73 @@ def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 
 
 class WordEncoder:
-    """Token ids of texts, encoding each distinct word once.
+    """Token ids of texts, encoding each distinct word of a step once.
 
     The vocabulary ignores case and drops white space, and never merges across a space or from a
     letter into a mark. So the ids of a text are those of its parts between spaces, and marks that end
     a word may stand apart.
+
+    Plain words are encoded together by ``tiktoken``: a control character ends each of their parts,
+    as in the vocabulary's tokens that end a word. All others go to ``tokenizers``.
     """
 
     def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
-
-        self._encoder = Tokenizer.from_str(vocabulary)
-        self._known: dict[str, bytes] = {}
+        import tiktoken
+
+        self._vocabulary, self._whole = vocabulary, None
+        spec, to_byte, ranks = json.loads(vocabulary), byte_of_symbol(), {}
+        special = {x["content"] for x in spec["added_tokens"]}
+        ending = spec["model"]["end_of_word_suffix"]
+        for token, i in spec["model"]["vocab"].items():
+            if token not in special:
+                end = PART_END.encode() if token.endswith(ending) else b""
+                ranks[bytes(to_byte[c] for c in token.removesuffix(ending)) + end] = i
+        self._border = ranks[b"\n"]
+        self._plain = tiktoken.Encoding("words", pat_str=f"[^{PART_END}\n]+{PART_END}|\n", mergeable_ranks=ranks,
+                                        special_tokens={})
 
     @staticmethod
     def _parted(texts: pa.Array) -> pa.Array:
         """The texts with fewer kinds of parts, but the same ids."""
-        # In lower case, ordinary text could turn into a special token, or join with a combining mark.
-        if pa.compute.any(pa.compute.match_substring_regex(texts, r"<\||\p{M}")).as_py():
+        # In lower case, ordinary text could turn into a special token, or join with a combining mark,
+        # which a dotted capital I leaves behind.
+        if pa.compute.any(pa.compute.match_substring_regex(texts, r"<\||\p{M}|\x{130}")).as_py():
             return texts
         spaced = pa.compute.replace_substring(pa.compute.ascii_lower(texts), "\n", " ")
         return pa.compute.replace_substring_regex(spaced, r"([\p{L}\p{N}])([.,;:!?]+) ", r"\1 \2 ")
 
-    def _blobs(self, words: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each of the distinct ``words``."""
-        known = self._known
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = [w for w in words if w not in known]
-        for word, found in zip(new, self._encoder.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = array("I", found.ids).tobytes()
-        return [known[w] for w in words]
+    def _coded(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A table of ids, and where in it each word's ids begin and end."""
+        plain = pa.compute.and_(
+            pa.compute.match_substring_regex(words, PLAIN_WORD),
+            pa.compute.invert(pa.compute.match_substring(words, "<|")))
+        parts = pa.compute.replace_substring_regex(
+            pa.compute.utf8_lower(words.filter(plain)), WORD_PARTS, rf"\1{PART_END}").to_pylist()
+        table = self._plain.encode_to_numpy("".join(f"{p}\n" for p in parts)).astype("<u4")
+        borders = np.flatnonzero(table == self._border)
+        others = words.filter(pa.compute.invert(plain)).to_pylist()
+        if others and self._whole is None:
+            from tokenizers import Tokenizer
+
+            self._whole = Tokenizer.from_str(self._vocabulary)
+        found = [x.ids for x in self._whole.encode_batch_fast(others, add_special_tokens=False)] if others else []
+        is_plain = plain.to_numpy(zero_copy_only=False)
+        start, end = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        start[is_plain], end[is_plain] = np.concatenate([[0], borders + 1])[:-1], borders
+        ends = len(table) + np.cumsum([len(x) for x in found], dtype=np.int64)
+        start[~is_plain], end[~is_plain] = np.concatenate([[len(table)], ends])[:-1], ends
+        return np.concatenate([table, np.fromiter(chain.from_iterable(found), "<u4")]), start, end
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, each text's followed by ``END_ID``, and their numbers."""
         split = pa.compute.split_pattern(self._parted(texts), " ")
-        coded = split.flatten().dictionary_encode()
-        blobs = self._blobs(coded.dictionary.to_pylist())
-        sizes = np.array([len(b) // 4 for b in blobs], np.int32)
-        table, which = np.frombuffer(b"".join(blobs), "<u4"), coded.indices.to_numpy()
+        words = split.flatten().dictionary_encode()
+        table, start, end = self._coded(words.dictionary)
+        which = words.indices.to_numpy()
         # Copy each part's stretch of the table to its place.
-        length = sizes[which]
+        length = (end - start).astype(np.int32)[which]
         ends = np.concatenate([[0], np.cumsum(length)])
-        shift = ((np.cumsum(sizes) - sizes)[which] - ends[:-1]).astype(np.int32)
+        shift = (start[which] - ends[:-1]).astype(np.int32)
         ids = table[np.repeat(shift, length) + np.arange(ends[-1], dtype=np.int32)]
         borders = ends[split.offsets.to_numpy()]
         return np.insert(ids, borders[1:], END_ID).astype("<u4"), np.diff(borders) + 1

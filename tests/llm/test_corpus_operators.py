@@ -2,10 +2,12 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -39,6 +41,23 @@ def test_long_texts_are_split_without_changing_tokens():
     assert [t for p in parts for t in encoder.encode(p)] == encoder.encode(LONG)
 
 
+def test_word_ids_equal_the_librarys_for_odd_characters():
+    path = vocabulary("word_bpe_49k.json")
+    draw = random.Random(5)
+    # Random texts made up for the test: cases, marks, white space and control characters side by side.
+    kinds = "abcXYZ's'll 're\t\n \u3000.,!?>09\u00e9\u0130\u0152\u03a3\u03c3\x01\x02\u4e2d\u00d7\u00aa\u00bd\x0b\x85\xa0"
+    texts = ["".join(draw.choices(kinds, k=draw.randint(0, 50))) for _ in range(3000)]
+    texts += ["I'LL <|endoftext|>x <|ENDOFTEXT|>", "a" * 5000, "e\u0301. "]
+    with open(path, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    library = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    for at in range(0, len(texts), 20):
+        ids, counts = encoder.ids(pa.array(texts[at:at + 20]))
+        want = [i for x in library[at:at + 20] for i in [*x.ids, packing.END_ID]]
+        assert ids.tolist() == want
+        assert counts.tolist() == [len(x.ids) + 1 for x in library[at:at + 20]]
+
+
 def test_packing_holds_every_token_once(docs):
     path = vocabulary("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
