@@ -58,13 +58,13 @@ def streaming_first_complete_hour(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_watermarked_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly channel counts closed two hours after each hour ends, later samples ignored."""
+    """Hourly channel counts closed two hours after each hour ends, later samples ignored.
+
+    Lateness is judged by each table's own newest sample; hours still open at the end aren't returned.
+    """
     base = run_folder(spark, "watermarked-counts")
-    _finish(jobs.start_watermarked_counts(readings_stream(spark, table_files(root, "readings")), f"{base}/counts",
-                                          f"{base}/_checkpoint"))
-    return spark.read.schema("project_id string, dataset_id string, table_id string, "
-                             "hour timestamp_ntz, measurement_name string, n bigint") \
-        .parquet(f"{base}/counts")
+    _finish(jobs.start_watermarked_counts(readings_stream(spark, table_files(root, "readings")), base))
+    return jobs.watermarked_counts(spark, base)
 
 
 def streaming_request_dedup(spark: SparkSession, root: str) -> DataFrame:

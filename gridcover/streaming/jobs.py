@@ -10,15 +10,16 @@ it touched, and writes them the same way, so both stay current as readings arriv
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from types import MappingProxyType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from gridcover.constants import KEY
-from gridcover.functions.timecols import floor_hour, micros
+from gridcover.functions.timecols import floor_hour
 from gridcover.operators import counts as count_ops
 from gridcover.plans import dashboard_job
 from gridcover.plans.model import CoverageModel
@@ -27,17 +28,20 @@ from gridcover.session import cut_lineage
 from gridcover.sources.tables import READINGS_SCHEMA
 
 GROUP = [*KEY, "hour", "measurement_name"]
+#: Process what has arrived, then stop. Pass ``{"processingTime": "1 minute"}`` to keep a job running.
+ALL_AVAILABLE = MappingProxyType({"availableNow": True})
 
 
 # ---------------------------------------------------------------- readings ingest
 
 
-def start_ingest(readings: DataFrame, store_path: str, checkpoint: str) -> StreamingQuery:
+def start_ingest(readings: DataFrame, store_path: str, checkpoint: str,
+                 trigger: Mapping = ALL_AVAILABLE) -> StreamingQuery:
     """Append arriving readings to the store partitioned by KEY (file sink: exactly once)."""
     return (readings.select(*READINGS_SCHEMA.fieldNames()).writeStream
             .format("parquet").option("path", store_path).option("checkpointLocation", checkpoint)
             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-            .partitionBy(*KEY).outputMode("append").trigger(availableNow=True).start())
+            .partitionBy(*KEY).outputMode("append").trigger(**trigger).start())
 
 
 # ---------------------------------------------------------------- hourly counts state
@@ -131,15 +135,14 @@ FIRST_SCHEMA = "project_id string, dataset_id string, table_id string, first_ts
 
 def _first_before(spark: SparkSession, paths: CountsPaths, batch_id: int) -> DataFrame:
     """Each table's maintained first complete hour as it stood before ``batch_id``."""
-    try:
-        return _latest_for_touched(spark, paths, paths.first, before=batch_id).select(*KEY, "first_ts")
-    except AnalysisException:
-        # No earlier batch has recorded any table yet.
+    if batch_id == 0:
         return spark.createDataFrame([], FIRST_SCHEMA)
+    return _latest_for_touched(spark, paths, paths.first, before=batch_id).select(*KEY, "first_ts")
 
 
 def start_hourly_counts(readings: DataFrame, source_tables: DataFrame, channel_rules: DataFrame,
-                        paths: CountsPaths, maintain: bool = True) -> StreamingQuery:
+                        paths: CountsPaths, maintain: bool = True,
+                        trigger: Mapping = ALL_AVAILABLE) -> StreamingQuery:
     """Keep hourly counts current, and (``maintain``) the complete and first complete hours."""
     spark = readings.sparkSession
 
@@ -149,9 +152,7 @@ def start_hourly_counts(readings: DataFrame, source_tables: DataFrame, channel_r
         if maintain:
             # Every changed group has at least one row; the comparison also lets Spark treat
             # the touched keys as a selective filter and prune the changelog's partitions.
-            touched = changed.where(F.col("n") > 0).select(*KEY).distinct()
-            if not touched.isEmpty():
-                _maintain(touched, batch_id)
+            _maintain(changed.where(F.col("n") > 0).select(*KEY).distinct(), batch_id)
         changed.unpersist()
 
     def _maintain(touched: DataFrame, batch_id: int) -> None:
@@ -173,7 +174,7 @@ def start_hourly_counts(readings: DataFrame, source_tables: DataFrame, channel_r
 
     return (hourly_state(readings).writeStream.outputMode("update")
             .option("checkpointLocation", paths.checkpoint)
-            .foreachBatch(each_batch).trigger(availableNow=True).start())
+            .foreachBatch(each_batch).trigger(**trigger).start())
 
 
 def channel_counts_long(spark: SparkSession, paths: CountsPaths, source_tables: DataFrame,
@@ -202,22 +203,48 @@ def first_complete_changes(spark: SparkSession, paths: CountsPaths) -> DataFrame
 # ---------------------------------------------------------------- watermarked counts
 
 
-def start_watermarked_counts(readings: DataFrame, out_path: str, checkpoint: str,
-                             lateness: str = "2 hours") -> StreamingQuery:
-    """Hourly channel counts that close an hour once the stream's event time passes its end by
-    ``lateness``; samples arriving for a closed hour are ignored. Each hour is emitted once."""
-    # Event time is the UTC instant of the wall-clock reading, built from epoch microseconds so
-    # hour windows line up with UTC hours whatever the session time zone.
-    timed = (readings.where(F.col("datetime").isNotNull())
-             .withColumn("event_time", F.timestamp_micros(micros("datetime"))))
-    counted = (timed.withWatermark("event_time", lateness)
-               .groupBy(*KEY, F.window("event_time", "1 hour").alias("w"), "measurement_name")
-               .agg(F.count(F.lit(1)).alias("n")))
-    hour = F.expr("timestampadd(MICROSECOND, unix_micros(w.start), TIMESTAMP_NTZ'1970-01-01 00:00:00')")
-    out = counted.select(*KEY, hour.alias("hour"), "measurement_name", "n")
-    return (out.writeStream.format("parquet").option("path", out_path)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start())
+CLOSED_SCHEMA = ("project_id string, dataset_id string, table_id string, hour timestamp_ntz, "
+                 "measurement_name string, n bigint")
+
+
+def start_watermarked_counts(readings: DataFrame, root: str, lateness: str = "2 hours",
+                             trigger: Mapping = ALL_AVAILABLE) -> StreamingQuery:
+    """Hourly channel counts that close an hour once its own table has a sample ``lateness`` past its end.
+
+    Samples that arrive for a closed hour are ignored, and each hour is written once. Tables don't
+    affect each other. Open hours and their table's newest time are kept in two folders that take
+    turns, so a retried batch starts again from what the batch before it left.
+    """
+    spark = readings.sparkSession
+    state_schema = f"{CLOSED_SCHEMA}, newest timestamp_ntz"
+    # One row per hour and channel, so a table's window doesn't grow with its samples.
+    table = Window.partitionBy(*KEY)
+
+    def closed(newest: str):
+        return F.expr(f"hour + INTERVAL 1 HOUR + INTERVAL {lateness} <= {newest}")
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = hourly_state(batch).select(*GROUP, "n", F.col("last_dt").alias("newest"))
+        held = (spark.read.schema(state_schema).parquet(f"{root}/open/{(batch_id - 1) % 2}") if batch_id
+                else spark.createDataFrame([], state_schema))
+        rows = (held.withColumn("before", F.col("newest"))
+                .unionByName(fresh.withColumn("before", F.lit(None).cast("timestamp_ntz")))
+                .withColumn("held", F.col("before").isNotNull())
+                .withColumn("before", F.max("before").over(table))
+                .withColumn("newest", F.max("newest").over(table)))
+        on_time = rows.where(F.col("held") | F.col("before").isNull() | ~closed("before"))
+        counts = on_time.groupBy(*GROUP, "newest").agg(F.sum("n").alias("n")).persist()
+        _write_batch(counts.where(closed("newest")).select(*GROUP, "n"), f"{root}/closed", batch_id)
+        counts.where(~closed("newest")).write.mode("overwrite").parquet(f"{root}/open/{batch_id % 2}")
+        counts.unpersist()
+
+    return (readings.writeStream.option("checkpointLocation", f"{root}/_checkpoint")
+            .foreachBatch(each_batch).trigger(**trigger).start())
+
+
+def watermarked_counts(spark: SparkSession, root: str) -> DataFrame:
+    """All hours closed so far by :func:`start_watermarked_counts`."""
+    return spark.read.schema(CLOSED_SCHEMA).parquet(f"{root}/closed").select(*GROUP, "n")
 
 
 # ---------------------------------------------------------------- requests
@@ -239,7 +266,8 @@ def _first_delivery(key, batches, state):
         yield pd.DataFrame(best)
 
 
-def start_request_dedup(requests: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
+def start_request_dedup(requests: DataFrame, out_path: str, checkpoint: str,
+                        trigger: Mapping = ALL_AVAILABLE) -> StreamingQuery:
     """Pass each message once: the delivery with the least request id, remembered across batches.
 
     Requests arrive in request id order, so the first batch holding a message holds its least
@@ -251,12 +279,13 @@ def start_request_dedup(requests: DataFrame, out_path: str, checkpoint: str) ->
         stateStructType="seen boolean", outputMode="append", timeoutConf="NoTimeout")
     return (deduped.writeStream.format("parquet").option("path", out_path)
             .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start())
+            .trigger(**trigger).start())
 
 
 def start_dashboard_job(requests: DataFrame, readings_loader, source_tables_loader,
                         channel_rules: DataFrame, templates: DataFrame,
-                        config: dashboard_job.JobConfig, checkpoint: str) -> StreamingQuery:
+                        config: dashboard_job.JobConfig, checkpoint: str,
+                        trigger: Mapping = ALL_AVAILABLE) -> StreamingQuery:
     """Run the dashboard job on each micro-batch of arriving requests.
 
     ``readings_loader`` and ``source_tables_loader`` are called per batch so each batch sees the
@@ -268,4 +297,4 @@ def start_dashboard_job(requests: DataFrame, readings_loader, source_tables_load
                           config, batch_id)
 
     return (requests.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(each_batch).trigger(availableNow=True).start())
+            .foreachBatch(each_batch).trigger(**trigger).start())

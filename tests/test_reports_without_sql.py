@@ -83,11 +83,10 @@ def test_watermarked_counts_close_hours_exactly(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     got = stream_reports.streaming_watermarked_counts(spark, root)
     r = tables.readings(spark, root).where(F.col("datetime").isNotNull())
-    latest = r.agg(F.max("datetime")).collect()[0][0]
-    closed_before = latest - dt.timedelta(hours=2)
+    latest = r.groupBy(*KEY).agg(F.max("datetime").alias("latest"))
     exact = (r.groupBy(*KEY, F.date_trunc("hour", "datetime").cast("timestamp_ntz").alias("hour"),
-                       "measurement_name").agg(F.count("*").alias("n"))
-             .where(F.col("hour") + F.expr("INTERVAL 1 HOUR") <= F.lit(closed_before)))
+                       "measurement_name").agg(F.count("*").alias("n")).join(latest, KEY)
+             .where("hour + INTERVAL 3 HOURS <= latest").drop("latest"))
     assert got.exceptAll(exact).count() == 0 and exact.exceptAll(got).count() == 0
 
 
