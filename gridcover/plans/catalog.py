@@ -31,7 +31,7 @@ REPORTS: dict[str, Report] = {
     **{name: getattr(dashboard_reports, name) for name in [
         "template_check", "display_range", "dashboard_names", "template_attachment", "panel_queries",
         "rendered_dashboards", "archive_write", "notification_messages", "notification_publish",
-        "dashboard_job_batch", "outcome_summary", "archive_latest_versions",
+        "dashboard_job_batch", "dashboard_job_command", "outcome_summary", "archive_latest_versions",
         "archive_name_collisions", "dashboard_archive_upsert", "dashboard_staleness",
         "archive_history_compaction",
         "stale_dashboard_requests"]},

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcover import dashboard_command
 from gridcover.constants import DEFAULT_TEMPLATE, KEY
 from gridcover.operators import dashboards, intake
 from gridcover.plans import dashboard_job
@@ -108,6 +109,28 @@ def dashboard_job_batch(spark: SparkSession, root: str) -> DataFrame:
     return dashboard_job.run_on_tables(spark, root, _config(spark, "dashboard-job"))
 
 
+def dashboard_job_command(spark: SparkSession, root: str) -> DataFrame:
+    """Run the job by its command with the French template; return each archived file and who asked for it.
+
+    One row per dashboard file: its text, the outcome rows that name it, and the messages about it.
+    """
+    base = run_folder(spark, "dashboard-command")
+    dashboard_command.main([root, "--template", "bus_b_baseline_fr.json", "--archive", f"{base}/archive",
+                            "--archive-name", ARCHIVE_NAME, "--topic", TOPIC, "--topic-path", f"{base}/topic",
+                            "--outcomes", f"{base}/outcomes"])
+    requests = (dashboard_job.read_outcomes(spark, f"{base}/outcomes").where("status = 'ok'")
+                .groupBy("dash_id").agg(F.count(F.lit(1)).alias("requests")))
+    value = F.from_json("value", "archive_bucket string, dash_id string")
+    messages = (topic_sink.read_messages(spark, f"{base}/topic").where(F.col("topic") == TOPIC)
+                .select(value.alias("v")).where(F.col("v.archive_bucket") == ARCHIVE_NAME)
+                .groupBy("v.dash_id").agg(F.count(F.lit(1)).alias("messages")))
+    files = archive_sink.read_archive(spark, f"{base}/archive").select("dash_id", "document")
+    zero = F.lit(0).cast("bigint")
+    return (files.join(requests, "dash_id", "left").join(messages, "dash_id", "left")
+            .select("dash_id", "document", F.coalesce("requests", zero).alias("requests"),
+                    F.coalesce("messages", zero).alias("messages")))
+
+
 def outcome_summary(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard requests by project and status, with distinct messages."""
     outcomes = _results(spark, root).select("request_id", "project_id", "status")

@@ -152,3 +152,17 @@ def test_panel_queries_and_documents_agree_on_odd_templates(spark):
         "first_ts timestamp_ntz, template_name string, template string")
     rows = dashboards.panel_queries(attached).collect()
     assert [(r["request_id"], r["raw_sql"]) for r in rows] == [(1, "SELECT d")]
+
+
+def test_command_leaves_a_file_outcomes_and_messages_for_each_dashboard(spark, data_dir):
+    from gridcover.plans import dashboard_reports
+    root = f"{data_dir}/sf0.001"
+    got = {r.dash_id: r for r in dashboard_reports.dashboard_job_command(spark, root).collect()}
+    attached = dashboard_reports._attached(spark, root, "bus_b_baseline_fr.json")
+    want = {}
+    for r in sorted(dashboard_reports.dashboards.rendered_dashboards(attached).where("error IS NULL").collect(),
+                    key=lambda r: r.request_id):
+        want[r.dash_id] = (r.document, want.get(r.dash_id, (None, 0))[1] + 1)
+    assert want
+    assert {k: (r.document, r.requests) for k, r in got.items()} == want
+    assert all(r.requests == r.messages for r in got.values())
