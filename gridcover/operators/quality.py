@@ -58,20 +58,39 @@ def late_readings(name_counts: DataFrame) -> DataFrame:
     return per_key.where((F.col("before") + F.col("after")) > 0)
 
 
-def unknown_channels(name_counts: DataFrame, key_rules: DataFrame, channel_rules: DataFrame) -> DataFrame:
-    """Names outside a table's rules (NULL included), their rows, and the channel probably meant."""
+def _near_matches(name_counts: DataFrame, key_rules: DataFrame, channel_rules: DataFrame) -> DataFrame:
+    """Names outside a table's rules with their rows, once for each channel that they may mean."""
     names = name_counts.groupBy(*KEY, "measurement_name").agg(F.sum("n").alias("rows"))
     rules = channel_rules.where(F.col("measurement_name").isNotNull()).select("rule_set", "measurement_name").distinct()
     with_set = names.join(key_rules, KEY, "left")
     unknown = with_set.join(rules, ["rule_set", "measurement_name"], "left_anti")
     loose = rules.select("rule_set", F.col("measurement_name").alias("near_match"),
                                      loose_channel("measurement_name").alias("loose_"))
-    matched = unknown.withColumn("loose_", loose_channel("measurement_name")).join(
+    return unknown.withColumn("loose_", loose_channel("measurement_name")).join(
         loose, ["rule_set", "loose_"], "left")
-    return (matched.groupBy(*KEY, "measurement_name")
+
+
+def unknown_channels(name_counts: DataFrame, key_rules: DataFrame, channel_rules: DataFrame) -> DataFrame:
+    """Names outside a table's rules (NULL included), their rows, and the channel probably meant."""
+    return (_near_matches(name_counts, key_rules, channel_rules).groupBy(*KEY, "measurement_name")
             .agg(F.first("rows").alias("rows"), F.min("near_match").alias("near_match")))
 
 
+def misspelt_channels(name_counts: DataFrame, key_rules: DataFrame, channel_rules: DataFrame) -> DataFrame:
+    """Names outside a table's rules that can only mean one channel: ``KEY, measurement_name, rows, channel``."""
+    return (_near_matches(name_counts, key_rules, channel_rules).groupBy(*KEY, "measurement_name")
+            .agg(F.first("rows").alias("rows"), F.min("near_match").alias("channel"),
+                 F.count_distinct("near_match").alias("channels"))
+            .where(F.col("channels") == 1).drop("channels"))
+
+
+def repaired(readings: DataFrame, misspelt: DataFrame) -> DataFrame:
+    """``readings`` with misspelt names mended, then one row kept of those equal in all columns."""
+    columns = readings.columns
+    mended = readings.join(misspelt.select(*KEY, "measurement_name", "channel"), [*KEY, "measurement_name"], "left")
+    return mended.withColumn("measurement_name", F.coalesce("channel", "measurement_name")).select(*columns).distinct()
+
+
 def catalogue_reconcile(source_tables: DataFrame, bounds: DataFrame) -> DataFrame:
     """Every KEY in the catalogue or the readings, where it was found, and what is wrong."""
     catalogue = source_tables.select(*KEY).distinct().withColumn("in_catalogue", F.lit(True))

@@ -36,6 +36,7 @@ REPORTS: dict[str, Report] = {
         "archive_history_compaction",
         "stale_dashboard_requests"]},
     "readings_load": load_reports.readings_load_job,
+    "readings_repair": load_reports.readings_repair,
     **{name: getattr(stream_reports, name) for name in [
         "streaming_readings_ingest", "streaming_hourly_counts", "streaming_complete_hours",
         "streaming_first_complete_hour", "streaming_request_dedup", "streaming_watermarked_counts",
