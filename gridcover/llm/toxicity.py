@@ -1,118 +1,203 @@
-"""Toxicity of whole texts by two Kneser-Ney models of characters.
+"""Toxicity of whole texts by two Kneser-Ney models of words.
 
-One model is counted over all toxic training texts and one over all ordinary ones; both back off to
-the same continuation counts, so an expression that is rare in either stays neutral. A text's
-evidence is the difference of the two log-likelihoods per character, over the whole text and over
-its most telling stretches, so that neither length nor a single insult in a long text hides it.
+One model is counted over all toxic training texts and one over all ordinary ones. Both spell a word
+from its beginning, byte by byte, and share the counts that they back off to, so what is rare in
+either stays neutral. A word's evidence is the difference of its two log-likelihoods. A word never seen
+before has that of its longest known beginning, which finds other endings of a known insult.
 
-Characters are read as 32 kinds (letters regardless of case, digits, marks, white space, parts of
-other scripts), so a model of four characters is a table of 2**20 entries at any corpus size.
+The models are a table with a row for each beginning that tells the two apart. It grows with the
+training texts and is never held in one place: texts are taken in bundles, and each bundle's distinct
+beginnings are joined to the table.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcover.llm.labelled import half, held_out, sample, training_labels
-from gridcover.llm.texts import filled, steps
+from gridcover.llm.texts import RangeHash, filled, steps
+from gridcover.session import cut_lineage
 
-KINDS, ORDER = 32, 4
 DISCOUNT = 0.75
-#: Characters in the stretches whose best average counts.
-STRETCHES = (6, 10, 16)
+#: Steps in which a word is spelt; the last one takes all that is left of a longer word.
+SPELT = 32
+#: A text's most telling words whose average counts.
+TELLING = (1, 3, 10)
 #: Most training rows of each label that the evidence is weighed on.
 ROWS_A_LABEL = 1500
 #: Score from which a text counts as toxic.
 THRESHOLD = 0.3
-
-
-def _kinds() -> np.ndarray:
-    kinds = np.full(256, 30, np.int32)
-    kinds[list(b"\t\n\v\f\r ")] = 0
-    for i in range(26):
-        kinds[[65 + i, 97 + i]] = 1 + i
-    kinds[48:58] = 27
-    kinds[128:192], kinds[192:] = 28, 29
-    return kinds
-
-
-def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all runs of four characters, and where each text's runs begin."""
-    raw = [b"    " + t.encode() + b" " for t in texts]
-    sizes = np.array([len(r) for r in raw])
-    s = _kinds()[np.frombuffer(b"".join(raw), np.uint8)]
-    codes = s[:-3] << 15 | s[1:-2] << 10 | s[2:-1] << 5 | s[3:]
-    first = np.cumsum(sizes) - sizes
-    # Runs that would reach into the next text are left out.
-    kept = np.ones(len(codes) + 3, bool)
-    for back in (1, 2, 3):
-        kept[first + sizes - back] = False
-    return codes[kept[:len(codes)]], first - 3 * np.arange(len(raw))
-
-
-def _smoothed(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Interpolated Kneser-Ney probabilities of the last character, given those of the next lower order."""
-    total = counts.sum(axis=-1, keepdims=True)
-    kinds = (counts > 0).sum(axis=-1, keepdims=True)
-    return np.where(total > 0, (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * kinds * lower)
-                    / np.maximum(total, 1), lower).astype(np.float32)
-
-
-def log_ratios(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """For each run of four, the log of its toxic over its ordinary probability."""
-    shape = (KINDS,) * ORDER
-    seen, lower = (toxic + ordinary).reshape(shape), []
-    for _ in range(ORDER - 1):
-        seen = (seen > 0).sum(axis=0).astype(np.float32)
-        lower.append(seen)
-    shared = np.full(KINDS, 1 / KINDS, np.float32)
-    for counts in reversed(lower):
-        shared = _smoothed(counts, shared)
-    ratio = np.log(_smoothed(toxic.reshape(shape), shared)) - np.log(_smoothed(ordinary.reshape(shape), shared))
-    return ratio.reshape(-1)
-
-
-def evidence(texts: list[str], ratios: np.ndarray) -> np.ndarray:
-    """Per text, the mean log ratio over all of it and over its best stretch of each length."""
-    codes, first = grams(texts)
-    values = ratios[codes].astype(np.float64)
-    sums = np.concatenate([[0.0], np.cumsum(values)])
-    sizes = np.diff(first, append=len(values))
-    columns = [(sums[first + sizes] - sums[first]) / sizes]
-    for stretch in STRETCHES:
-        # A stretch that leaves its text is cut at the end, and its sum still divided by the full length.
-        ends = np.minimum(np.arange(len(values)) + stretch, np.repeat(first + sizes, sizes))
-        columns.append(np.maximum.reduceat((sums[ends] - sums[:-1]) / stretch, first))
-    return np.stack(columns, axis=1)
-
-
-def count_runs(docs: DataFrame, labels: DataFrame, text: str = "text") -> np.ndarray:
-    """Counts of all runs in all training texts: [half of the documents, label, run]."""
+#: Bytes of text in a bundle; words that repeat within it are looked up once.
+BUNDLE_BYTES = 1 << 23
+#: Scripts without spaces between words: a word may begin at each character.
+UNSPACED = r"[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{20000}-\x{3FFFF}]"
+_UNSPACED_RUN = re.compile(re.sub(r"\\x\{(\w+)\}", lambda m: chr(int(m[1], 16)), UNSPACED) + "+")
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; for many whole numbers, sorting is faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])[:len(values)]]
+
+
+def distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct lower-cased words of all texts, those of each text in a row, and how many each has."""
+    if pa.compute.any(pa.compute.match_substring_regex(texts, UNSPACED)).as_py():
+        apart = lambda run: " " + " ".join(run[0][i:i + 4] for i in range(len(run[0]))) + " "
+        texts = pa.array([_UNSPACED_RUN.sub(apart, t) for t in texts.to_pylist()], pa.string())
+    split = pa.compute.split_pattern_regex(pa.compute.utf8_lower(texts), r"[^\p{L}\p{M}\p{N}]+")
+    coded = split.flatten().dictionary_encode()
+    rows = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))
+    which = coded.indices.to_numpy()
+    empty = pa.compute.equal(coded.dictionary, "").to_numpy(zero_copy_only=False)
+    pairs = _distinct((rows << 32 | which)[~empty[which]])
+    return coded.dictionary, (pairs & 0xFFFFFFFF).astype("<u4"), np.bincount(pairs >> 32, minlength=len(texts))
+
+
+def beginnings(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All beginnings of each word up to its end: the word's place, the beginning's name, and that of the one before."""
+    data = np.frombuffer("".join(f"{w} " for w in words.to_pylist()).encode(), np.uint8)
+    sizes = pa.compute.binary_length(words).to_numpy().astype(np.int64) + 1
+    spelt = np.minimum(sizes, SPELT)
+    word = np.repeat(np.arange(len(words)), spelt)
+    length = np.arange(1, len(word) + 1) - np.repeat(np.cumsum(spelt) - spelt, spelt)
+    first = length == 1
+    length = np.where(length == SPELT, sizes[word], length)
+    start = (np.cumsum(sizes) - sizes)[word]
+    names = RangeHash(data)(start, start + length).view(np.int64)
+    before = np.zeros_like(names)
+    before[1:] = names[:-1]
+    before[first] = 0
+    return word, names, before
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of each part hold each beginning, once for each word that begins so."""
+    for batch in steps(batches, limit=BUNDLE_BYTES):
+        words, which, sizes = distinct_words(batch.column("text"))
+        part = np.repeat(np.asarray(batch.column("part")), sizes)
+        texts = np.bincount(which * np.int64(4) + part, minlength=4 * len(words)).reshape(-1, 4)
+        word, names, before = beginnings(words)
+        names, first, same = np.unique(names, return_index=True, return_inverse=True)
+        counts = [np.bincount(same, texts[word, i], len(names)).astype(np.int64) for i in range(4)]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (names, before[first], *counts)],
+                                         names=["name", "before", "n0", "n1", "n2", "n3"])
+
+
+def _log_ratio(ordinary: Column, toxic: Column) -> Column:
+    """Log of the toxic over the ordinary probability that a beginning goes on as it does."""
+    siblings = Window.partitionBy("before")
+    total = lambda n: F.sum(n).over(siblings)
+    shared = (ordinary + toxic) / total(ordinary + toxic)
+
+    def smoothed(n: Column) -> Column:
+        kinds = F.sum((n > 0).cast("int")).over(siblings)
+        return F.when(total(n) > 0, (F.greatest(n - DISCOUNT, F.lit(0)) + DISCOUNT * kinds * shared) / total(n)).otherwise(shared)
+
+    return F.when(ordinary + toxic > 0, F.log(smoothed(toxic) / smoothed(ordinary))).otherwise(0).cast("float")
+
+
+def log_ratios(docs: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
+    """The models: name, and its log ratio by all training texts (``all``) and by those of each half (``half0``, ``half1``)."""
     known = docs.select("doc_id", filled(docs, text).alias("text")).join(training_labels(labels, "toxic"), "doc_id")
-    known = known.select((half() * 2 + F.col("label")).alias("part"), "text")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((4, KINDS ** ORDER), np.int64)
-        for batch in steps(batches):
-            parts = np.asarray(batch.column("part"))
-            texts = batch.column("text").to_pylist()
-            for part in np.unique(parts):
-                codes, _ = grams([t for t, p in zip(texts, parts) if p == part])
-                counts[part] += np.bincount(codes, minlength=KINDS ** ORDER)
-        part, code = np.nonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(part * KINDS ** ORDER + code, pa.int64()),
-                                          pa.array(counts[part, code])], names=["run", "n"])
-
-    # One row per run that occurs: at most 4 * 2**20, however many texts there are.
-    found = known.mapInArrow(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(4 * KINDS ** ORDER, np.float32)
-    counts[found["run"].to_numpy()] = found["n"].to_numpy()
-    return counts.reshape(2, 2, -1)
+    counts = known.select((half() * 2 + F.col("label")).alias("part"), "text").mapInArrow(
+        _counted, "name long, before long, n0 long, n1 long, n2 long, n3 long")
+    n = [F.col(f"n{i}") for i in range(4)]
+    summed = counts.groupBy("before", "name").agg(*(F.sum(c).alias(f"n{i}") for i, c in enumerate(n)))
+    found = summed.select("name", _log_ratio(n[0] + n[2], n[1] + n[3]).alias("all"),
+                          _log_ratio(n[0], n[1]).alias("half0"), _log_ratio(n[2], n[3]).alias("half1"))
+    # A beginning that can go on in one way only tells nothing new.
+    return cut_lineage(found.where("abs(all) > 1e-6 or abs(half0) > 1e-6 or abs(half1) > 1e-6"), "log-ratios")
+
+
+def squeezed(which: np.ndarray, sizes: np.ndarray, words: int) -> tuple[np.ndarray, bytes]:
+    """The words by falling frequency, and each text's words as steps in that order, in few bytes."""
+    order = np.argsort(-np.bincount(which, minlength=words), kind="stable")
+    rank = np.empty(words, np.int64)
+    rank[order] = np.arange(words)
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    gaps = np.diff(np.sort(rows << 32 | rank[which]) & 0xFFFFFFFF, prepend=0).astype("<u4")
+    # Steps are mostly short, so equal places of all numbers go together.
+    planes = np.ascontiguousarray(gaps.view(np.uint8).reshape(-1, 4).T)
+    return order, pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unsqueezed(packed: bytes, count: int) -> np.ndarray:
+    """Each text's words, as places in the order of frequency."""
+    planes = np.frombuffer(pa.decompress(packed, 4 * count, codec="zstd", asbytes=True), np.uint8).reshape(4, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<u4").reshape(-1), dtype=np.uint32)
+
+
+def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each bundle of texts: their ids, the distinct words, and which of them each text has."""
+    number = TaskContext.get().partitionId() << 33
+    for batch in steps(batches, limit=BUNDLE_BYTES):
+        words, which, sizes = distinct_words(batch.column("text"))
+        order, packed = squeezed(which, sizes, len(words))
+        listed = "\n".join(words.take(pa.array(order)).to_pylist()).encode()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([number]), pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+             pa.array([len(listed).to_bytes(8, "little") + pa.compress(listed, codec="zstd", asbytes=True)]), pa.array([packed]),
+             pa.array([sizes.astype("<u4").tobytes()])], names=["bundle", "doc_ids", "words", "which", "sizes"])
+        number += 1
+
+
+def _listed(packed: bytes) -> pa.Array:
+    """The words of a bundle."""
+    return pa.array(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True).decode().split("\n"))
+
+
+def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for bundle, words in zip(*(batch.column(c).to_pylist() for c in ("bundle", "words"))):
+            names = _distinct(beginnings(_listed(words))[1])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(names), bundle)), pa.array(names)], names=["bundle", "name"])
+
+
+def evidence(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Per text, from the values of its distinct words: their mean, those of the most telling ones, and the sum of what speaks for toxic."""
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    values = values[np.lexsort((-values, rows))]
+    place = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    add = lambda v: np.bincount(rows, v, len(sizes))
+    some = np.maximum(sizes, 1)
+    return np.stack([add(values) / some, *(add(values * (place < n)) / n for n in TELLING),
+                     add(np.maximum(values, 0)) / np.sqrt(some)], axis=1)
+
+
+def _weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1)
+            words = _listed(row.column("words")[0].as_py())
+            sizes = np.frombuffer(row.column("sizes")[0].as_py(), "<u4").astype(np.int64)
+            which = unsqueezed(row.column("which")[0].as_py(), sizes.sum())
+            word, names, _ = beginnings(words)
+            found = row.column("found").flatten()
+            known, ratios = (np.asarray(found.field(c)) for c in ("name", "ratio"))
+            order = np.argsort(known)
+            known, ratios = np.append(known[order], 0), np.append(ratios[order], 0)
+            at = np.searchsorted(known[:-1], names)
+            values = np.bincount(word, np.where(known[at] == names, ratios[at], 0), len(words))
+            columns = evidence(values[which], sizes)
+            yield pa.RecordBatch.from_arrays(
+                [row.column("doc_ids").flatten(), pa.array(list(columns), pa.list_(pa.float64()))], names=["doc_id", "evidence"])
+
+
+def weighed_texts(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """doc_id and evidence of each row of ``docs`` (doc_id, text), by a table of name and ratio."""
+    bundles = cut_lineage(docs.select("doc_id", "text").mapInArrow(
+        _bundled, "bundle long, doc_ids array<long>, words binary, which binary, sizes binary"), "bundles")
+    asked = bundles.select("bundle", "words").mapInArrow(_asked, "bundle long, name long")
+    found = asked.join(ratios, "name").groupBy("bundle").agg(F.collect_list(F.struct("name", "ratio")).alias("found"))
+    return bundles.join(found, "bundle", "left").mapInArrow(_weighed, "doc_id long, evidence array<double>")
 
 
 def weigh(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
@@ -127,25 +212,26 @@ def weigh(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
     return w[:-1] / spread, float(w[-1] - (w[:-1] / spread) @ mean)
 
 
-def learn(docs: DataFrame, labels: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray, float]:
+def learn(docs: DataFrame, labels: DataFrame, text: str = "text") -> tuple[DataFrame, np.ndarray, float]:
     """Log ratios from all training texts, and the weights of the evidence.
 
     The weights are found on a bounded sample; each sampled text is judged by the counts of the half
     of the documents that it isn't in, as a new text would be.
     """
-    counts = count_runs(docs, labels, text)
+    ratios = log_ratios(docs, labels, text)
     rows = sample(docs, labels, "toxic", ROWS_A_LABEL, text)
-    ratios = log_ratios(counts[:, 1].sum(axis=0), counts[:, 0].sum(axis=0))
+    every = ratios.select("name", F.col("all").alias("ratio")).where("ratio != 0")
     if len({r.label for r in rows}) < 2:
-        return ratios, np.zeros(1 + len(STRETCHES)), -2.0
-    features, known = [], []
+        return every, np.zeros(2 + len(TELLING)), -2.0
+    label, features, known = {r.doc_id: r.label for r in rows}, [], []
     for part in (0, 1):
-        own = [r for r in rows if r.half == part]
+        own = [(r.doc_id, r.text) for r in rows if r.half == part]
         if own:
-            other = log_ratios(counts[1 - part, 1], counts[1 - part, 0])
-            features.append(evidence([r.text for r in own], other))
-            known += [r.label for r in own]
-    return ratios, *weigh(np.concatenate(features), np.array(known))
+            other = ratios.select("name", F.col(f"half{1 - part}").alias("ratio")).where("ratio != 0")
+            for r in weighed_texts(docs.sparkSession.createDataFrame(own, "doc_id long, text string"), other).collect():
+                features.append(r.evidence)
+                known.append(label[r.doc_id])
+    return every, *weigh(np.array(features), np.array(known))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD,
@@ -157,13 +243,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRES
     the same low one; no rows give no rows; other columns are ignored.
     """
     ratios, weights, offset = learn(docs, labels, text)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in steps(batches):
-            found = evidence(batch.column("text").to_pylist(), ratios) @ weights + offset
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(1 / (1 + np.exp(-found)))],
-                                             names=["doc_id", "score"])
-
-    scored = docs.select("doc_id", filled(docs, text).alias("text")).mapInArrow(run, "doc_id long, score double")
-    return scored.select("doc_id", held_out().alias("held_out"), "score",
-                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+    found = weighed_texts(docs.select("doc_id", filled(docs, text).alias("text")), ratios)
+    total = sum((F.col("evidence")[i] * float(w) for i, w in enumerate(weights)), F.lit(offset))
+    return found.select("doc_id", held_out().alias("held_out"), (1 / (1 + F.exp(-total))).alias("score")).withColumn(
+        "predicted", (F.col("score") >= threshold).cast("int"))

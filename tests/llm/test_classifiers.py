@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from gridcover.llm import quality, toxicity
@@ -17,8 +18,8 @@ def texts(bad):
         yield i, bad(words, draw) if label else " ".join(words), int(label)
 
 
-def check(spark, module_scores, bad, column):
-    rows = list(texts(bad))
+def check(spark, module_scores, bad, column, spelt=str):
+    rows = [(i, spelt(t), label) for i, t, label in texts(bad)]
     docs = spark.createDataFrame([(i, t) for i, t, _ in rows] + [(2000, None), (2001, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(i, label if column == "toxic" else 1 - label) for i, _, label in rows]
                                    + [(2000, None)], f"doc_id long, {column} int")
@@ -47,3 +48,28 @@ def test_without_labels_every_score_is_equal_and_low(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     assert {r.predicted for r in toxicity.toxicity_scores(docs, labels).collect()} == {0}
     assert quality.quality_scores(docs, labels).count() == 2
+
+
+def test_toxicity_learns_insults_in_other_alphabets(spark):
+    cyrillic = str.maketrans("abcdefghijklmnopqrstuvwxyz", "абцдефгхийклмнопярстувшжыз")
+
+    def insult(words, draw):
+        words[draw.randrange(len(words))] = "moron"
+        return " ".join(words)
+
+    check(spark, toxicity.toxicity_scores, insult, "toxic", lambda t: t.translate(cyrillic))
+
+
+def test_toxicity_models_grow_with_the_texts(spark):
+    def rows(count):
+        docs = spark.createDataFrame([(i, f"w{i * 7919}x same w{i}") for i in range(count)], "doc_id long, text string")
+        labels = spark.createDataFrame([(i, i % 2) for i in range(count)], "doc_id long, toxic int")
+        return toxicity.log_ratios(docs, labels).count()
+
+    assert rows(2000) > 3 * rows(400)
+
+
+def test_words_of_scripts_without_spaces_begin_at_each_character():
+    words, which, sizes = toxicity.distinct_words(pa.array(["你好吗朋友 Ab ab", "", "ab"]))
+    assert [words[int(i)].as_py() for i in which[-1:]] == ["ab"] and list(sizes) == [6, 0, 1]
+    assert {"你好吗朋", "好吗朋友", "友"} <= set(words.to_pylist())
