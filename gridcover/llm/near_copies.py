@@ -1,6 +1,6 @@
 """Near copies by HyperMinHash: groups of texts that share most of their word shingles.
 
-A text is the set of its runs of four words. For each of many hash functions, a 16-bit register keeps
+A text is the set of its runs of a few words, five unless told otherwise. For each of many hash functions, a 16-bit register keeps
 how many zeros the least hash starts with and the ten bits after them. Registers are compared in
 bands; texts that agree in a band are candidates. An estimate from all registers, corrected for
 chance collisions, drops poor candidates, and the full sets decide the rest.
@@ -13,6 +13,7 @@ different groups are then compared with each other, in blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from gridcover.llm.components import components
 from gridcover.llm.texts import RangeHash, filled, mixed, random_table, steps
 from gridcover.session import cut_lineage
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 #: Two texts are linked from this percentage of shared shingles on.
 PERCENT = 80
 #: At a similarity of 0.8, a pair shares no band once in 190,000 times.
@@ -90,9 +91,9 @@ def estimated(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) ->
     return ((a == b).mean(axis=1) - chance) / (1 - chance)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in steps(batches):
-        sets = shingles(batch.column("text").to_pylist())
+        sets = shingles(batch.column("text").to_pylist(), words)
         sizes = np.array([len(s) for s in sets])
         rows = np.flatnonzero(sizes)
         marks = [b""] * len(sets)
@@ -120,9 +121,9 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["band", "node"])
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in steps(batches):
-        sets = shingles(batch.column("text").to_pylist())
+        sets = shingles(batch.column("text").to_pylist(), words)
         yield pa.RecordBatch.from_arrays(
             [batch.column("node"), batch.column("registers"), pa.array([s.tobytes() for s in sets], pa.binary())],
             names=["node", "registers", "shingles"])
@@ -222,8 +223,8 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                        .select("a", "b", "shingles_a", "shingles_b").mapInArrow(_verified, "a long, b long"), "links")
 
 
-def near_copies(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Every document's doc_id, n_shingles, component_id and kept.
+def near_copies(docs: DataFrame, text: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
+    """Every document's doc_id, n_shingles, component_id and kept, by shingles of ``words`` words.
 
     component_id is the smallest doc_id among all documents that links lead to, its own included;
     kept tells whether it is the document's own, so one of each group is kept. Also returned:
@@ -235,7 +236,7 @@ def near_copies(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     source = docs.select("doc_id", filled(docs, text).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     rows = cut_lineage(source.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        _describe, "row long, doc_id long, text_hash long, n_shingles long, set_a long, set_b long, registers binary"),
+        partial(_describe, words=words), "row long, doc_id long, text_hash long, n_shingles long, set_a long, set_b long, registers binary"),
         "shingle-sets")
     same = ["set_a", "set_b", "n_shingles"]
     nodes = cut_lineage(rows.where("n_shingles > 0").groupBy(*same).agg(
@@ -254,7 +255,7 @@ def near_copies(docs: DataFrame, text: str = "text") -> DataFrame:
         F.col("one.registers").alias("registers"))
     texts = source.alias("s").join(asked.alias("a"), F.col("s.text_hash").eqNullSafe(F.col("a.text_hash"))
                                    & F.col("s.doc_id").eqNullSafe(F.col("a.doc_id"))).select("node", "registers", "text")
-    sets = cut_lineage(texts.mapInArrow(_full_sets, "node long, registers binary, shingles binary")
+    sets = cut_lineage(texts.mapInArrow(partial(_full_sets, words=words), "node long, registers binary, shingles binary")
                        .dropDuplicates(["node"]), "candidates").withColumn("n", F.length("shingles") / 8)
 
     star = shared.where("node != centre").select(
@@ -274,12 +275,12 @@ def near_copies(docs: DataFrame, text: str = "text") -> DataFrame:
         F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"), F.lit(True)).alias("kept"), "text_hash")
 
 
-def one_of_each(docs: DataFrame, text: str = "text") -> DataFrame:
+def one_of_each(docs: DataFrame, text: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
     """The rows of ``docs`` without near copies: of each group, the document with the smallest id stays.
 
     Documents without words stay, and a row that occurs again exactly stays once.
     """
-    kept = near_copies(docs, text).where("kept").select(
+    kept = near_copies(docs, text, words).where("kept").select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
     hashed = docs.withColumn("_hash", F.xxhash64(filled(docs, text)))
     found = hashed.join(kept, hashed["_hash"].eqNullSafe(kept["_hash"]) & F.col("doc_id").eqNullSafe(F.col("_id")),

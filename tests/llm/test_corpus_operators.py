@@ -116,15 +116,16 @@ def test_redaction_keeps_every_row(docs):
         8: f'{secret_scan.MASK}" and {secret_scan.MASK}', 9: TEXTS[9][1]}
 
 
-def shingle_sets():
+def shingle_sets(size):
     lower = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
     for i, t in FILLED:
         words = re.findall(r"[^\x20\x09-\x0D]+", t.translate(lower))
-        yield i, frozenset(tuple(words[k:k + 4]) for k in range(max(1, len(words) - 3))) if words else frozenset()
+        yield i, frozenset(tuple(words[k:k + size]) for k in range(max(1, len(words) - size + 1))) if words else frozenset()
 
 
-def test_near_copies_equal_all_pairs(docs):
-    sets = list(shingle_sets())
+@pytest.mark.parametrize("size", [4, 5])
+def test_near_copies_equal_all_pairs(docs, size):
+    sets = list(shingle_sets(size))
     root = list(range(len(sets)))
     for _ in root:
         for x, (_, a) in enumerate(sets):
@@ -133,7 +134,7 @@ def test_near_copies_equal_all_pairs(docs):
                     root[x] = root[y] = min(root[x], root[y])
     least = {r: min((i for k, (i, _) in enumerate(sets) if root[k] == r and i is not None), default=None) for r in root}
     want = [(i, len(s), least[root[k]]) for k, (i, s) in enumerate(sets)]
-    assert rows(near_copies.near_copies(docs), "doc_id", "n_shingles", "component_id") == sorted(want, key=repr)
+    assert rows(near_copies.near_copies(docs, words=size), "doc_id", "n_shingles", "component_id") == sorted(want, key=repr)
 
 
 def test_a_chain_of_links_is_one_group(spark):
@@ -144,6 +145,15 @@ def test_a_chain_of_links_is_one_group(spark):
     assert near_copies.one_of_each(docs).count() == 1
 
 
+def test_texts_alike_only_by_four_words_both_stay(spark):
+    words = [f"w{i}" for i in range(100)]
+    changed = ["other" if i in (20, 60, 98) else w for i, w in enumerate(words)]
+    # 87 of 107 runs of four words are shared, 81 %, and 84 of 108 runs of five, 78 %.
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert near_copies.one_of_each(docs, words=4).count() == 1
+    assert near_copies.one_of_each(docs).count() == 2
+
+
 def test_repeated_passages_equal_a_count_of_all_strings(stored):
     texts = [(r.doc_id, (r.text or "").encode()) for r in stored.collect()]
     seen = {}
