@@ -227,8 +227,8 @@ def near_copies(docs: DataFrame, text: str = "text", words: int = SHINGLE_WORDS)
     """Every document's doc_id, n_shingles, component_id and kept, by shingles of ``words`` words.
 
     component_id is the smallest doc_id among all documents that links lead to, its own included;
-    kept tells whether it is the document's own, so one of each group is kept. Also returned:
-    text_hash, to join the result to texts.
+    kept tells whether it is the document's own. Also returned: text_hash, to join the result to
+    texts, and group, a number that all rows of one group share (null for texts without shingles).
 
     Null, empty and white texts have no shingles and are linked with nothing. Rows with one id and
     different texts are judged each on its own; a null id is the component only of groups without
@@ -269,19 +269,23 @@ def near_copies(docs: DataFrame, text: str = "text", words: int = SHINGLE_WORDS)
 
     members = nodes.join(final, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = members.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    classes = members.join(least, "root").select(*same, "component_id")
+    classes = members.join(least, "root").select(*same, "component_id", F.col("root").alias("group"))
     return rows.drop("registers").join(classes, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"), F.lit(True)).alias("kept"), "text_hash")
+        F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"), F.lit(True)).alias("kept"), "text_hash", "group")
 
 
 def one_of_each(docs: DataFrame, text: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
     """The rows of ``docs`` without near copies: of each group, the document with the smallest id stays.
 
+    A row without an id stays only if its whole group has none; among equal ids, the text's hash decides.
     Documents without words stay, and a row that occurs again exactly stays once.
     """
-    kept = near_copies(docs, text, words).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    found = near_copies(docs, text, words)
+    first = found.where("group is not null").groupBy("group").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")).select("first.*")
+    kept = first.select("doc_id", "text_hash").unionByName(
+        found.where("group is null").select("doc_id", "text_hash").distinct()).toDF("_id", "_hash")
     hashed = docs.withColumn("_hash", F.xxhash64(filled(docs, text)))
     found = hashed.join(kept, hashed["_hash"].eqNullSafe(kept["_hash"]) & F.col("doc_id").eqNullSafe(F.col("_id")),
                         "left_semi")

@@ -32,7 +32,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near copies among all documents, by shingles of four words."""
-    return near_copies.near_copies(read(spark, root, "documents"), words=4).drop("text_hash")
+    return near_copies.near_copies(read(spark, root, "documents"), words=4).drop("text_hash", "group")
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:

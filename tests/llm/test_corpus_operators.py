@@ -145,6 +145,15 @@ def test_a_chain_of_links_is_one_group(spark):
     assert near_copies.one_of_each(docs).count() == 1
 
 
+def test_one_of_each_group_stays_without_ids_or_with_equal_ones(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    other = text.replace("w", "v")
+    docs = spark.createDataFrame([(None, text), (None, text + " a"), (None, text + " b"), (7, other), (7, other + " a"),
+                                  (None, other + " b"), (None, ""), (8, " ")], "doc_id long, text string")
+    kept = near_copies.one_of_each(docs).collect()
+    assert sorted((r.doc_id or 0, r.text[:1]) for r in kept) == [(0, ""), (0, "w"), (7, "v"), (8, " ")]
+
+
 def test_texts_alike_only_by_four_words_both_stay(spark):
     words = [f"w{i}" for i in range(100)]
     changed = ["other" if i in (20, 60, 98) else w for i, w in enumerate(words)]
