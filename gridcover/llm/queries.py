@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcover.llm import (fingerprints, mixing, near_copies, neighbours, packing, quality,
-                           repeated_passages, secret_scan, token_counts, toxicity)
+                           repeated_passages, secret_scan, source_divergence, token_counts, toxicity)
 from gridcover.llm.texts import read
 
 
@@ -68,3 +68,8 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of all documents."""
     return toxicity.toxicity_scores(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
+def source_divergence_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, over all documents."""
+    return source_divergence.source_divergence(read(spark, root, "documents"))

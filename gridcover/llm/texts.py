@@ -92,3 +92,34 @@ def powers(base: int, n: int) -> np.ndarray:
         np.cumprod(known, out=known)
         _POWERS[base] = known
     return known[:n]
+
+
+#: Translates bytes of UTF-8 text: A to Z in lower case, ASCII that belongs to no term as a space.
+LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
+LETTERS_AND_DIGITS = bytes(b if 48 <= b <= 57 else LETTERS[b] for b in range(256))
+
+
+def string_parts(texts: pa.Array) -> tuple[memoryview, np.ndarray]:
+    """The bytes of all texts in a row, and where each begins, with the end of the last."""
+    if not len(texts):
+        return memoryview(b""), np.zeros(1, np.int32)
+    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    data = texts.buffers()[2]
+    return memoryview(data if data is not None else b"")[ends[0]:ends[-1]], ends - ends[0]
+
+
+def coded_terms(texts: pa.Array, kinds: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms of all texts, the place of every occurrence among them, and its text's place.
+
+    ``kinds`` says what a term consists of, as :data:`LETTERS` does. ``texts`` has no nulls.
+    """
+    data, ends = string_parts(texts)
+    spaced = pa.StringArray.from_buffers(len(texts), pa.py_buffer(ends), pa.py_buffer(bytes(data).translate(kinds)))
+    split = pa.compute.split_pattern(spaced, " ")
+    coded = split.flatten().dictionary_encode()
+    which, rows = coded.indices.to_numpy(), np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))
+    empty = pa.compute.index(coded.dictionary, "").as_py()
+    if empty >= 0:
+        some = which != empty
+        which, rows = which[some], rows[some]
+    return coded.dictionary, which, rows
