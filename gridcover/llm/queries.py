@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcover.llm import (fingerprints, mixing, near_copies, neighbours, packing, quality,
-                           repeated_passages, secret_scan, source_divergence, token_counts, toxicity)
+                           ranked_search, repeated_passages, secret_scan, source_divergence, token_counts, toxicity)
 from gridcover.llm.texts import read
 
 
@@ -73,3 +73,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def source_divergence_audit(spark: SparkSession, root: str) -> DataFrame:
     """How far the sources of each language differ in their words, over all documents."""
     return source_divergence.source_divergence(read(spark, root, "documents"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.best_documents(read(spark, root, "documents"), read(spark, root, "benchmark"))
