@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcover.llm import (fingerprints, mixing, near_copies, neighbours, packing, quality,
+from gridcover.llm import (fingerprints, license_scan, mixing, near_copies, neighbours, packing, quality,
                            ranked_search, repeated_passages, secret_scan, source_divergence, token_counts, toxicity)
 from gridcover.llm.texts import read
 
@@ -78,3 +78,8 @@ def source_divergence_audit(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return ranked_search.best_documents(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return license_scan.license_notices(read(spark, root, "documents")).drop("notices")
