@@ -20,9 +20,8 @@ from gridcover.plans import dashboard_job
 from gridcover.sources import tables
 
 
-def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="gridcover.dashboard_command", description=__doc__,
-                                     formatter_class=argparse.RawDescriptionHelpFormatter)
+def add_job_arguments(parser: argparse.ArgumentParser) -> None:
+    """Arguments that say what the job reads and where it writes."""
     parser.add_argument("root", help="folder holding the tables as <name>.parquet")
     parser.add_argument("--template", default=DEFAULT_TEMPLATE, help="name of the template to fill")
     parser.add_argument("--archive", required=True, help="folder that receives the dashboard files")
@@ -30,14 +29,22 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--topic", required=True, help="topic of the messages")
     parser.add_argument("--topic-path", required=True, help="folder that holds the topic's messages")
     parser.add_argument("--outcomes", required=True, help="folder of the table of outcomes")
-    args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("gridcover-dashboards").getOrCreate()
-    config = dashboard_job.JobConfig(
+
+
+def job_config(args: argparse.Namespace) -> dashboard_job.JobConfig:
+    return dashboard_job.JobConfig(
         archive_path=args.archive, archive_name=args.archive_name, topic=args.topic, topic_path=args.topic_path,
         outcome_path=args.outcomes, template_name=args.template)
-    dashboard_job.run(tables.requests(spark, args.root), tables.readings(spark, args.root),
-                      tables.source_tables(spark, args.root), tables.channel_rules(spark, args.root),
-                      tables.templates(spark, args.root), config, f"run-{uuid.uuid4().hex}")
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(prog="gridcover.dashboard_command", description=__doc__,
+                                     formatter_class=argparse.RawDescriptionHelpFormatter)
+    add_job_arguments(parser)
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("gridcover-dashboards").getOrCreate()
+    dashboard_job.run(tables.requests(spark, args.root), *dashboard_job.load_tables(spark, args.root),
+                      job_config(args), f"run-{uuid.uuid4().hex}")
 
 
 if __name__ == "__main__":

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridcover.constants import KEY
 from gridcover.functions.timecols import floor_hour
 from gridcover.operators.rules import RuleLayout
+from gridcover.sources.deliveries import UNREADABLE
 
 
 def bucket_readings(readings: DataFrame) -> DataFrame:
@@ -27,13 +28,25 @@ def hour_name_counts(readings: DataFrame) -> DataFrame:
     """``KEY, hour, measurement_name, n, first_dt, last_dt`` over all rows.
 
     Rows with a NULL datetime form groups with a NULL ``hour``: they belong to no hour but still
-    count as rows of the table. Duplicates count; readings are never inspected.
+    count as rows of the table. Duplicates count; readings are never inspected. Readings that keep
+    the text of unreadable times are also counted by it, as ``unreadable_time``.
     """
-    return (readings.select(*KEY, "datetime", "measurement_name")
-            .groupBy(*KEY, floor_hour("datetime").alias("hour"), "measurement_name")
+    unreadable = [F.count(UNREADABLE).alias(UNREADABLE)] if UNREADABLE in readings.columns else []
+    return (readings.groupBy(*KEY, floor_hour("datetime").alias("hour"), "measurement_name")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.min("datetime").alias("first_dt"),
-                 F.max("datetime").alias("last_dt")))
+                 F.max("datetime").alias("last_dt"), *unreadable))
+
+
+def spoilt_tables(name_counts: DataFrame) -> DataFrame:
+    """``KEY, unreadable_time``: the tables that hold unreadable times, and how many.
+
+    One such time spoils its whole table, since the sample could belong to any hour. Only readings with
+    text for times can have them.
+    """
+    if UNREADABLE not in name_counts.columns:
+        return name_counts.select(*KEY, F.lit(0).cast("bigint").alias(UNREADABLE)).where(F.lit(False))
+    return name_counts.groupBy(*KEY).agg(F.sum(UNREADABLE).alias(UNREADABLE)).where(F.col(UNREADABLE) > 0)
 
 
 def channel_counts_long(name_counts: DataFrame, key_rules: DataFrame,

@@ -8,10 +8,14 @@ holding a large share of the rows is written by every task that read some of it,
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcover.constants import KEY
+from gridcover.functions.timecols import floor_hour
+from gridcover.sources.deliveries import UNREADABLE, read_deliveries
 from gridcover.sources.tables import READINGS_SCHEMA
 
 # Upper bound on rows per written file, so a large table is split into files of bounded size.
@@ -20,11 +24,15 @@ MAX_RECORDS_PER_FILE = 5_000_000
 
 def write_store(readings: DataFrame, store_path: str, quarantine_path: str,
                 mode: str = "overwrite") -> None:
-    """Write ``readings`` partitioned by KEY, and its rows without a time to the quarantine."""
+    """Write ``readings`` partitioned by KEY, and its rows without a time to the quarantine.
+
+    Where ``readings`` keep the text of unreadable times, the quarantine does too.
+    """
     ordered = readings.select(*READINGS_SCHEMA.fieldNames()).sortWithinPartitions(*KEY)
     (ordered.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy(*KEY).parquet(store_path))
-    (readings.where(F.col("datetime").isNull()).select(*READINGS_SCHEMA.fieldNames())
+    set_aside = [c for c in readings.columns if c in (*READINGS_SCHEMA.fieldNames(), UNREADABLE)]
+    (readings.where(F.col("datetime").isNull()).select(*set_aside)
      .write.mode(mode).parquet(quarantine_path))
 
 
@@ -50,3 +58,15 @@ def load(spark: SparkSession, source_path: str, store_path: str, quarantine_path
     raw = spark.read.schema(READINGS_SCHEMA).parquet(source_path)
     write_store(raw, store_path, quarantine_path)
     return load_summary(read_store(spark, store_path))
+
+
+def stored_hours(stored: DataFrame) -> DataFrame:
+    """Per KEY and hour (NULL for rows without a time): rows, and the least and greatest time."""
+    return stored.groupBy(*KEY, floor_hour("datetime").alias("data_datetime")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min("datetime").alias("first_ts"), F.max("datetime").alias("last_ts"))
+
+
+def load_deliveries(spark: SparkSession, paths: Iterable[str], store_path: str, quarantine_path: str) -> DataFrame:
+    """Store readings whose times arrive in differing types; summarise the stored rows per KEY and hour."""
+    write_store(read_deliveries(spark, paths), store_path, quarantine_path)
+    return stored_hours(read_store(spark, store_path))

@@ -82,9 +82,8 @@ def dashboard_job_stream(spark: SparkSession, root: str) -> DataFrame:
                                      topic=TOPIC, topic_path=f"{base}/topic",
                                      outcome_path=f"{base}/outcomes")
     _finish(jobs.start_dashboard_job(
-        requests_stream(spark, table_files(root, "requests")), lambda: tables.readings(spark, root),
-        lambda: tables.source_tables(spark, root), tables.channel_rules(spark, root),
-        tables.templates(spark, root), config, f"{base}/_checkpoint"))
+        requests_stream(spark, table_files(root, "requests")), lambda: dashboard_job.load_tables(spark, root),
+        config, f"{base}/_checkpoint"))
     return dashboard_job.read_outcomes(spark, config.outcome_path)
 
 

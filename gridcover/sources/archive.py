@@ -28,6 +28,12 @@ def _filesystem(path: str):
     return fs.LocalFileSystem(), path
 
 
+def path_exists(path: str) -> bool:
+    """Whether a file or folder exists, at a local path or any URI that ``pyarrow.fs`` supports."""
+    filesystem, own = _filesystem(path)
+    return filesystem.get_file_info(own).type.name != "NotFound"
+
+
 def safe_name(name: str) -> bool:
     """A plain file name: not empty, no folder separators, not '.' or '..'."""
     return bool(name) and "/" not in name and "\\" not in name and name not in (".", "..") \

@@ -10,7 +10,7 @@ it touched, and writes them the same way, so both stay current as readings arriv
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from types import MappingProxyType
 
@@ -282,19 +282,25 @@ def start_request_dedup(requests: DataFrame, out_path: str, checkpoint: str,
             .trigger(**trigger).start())
 
 
-def start_dashboard_job(requests: DataFrame, readings_loader, source_tables_loader,
-                        channel_rules: DataFrame, templates: DataFrame,
+def start_dashboard_job(requests: DataFrame, load_tables: Callable[[], dashboard_job.JobTables],
                         config: dashboard_job.JobConfig, checkpoint: str,
                         trigger: Mapping = ALL_AVAILABLE) -> StreamingQuery:
     """Run the dashboard job on each micro-batch of arriving requests.
 
-    ``readings_loader`` and ``source_tables_loader`` are called per batch so each batch sees the
-    readings and catalogue as they are then. Outcomes, archive files and messages of batch ``n``
-    are written under its batch id and replaced whole if the batch is retried.
+    ``load_tables`` is called for every batch, so changed rules, templates and readings count for the
+    requests that arrive after the change. Outcomes, archive files and messages of batch ``n`` are written
+    under its batch id and replaced whole if the batch is retried. A dashboard that a greater request id
+    asked for in an earlier batch stays in the archive.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        dashboard_job.run(batch, readings_loader(), source_tables_loader(), channel_rules, templates,
-                          config, batch_id)
+        answer_requests(batch, batch_id, load_tables(), config)
 
     return (requests.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(each_batch).trigger(**trigger).start())
+
+
+def answer_requests(batch: DataFrame, batch_id: int, job_tables: dashboard_job.JobTables,
+                    config: dashboard_job.JobConfig) -> None:
+    """Run the dashboard job on the requests of one batch, knowing the outcomes of the batches before."""
+    earlier = dashboard_job.read_outcomes(batch.sparkSession, config.outcome_path, batch_id) if batch_id else None
+    dashboard_job.run(batch, *job_tables, config, batch_id, earlier)

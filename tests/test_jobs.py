@@ -72,8 +72,7 @@ def test_stream_job_equals_batch_across_restart(spark, data_dir):
     def run_once():
         q = jobs.start_dashboard_job(
             requests_stream(spark, incoming, max_files_per_trigger=1),
-            lambda: tables.readings(spark, root), lambda: tables.source_tables(spark, root),
-            tables.channel_rules(spark, root), tables.templates(spark, root), config, checkpoint)
+            lambda: dashboard_job.load_tables(spark, root), config, checkpoint)
         q.awaitTermination()
 
     for name in names[:2]:
