@@ -33,7 +33,7 @@ REPORTS: dict[str, Report] = {
         "rendered_dashboards", "archive_write", "notification_messages", "notification_publish",
         "dashboard_job_batch", "dashboard_job_command", "outcome_summary", "archive_latest_versions",
         "archive_name_collisions", "dashboard_archive_upsert", "dashboard_staleness",
-        "archive_history_compaction",
+        "archive_history_compaction", "dashboard_refresh",
         "stale_dashboard_requests"]},
     "readings_load": load_reports.readings_load_job,
     "readings_repair": load_reports.readings_repair,

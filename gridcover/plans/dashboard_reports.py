@@ -15,6 +15,7 @@ from gridcover import dashboard_command
 from gridcover.constants import DEFAULT_TEMPLATE, KEY
 from gridcover.operators import dashboards, intake
 from gridcover.plans import dashboard_job
+from gridcover.plans import dashboard_refresh as refresh_job
 from gridcover.plans.model import CoverageModel
 from gridcover.session import cut_lineage, run_folder
 from gridcover.sources import archive as archive_sink
@@ -185,3 +186,12 @@ def stale_dashboard_requests(spark: SparkSession, root: str) -> DataFrame:
     targets = (first.join(stale, "dataset_id", "left_semi")
                .join(tables.source_tables(spark, root).select(*KEY), KEY, "left_semi"))
     return intake.backfill_requests(targets.select(*KEY))
+
+
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the archive history up to date; return what was done for each dashboard name."""
+    base = run_folder(spark, "dashboard-refresh")
+    config = refresh_job.RefreshConfig(versions_path=f"{base}/versions", archive_name=ARCHIVE_NAME, topic=TOPIC,
+                                       topic_path=f"{base}/topic")
+    return refresh_job.refresh(tables.dashboard_archive(spark, root), dashboard_job.load_tables(spark, root), config,
+                               "first", dt.datetime.now(dt.timezone.utc))
