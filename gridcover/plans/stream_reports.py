@@ -49,7 +49,7 @@ def streaming_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_complete_hours(spark: SparkSession, root: str) -> DataFrame:
     """Complete hours maintained as readings stream in."""
-    return jobs.complete_hours(spark, _counts(spark, root, maintain=True))
+    return jobs.complete_hours(spark, _counts(spark, root, maintain=True), tables.channel_rules(spark, root))
 
 
 def streaming_first_complete_hour(spark: SparkSession, root: str) -> DataFrame:

@@ -2,30 +2,37 @@
 
 Hourly counts are kept as Spark streaming state: one group per table, hour and channel name
 with its row count and least and greatest time, so state grows with hours, not with samples.
-Each micro-batch appends the groups it changed to a changelog folder ``batch_id=<n>``, replaced
-whole when a batch is retried; the current counts are the newest version of every group. From
-those counts each batch recomputes the complete hours and the first complete hour of the tables
-it touched, and writes them the same way, so both stay current as readings arrive, early or late.
+Each micro-batch merges the groups it changed into the stored counts of the tables it touched, and
+from those recomputes their complete hours and first complete hour. So all three stay current as
+readings arrive, early or late, and a batch costs as much as the tables it touches hold hours,
+whatever came before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from types import MappingProxyType
+from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridcover.constants import KEY
-from gridcover.functions.timecols import floor_hour
+from gridcover.functions.timecols import floor_hour, micros
 from gridcover.operators import counts as count_ops
+from gridcover.operators import coverage
+from gridcover.operators.rules import RuleLayout, rule_layout
 from gridcover.plans import dashboard_job
 from gridcover.plans.model import CoverageModel
 from gridcover.plans.readings_load import MAX_RECORDS_PER_FILE
-from gridcover.session import cut_lineage
+from gridcover.sources.archive import path_exists
 from gridcover.sources.tables import READINGS_SCHEMA
+from gridcover.streaming.versions import TableVersions
+
+if TYPE_CHECKING:
+    import pyarrow as pa
 
 GROUP = [*KEY, "hour", "measurement_name"]
 #: Process what has arrived, then stop. Pass ``{"processingTime": "1 minute"}`` to keep a job running.
@@ -49,25 +56,19 @@ def start_ingest(readings: DataFrame, store_path: str, checkpoint: str,
 
 @dataclass(frozen=True)
 class CountsPaths:
-    """Folders of the hourly counts job: changelog, maintained results and checkpoint."""
+    """Folders of the hourly counts job: maintained results, the log of changes, and checkpoint."""
 
     root: str
 
-    @property
-    def changes(self) -> str:
-        return f"{self.root}/hourly_counts"
-
-    @property
-    def complete(self) -> str:
-        return f"{self.root}/complete_hours"
+    def counts(self, spark: SparkSession) -> TableVersions:
+        return TableVersions(spark, f"{self.root}/hourly_counts", COUNTS_COLUMNS)
 
-    @property
-    def first(self) -> str:
-        return f"{self.root}/first_complete_hour"
+    def complete(self, spark: SparkSession, layout: RuleLayout) -> TableVersions:
+        counted = "".join(f", `{name}` bigint" for name in layout.names)
+        return TableVersions(spark, f"{self.root}/complete_hours", f"ts_datetime timestamp_ntz, data_datetime timestamp_ntz{counted}")
 
-    @property
-    def touched(self) -> str:
-        return f"{self.root}/touched_keys"
+    def first(self, spark: SparkSession) -> TableVersions:
+        return TableVersions(spark, f"{self.root}/first_complete_hour", "first_ts timestamp_ntz")
 
     @property
     def first_changes(self) -> str:
@@ -86,58 +87,15 @@ def hourly_state(readings: DataFrame) -> DataFrame:
                  F.max("datetime").alias("last_dt")))
 
 
-CHANGELOG_SCHEMA = ("hour timestamp_ntz, measurement_name string, n bigint, "
-                    "first_dt timestamp_ntz, last_dt timestamp_ntz, project_id string, "
-                    "dataset_id string, table_id string, batch_id bigint")
-
-
-def write_changes(changed: DataFrame, changes_path: str, batch_id: int) -> None:
-    """Append the groups changed in ``batch_id`` to the changelog, partitioned by KEY and batch.
-
-    Only this batch's partitions are replaced, so a retried batch rewrites exactly its own rows.
-    """
-    (changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*KEY, "batch_id").parquet(changes_path))
-
-
-def current_counts(spark: SparkSession, changes_path: str, keys: DataFrame | None = None) -> DataFrame:
-    """Newest version of every group in the changelog: ``GROUP, n, first_dt, last_dt``.
-
-    With ``keys``, only those tables' partitions are read (pruned at run time by the semi-join),
-    so a micro-batch pays for the history of the tables it touched, not of all tables.
-    """
-    log = spark.read.schema(CHANGELOG_SCHEMA).parquet(changes_path)
-    if keys is not None:
-        log = log.join(keys, KEY, "left_semi")
-    newest = log.groupBy(*GROUP).agg(F.max_by(F.struct("n", "first_dt", "last_dt"), "batch_id").alias("v"))
-    return newest.select(*GROUP, "v.n", "v.first_dt", "v.last_dt")
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+COUNTS_COLUMNS = "hour timestamp_ntz, measurement_name string, n bigint, first_dt timestamp_ntz, last_dt timestamp_ntz"
+_CHANGES_SCHEMA = ("project_id string, dataset_id string, table_id string, previous_ts timestamp_ntz, "
+                   "first_ts timestamp_ntz, batch_id int")
 
 
-def _latest_for_touched(spark: SparkSession, paths: CountsPaths, path: str,
-                        before: int | None = None) -> DataFrame:
-    """Rows of ``path`` from the newest batch (before batch ``before``) that touched each KEY."""
-    touched = spark.read.option("basePath", paths.touched).parquet(paths.touched)
-    rows = spark.read.option("basePath", path).parquet(path)
-    if before is not None:
-        touched = touched.where(F.col("batch_id") < before)
-        rows = rows.where(F.col("batch_id") < before)
-    newest = touched.groupBy(*KEY).agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, [*KEY, "batch_id"], "left_semi").drop("batch_id")
-
-
-FIRST_SCHEMA = "project_id string, dataset_id string, table_id string, first_ts timestamp_ntz"
-
-
-def _first_before(spark: SparkSession, paths: CountsPaths, batch_id: int) -> DataFrame:
-    """Each table's maintained first complete hour as it stood before ``batch_id``."""
-    if batch_id == 0:
-        return spark.createDataFrame([], FIRST_SCHEMA)
-    return _latest_for_touched(spark, paths, paths.first, before=batch_id).select(*KEY, "first_ts")
+def merged_counts(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """``stored`` counts with the ``changed`` groups in place of their older versions."""
+    same = [stored[c].eqNullSafe(changed[c]) for c in GROUP]
+    return stored.join(changed, same, "left_anti").unionByName(changed)
 
 
 def start_hourly_counts(readings: DataFrame, source_tables: DataFrame, channel_rules: DataFrame,
@@ -145,32 +103,33 @@ def start_hourly_counts(readings: DataFrame, source_tables: DataFrame, channel_r
                         trigger: Mapping = ALL_AVAILABLE) -> StreamingQuery:
     """Keep hourly counts current, and (``maintain``) the complete and first complete hours."""
     spark = readings.sparkSession
+    layout = rule_layout(channel_rules)
 
     def each_batch(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        write_changes(changed, paths.changes, batch_id)
+        changed = changed.select(*GROUP, "n", "first_dt", "last_dt").persist()
+        # Every changed group has at least one row; the comparison also lets Spark treat the touched
+        # keys as a selective filter and prune the partitions of other tables.
+        touched = changed.where(F.col("n") > 0).select(*KEY).distinct()
+        counts = paths.counts(spark)
+        counts.write(merged_counts(counts.read(touched, before=batch_id), changed), touched, batch_id)
         if maintain:
-            # Every changed group has at least one row; the comparison also lets Spark treat
-            # the touched keys as a selective filter and prune the changelog's partitions.
-            _maintain(changed.where(F.col("n") > 0).select(*KEY).distinct(), batch_id)
+            current = counts.read(touched).persist()
+            _maintain(current, touched, batch_id)
+            current.unpersist()
         changed.unpersist()
 
-    def _maintain(touched: DataFrame, batch_id: int) -> None:
-        # The touched tables' current counts feed both results below; keep them for this batch.
-        counts_now = current_counts(spark, paths.changes, touched).persist()
-        model = CoverageModel(None, source_tables, channel_rules, name_counts=counts_now)
-        _write_batch(model.complete, paths.complete, batch_id)
-        first_now = cut_lineage(model.first_complete, "first-complete")
-        _write_batch(first_now, paths.first, batch_id)
-        # Tables whose first complete hour appeared, moved or vanished in this batch: the
-        # dashboards to refresh. Read before this batch's keys are recorded as touched.
-        before = _first_before(spark, paths, batch_id).join(touched, KEY, "left_semi")
-        changes = (before.withColumnRenamed("first_ts", "previous_ts")
-                   .join(first_now, KEY, "full_outer")
+    def _maintain(current: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        # Each result is derived from the stored one before it, so that plans stay short.
+        complete, firsts = paths.complete(spark, layout), paths.first(spark)
+        complete.write(CoverageModel(None, source_tables, channel_rules, name_counts=current).complete, touched, batch_id)
+        firsts.write(coverage.first_complete_hour(complete.read(touched)), touched, batch_id)
+        # Tables whose first complete hour appeared, moved or vanished: the dashboards to refresh.
+        before = firsts.read(touched, before=batch_id).withColumnRenamed("first_ts", "previous_ts")
+        changes = (before.join(firsts.read(touched), KEY, "full_outer")
                    .where(~F.col("previous_ts").eqNullSafe(F.col("first_ts"))))
-        _write_batch(changes.select(*KEY, "previous_ts", "first_ts"), paths.first_changes, batch_id)
-        _write_batch(touched, paths.touched, batch_id)
-        counts_now.unpersist()
+        if not changes.isEmpty():
+            (changes.select(*KEY, "previous_ts", "first_ts").write.mode("overwrite")
+             .parquet(f"{paths.first_changes}/batch_id={batch_id}"))
 
     return (hourly_state(readings).writeStream.outputMode("update")
             .option("checkpointLocation", paths.checkpoint)
@@ -180,31 +139,69 @@ def start_hourly_counts(readings: DataFrame, source_tables: DataFrame, channel_r
 def channel_counts_long(spark: SparkSession, paths: CountsPaths, source_tables: DataFrame,
                         channel_rules: DataFrame) -> DataFrame:
     """Current per table, hour and channel counts, flagged when the name is a rule channel."""
-    model = CoverageModel(None, source_tables, channel_rules,
-                          name_counts=current_counts(spark, paths.changes))
+    model = CoverageModel(None, source_tables, channel_rules, name_counts=paths.counts(spark).read())
     return count_ops.channel_counts_long(model.name_counts, model.key_rules, model.rule_channels())
 
 
-def complete_hours(spark: SparkSession, paths: CountsPaths) -> DataFrame:
-    """Current complete hours, as maintained by the stream."""
-    return _latest_for_touched(spark, paths, paths.complete)
+def complete_hours(spark: SparkSession, paths: CountsPaths, channel_rules: DataFrame) -> DataFrame:
+    """Current complete hours, as maintained by the stream under these rules."""
+    layout = rule_layout(channel_rules)
+    return paths.complete(spark, layout).read().select(*KEY, "ts_datetime", "data_datetime", *layout.names)
 
 
 def first_complete_hour(spark: SparkSession, paths: CountsPaths) -> DataFrame:
     """Current first complete hour of each table, as maintained by the stream."""
-    return _latest_for_touched(spark, paths, paths.first)
+    return paths.first(spark).read().select(*KEY, "first_ts")
 
 
 def first_complete_changes(spark: SparkSession, paths: CountsPaths) -> DataFrame:
     """Every change of a table's first complete hour: ``KEY, previous_ts, first_ts, batch_id``."""
-    return spark.read.option("basePath", paths.first_changes).parquet(paths.first_changes)
+    if not path_exists(paths.first_changes):
+        return spark.createDataFrame([], _CHANGES_SCHEMA)
+    return spark.read.schema(_CHANGES_SCHEMA).parquet(paths.first_changes)
 
 
 # ---------------------------------------------------------------- watermarked counts
 
 
-CLOSED_SCHEMA = ("project_id string, dataset_id string, table_id string, hour timestamp_ntz, "
-                 "measurement_name string, n bigint")
+_PARTIAL_SCHEMA = ("project_id string, dataset_id string, table_id string, hour long, measurement_name string, "
+                   "n long, newest long")
+_HOUR = 3_600_000_000
+
+
+def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's counts per hour and channel, so that a table's state is not handed single samples."""
+    import pyarrow as pa
+
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if held is None else pa.concat_tables([held, rows])
+        names = rows.column_names
+        held = rows.group_by(names[:5]).aggregate([("n", "sum"), ("newest", "max")]).rename_columns(names)
+    if held is not None:
+        yield from held.to_batches()
+
+
+def _close_hours(lateness: int):
+    """Add a batch to a table's open hours and return those that its newest sample closes."""
+    def run(key, frames, state):
+        import pandas as pd
+
+        before, hours, names, counts = state.get if state.exists else (None, [], [], [])
+        open_hours = dict(zip(zip(hours, names), counts))
+        newest = before
+        for frame in frames:
+            newest = max(int(frame["newest"].max()), newest if newest is not None else -(1 << 63))
+            for hour, name, n in zip(frame["hour"].tolist(), frame["measurement_name"].tolist(), frame["n"].tolist()):
+                if before is None or hour + _HOUR + lateness > before:
+                    open_hours[hour, name] = open_hours.get((hour, name), 0) + n
+        closed = [(*group, n) for group, n in open_hours.items() if group[0] + _HOUR + lateness <= newest]
+        still = [(*group, n) for group, n in open_hours.items() if group[0] + _HOUR + lateness > newest]
+        state.update((newest, *([row[i] for row in still] for i in range(3))))
+        yield pd.DataFrame([(*key, *row) for row in closed], columns=[*GROUP, "n"])
+
+    return run
 
 
 def start_watermarked_counts(readings: DataFrame, root: str, lateness: str = "2 hours",
@@ -212,39 +209,29 @@ def start_watermarked_counts(readings: DataFrame, root: str, lateness: str = "2
     """Hourly channel counts that close an hour once its own table has a sample ``lateness`` past its end.
 
     Samples that arrive for a closed hour are ignored, and each hour is written once. Tables don't
-    affect each other. Open hours and their table's newest time are kept in two folders that take
-    turns, so a retried batch starts again from what the batch before it left.
+    affect each other: Spark keeps the newest time and the open hours of each as streaming state, and a
+    batch touches only the tables that it has samples of.
     """
-    spark = readings.sparkSession
-    state_schema = f"{CLOSED_SCHEMA}, newest timestamp_ntz"
-    # One row per hour and channel, so a table's window doesn't grow with its samples.
-    table = Window.partitionBy(*KEY)
-
-    def closed(newest: str):
-        return F.expr(f"hour + INTERVAL 1 HOUR + INTERVAL {lateness} <= {newest}")
+    import pandas as pd
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = hourly_state(batch).select(*GROUP, "n", F.col("last_dt").alias("newest"))
-        held = (spark.read.schema(state_schema).parquet(f"{root}/open/{(batch_id - 1) % 2}") if batch_id
-                else spark.createDataFrame([], state_schema))
-        rows = (held.withColumn("before", F.col("newest"))
-                .unionByName(fresh.withColumn("before", F.lit(None).cast("timestamp_ntz")))
-                .withColumn("held", F.col("before").isNotNull())
-                .withColumn("before", F.max("before").over(table))
-                .withColumn("newest", F.max("newest").over(table)))
-        on_time = rows.where(F.col("held") | F.col("before").isNull() | ~closed("before"))
-        counts = on_time.groupBy(*GROUP, "newest").agg(F.sum("n").alias("n")).persist()
-        _write_batch(counts.where(closed("newest")).select(*GROUP, "n"), f"{root}/closed", batch_id)
-        counts.where(~closed("newest")).write.mode("overwrite").parquet(f"{root}/open/{batch_id % 2}")
-        counts.unpersist()
-
-    return (readings.writeStream.option("checkpointLocation", f"{root}/_checkpoint")
-            .foreachBatch(each_batch).trigger(**trigger).start())
+    timed = readings.where(F.col("datetime").isNotNull()).select(
+        *KEY, micros(floor_hour("datetime")).alias("hour"), "measurement_name", F.lit(1).cast("long").alias("n"),
+        micros("datetime").alias("newest"))
+    closed = timed.mapInArrow(_partial_counts, _PARTIAL_SCHEMA).groupBy(*KEY).applyInPandasWithState(
+        _close_hours(pd.Timedelta(lateness) // pd.Timedelta("1us")),
+        outputStructType="project_id string, dataset_id string, table_id string, hour long, measurement_name string, n long",
+        stateStructType="newest long, hours array<long>, names array<string>, counts array<long>",
+        outputMode="append", timeoutConf="NoTimeout")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (closed.withColumn("hour", F.timestamp_add("MICROSECOND", F.col("hour"), epoch)).writeStream
+            .format("parquet").option("path", f"{root}/closed").option("checkpointLocation", f"{root}/_checkpoint")
+            .outputMode("append").trigger(**trigger).start())
 
 
 def watermarked_counts(spark: SparkSession, root: str) -> DataFrame:
     """All hours closed so far by :func:`start_watermarked_counts`."""
-    return spark.read.schema(CLOSED_SCHEMA).parquet(f"{root}/closed").select(*GROUP, "n")
+    schema = "project_id string, dataset_id string, table_id string, hour timestamp_ntz, measurement_name string, n bigint"
+    return spark.read.schema(schema).parquet(f"{root}/closed").select(*GROUP, "n")
 
 
 # ---------------------------------------------------------------- requests

@@ -107,7 +107,7 @@ def test_streaming_counts_and_complete_hours_across_restart(spark, data_dir):
                                  paths).awaitTermination()
     model = CoverageModel.from_tables(spark, root)
     want = sorted((tuple(r) for r in model.complete.collect()), key=repr)
-    assert sorted((tuple(r) for r in jobs.complete_hours(spark, paths).collect()), key=repr) == want
+    assert sorted((tuple(r) for r in jobs.complete_hours(spark, paths, rules).collect()), key=repr) == want
     assert sorted(tuple(r) for r in jobs.first_complete_hour(spark, paths).collect()) == \
         sorted(tuple(r) for r in model.first_complete.collect())
     changes = jobs.first_complete_changes(spark, paths).collect()

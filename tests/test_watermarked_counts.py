@@ -3,8 +3,12 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
+from gridcover.plans.model import CoverageModel
 from gridcover.streaming import jobs
 from gridcover.streaming.sources import readings_stream
+from gridcover.streaming.versions import TableVersions
 from tests.helpers import at, readings
 
 
@@ -31,7 +35,6 @@ def test_a_future_sample_closes_only_its_own_tables_hours(spark, tmp_path):
     got = sorted((r.table_id, r.hour, r.n) for r in jobs.watermarked_counts(spark, root).collect())
     # The newest sample is at 7:50, so hours that ended by 5:50 are closed.
     assert got == [("b", at(1), 1), *(("t", at(h), 2) for h in range(5))]
-    assert len(os.listdir(f"{root}/open")) == 2
 
 
 def test_readings_without_times_give_no_complete_hours(spark, tmp_path):
@@ -43,5 +46,40 @@ def test_readings_without_times_give_no_complete_hours(spark, tmp_path):
     rules = spark.createDataFrame([("rate_1s", 1, "x", 1)],
                                   "rule_set string, position int, measurement_name string, min_count int")
     jobs.start_hourly_counts(readings_stream(spark, f"{folder}/*"), tables, rules, paths).awaitTermination()
-    assert jobs.complete_hours(spark, paths).count() == 0
+    assert jobs.complete_hours(spark, paths, rules).count() == 0
     assert jobs.first_complete_hour(spark, paths).count() == 0
+
+
+def test_further_batches_leave_no_further_folders_and_equal_results(spark, tmp_path):
+    folder, keys = str(tmp_path / "in"), [("p", "2024_01_10", t) for t in "ab"]
+    for batch in range(4):
+        rows = readings(spark, [(at(batch % 3, batch), "x"), (at(batch % 2, batch), None)], keys[batch % 2])
+        _arrive(spark, folder, batch, rows)
+    paths = jobs.CountsPaths(str(tmp_path / "job"))
+    tables = spark.createDataFrame([(*k, "rate_1s") for k in keys],
+                                   "project_id string, dataset_id string, table_id string, rule_set string")
+    rules = spark.createDataFrame([("rate_1s", 1, "x", 1)],
+                                  "rule_set string, position int, measurement_name string, min_count long")
+    stream = readings_stream(spark, f"{folder}/*", max_files_per_trigger=1)
+    jobs.start_hourly_counts(stream, tables, rules, paths).awaitTermination()
+    model = CoverageModel(spark.read.parquet(f"{folder}/*"), tables, rules)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert rows(jobs.complete_hours(spark, paths, rules)) == rows(model.complete) != []
+    assert rows(paths.counts(spark).read().select(*model.name_counts.columns)) == rows(model.name_counts)
+    for name in ("hourly_counts", "complete_hours", "first_complete_hour"):
+        slots = [d for d, _, _ in os.walk(f"{paths.root}/{name}") if "slot=" in d]
+        assert len(slots) == 4
+
+
+def test_a_retried_batch_starts_from_the_version_before_it(spark, tmp_path):
+    store = TableVersions(spark, str(tmp_path / "store"), "n long")
+    keys = spark.createDataFrame([("p", "d", "a"), ("p", "d", "b")], "project_id string, dataset_id string, table_id string")
+    rows = lambda n: keys.where("table_id = 'a'").withColumn("n", F.lit(n).cast("long"))
+    store.write(rows(1), keys, 0)
+    store.write(rows(2), keys.where("table_id = 'a'"), 4)
+    for n in (3, 4):
+        assert [r.n for r in store.read(before=5).collect()] == [2]
+        store.write(rows(n), keys, 5)
+        assert [r.n for r in store.read().collect()] == [n]
+    store.write(rows(0).limit(0), keys, 6)
+    assert store.read().count() == 0 and store.read(keys, before=6).count() == 1
