@@ -2,7 +2,8 @@
 
 A document's tokens are hashed into a few signed sums, which give it a point in a small cube. The
 point's place on a Hilbert curve is its sort key: a range sort by it brings similar documents
-together, and each range is then cut along the curve into full sequences.
+together, and each range is then cut along the curve into full sequences. Ranges hold about equally
+many tokens.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcover.llm.texts import filled, random_table, steps
@@ -27,6 +28,10 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 #: The cube's dimensions, and bits of each.
 DIMENSIONS, BITS = 4, 12
+#: The curve is weighed in cells of so many leading bits, each in so many stripes of documents.
+CELL_BITS, STRIPES = 12, 16
+#: Tokens in a range of the curve.
+RANGE_TOKENS = 1 << 23
 #: Words of printable ASCII and Latin letters, whose parts depend on nothing but lower case.
 PLAIN_WORD = r"^[!-~\x{C0}-\x{12F}\x{131}-\x{24F}]{0,200}$"
 #: How the vocabulary divides a word, and the character that ends each part here.
@@ -137,8 +142,8 @@ class WordEncoder:
         return np.insert(ids, borders[1:], END_ID).astype("<u4"), np.diff(borders) + 1
 
 
-def _placed(vocabulary: str):
-    """Encode documents and place them on the curve."""
+def _placed(vocabulary: str, width: int):
+    """Encode documents in ``width`` bytes a token and place them on the curve."""
     signs = np.stack([(random_table(1 << 16, 11) >> np.uint64(8 * d) & np.uint64(1)).astype(np.float32) * 2 - 1
                       for d in range(DIMENSIONS)], axis=1)
 
@@ -150,16 +155,31 @@ def _placed(vocabulary: str):
             sums = np.add.reduceat(signs[ids & 0xFFFF], ends - counts, axis=0)
             spread = sums / np.sqrt(counts)[:, None]
             cube = ((1 + spread / (4 + np.abs(spread))) / 2 * (1 << BITS)).astype(np.int64)
+            packed = pa.py_buffer(ids.astype(f"<u{width}"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(hilbert_key(cube.clip(0, (1 << BITS) - 1))),
+                [batch.column("doc_id"), pa.array(hilbert_key(cube.clip(0, (1 << BITS) - 1))), pa.array(counts),
                  pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [
-                     None, pa.py_buffer(np.concatenate([[0], 4 * ends])), pa.py_buffer(ids)]).cast(pa.binary())], names=["doc_id", "place", "ids"])
+                     None, pa.py_buffer(np.concatenate([[0], width * ends])), packed]).cast(pa.binary())],
+                names=["doc_id", "place", "tokens", "ids"])
 
     return run
 
 
-def _cut(length: int):
-    """Cut sorted documents into sequences of ``length`` tokens, without gaps.
+def _ranged(placed: DataFrame) -> DataFrame:
+    """The rows of ``placed`` in ranges of the curve that hold about ``RANGE_TOKENS`` each, sorted."""
+    cell = F.shiftright("place", DIMENSIONS * BITS - CELL_BITS)
+    striped = placed.withColumn("cell", cell * STRIPES + F.pmod(F.xxhash64("doc_id"), F.lit(STRIPES)))
+    # At most 2**CELL_BITS * STRIPES rows, whatever the size of the corpus.
+    sizes = striped.groupBy("cell").agg(F.sum("tokens").alias("size"))
+    before = F.sum("size").over(Window.orderBy("cell")) - F.col("size")
+    ranges = sizes.select("cell", F.floor(before / RANGE_TOKENS).cast("int").alias("range"))
+    total = placed.agg(F.sum("tokens")).first()[0] or 0
+    return (striped.join(F.broadcast(ranges), "cell").repartitionById(total // RANGE_TOKENS + 1, "range")
+            .select("place", "doc_id", "ids").sortWithinPartitions("place", F.xxhash64("doc_id"), "doc_id", "ids"))
+
+
+def _cut(length: int, width: int):
+    """Cut sorted documents of ``width`` bytes a token into sequences of ``length`` tokens, without gaps.
 
     What a range has left over at its end fills sequences whose lengths are powers of two, which need no padding.
     """
@@ -172,11 +192,11 @@ def _cut(length: int):
             nonlocal number
             offset, size = 0, room()
             for doc, start, ids, total in pieces:
-                at, end = 0, len(ids) // 4
+                at, end = 0, len(ids) // width
                 while at < end:
                     take = min(end - at, size - offset)
-                    rows.append((doc, start + at, take, zlib.crc32(ids[4 * at:4 * (at + take)]), total,
-                                 part + number, offset))
+                    piece = np.frombuffer(ids, f"<u{width}", take, width * at).astype("<u4")
+                    rows.append((doc, start + at, take, zlib.crc32(piece), total, part + number, offset))
                     at, offset = at + take, offset + take
                     if offset == size:
                         number, offset, size = number + 1, 0, room()
@@ -190,7 +210,7 @@ def _cut(length: int):
         waiting = 0
         for batch in batches:
             for doc, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
-                total = len(ids) // 4
+                total = len(ids) // width
                 held.append((doc, 0, ids, total))
                 waiting += total
                 if waiting < length:
@@ -198,9 +218,9 @@ def _cut(length: int):
                 # Fill whole sequences; what is left of the last document waits for the next one.
                 keep = waiting % length
                 doc, start, ids, total = held.pop()
-                rest = len(ids) // 4 - keep
-                lay([*held, (doc, start, ids[:4 * rest], total)], lambda: length)
-                held, waiting = [(doc, start + rest, ids[4 * rest:], total)] if keep else [], keep
+                rest = len(ids) // width - keep
+                lay([*held, (doc, start, ids[:width * rest], total)], lambda: length)
+                held, waiting = [(doc, start + rest, ids[width * rest:], total)] if keep else [], keep
             if rows:
                 yield out()
         sizes = iter([1 << b for b in range(length.bit_length(), -1, -1) if waiting >> b & 1])
@@ -223,8 +243,8 @@ def packed(docs: DataFrame, vocabulary_path: str, length: int = SEQUENCE_TOKENS,
     with open(vocabulary_path, encoding="utf-8") as file:
         vocabulary = file.read()
     rows = docs.select("doc_id", filled(docs, text).alias("text"))
-    placed = cut_lineage(rows.mapInArrow(_placed(vocabulary), "doc_id long, place long, ids binary"), "packing")
-    keys = ["place", F.xxhash64("doc_id")]
-    along = placed.repartitionByRange(*keys).sortWithinPartitions("place", F.xxhash64("doc_id"), "doc_id", "ids")
-    return along.mapInArrow(_cut(length), "doc_id long, start long, length long, ids_crc32 long, "
-                                          "doc_tokens long, sequence_id long, offset long")
+    # Ids are held in as few bytes as the vocabulary needs.
+    width = 2 if max(json.loads(vocabulary)["model"]["vocab"].values()) < 1 << 16 else 4
+    placed = cut_lineage(rows.mapInArrow(_placed(vocabulary, width), "doc_id long, place long, tokens long, ids binary"), "packing")
+    return _ranged(placed).mapInArrow(_cut(length, width), "doc_id long, start long, length long, ids_crc32 long, "
+                                                           "doc_tokens long, sequence_id long, offset long")
