@@ -24,11 +24,16 @@ def training_labels(labels: DataFrame, label: str) -> DataFrame:
             .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
 
 
+def sampled_ids(labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """At most ``rows`` training documents of each label (doc_id, label), picked by a hash of their ids."""
+    known = training_labels(labels, label)
+    first, second = (known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for value in (0, 1))
+    return first.union(second)
+
+
 def sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, text: str = "text") -> list:
     """At most ``rows`` training documents of each label (doc_id, label, half, text), picked by a hash of their ids."""
-    known = training_labels(labels, label)
-    first = [known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for value in (0, 1)]
-    picked = first[0].union(first[1]).withColumn("half", half())
+    picked = sampled_ids(labels, label, rows).withColumn("half", half())
     # At most 2 * rows small rows, whatever the size of the tables.
     found = docs.select("doc_id", filled(docs, text).alias("text")).join(F.broadcast(picked), "doc_id")
     return sorted(found.dropDuplicates(["doc_id"]).collect(), key=lambda row: row.doc_id)

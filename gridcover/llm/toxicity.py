@@ -6,8 +6,9 @@ either stays neutral. A word's evidence is the difference of its two log-likelih
 before has that of its longest known beginning, which finds other endings of a known insult.
 
 The models are a table with a row for each beginning that tells the two apart. It grows with the
-training texts and is never held in one place: texts are taken in bundles, and each bundle's distinct
-beginnings are joined to the table.
+training texts and is never held in one place. Texts are kept as bundles of their distinct words. Words
+are counted over all bundles before they are spelt, and each distinct word of the corpus is weighed once;
+then every bundle gets the evidence of its own words.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcover.llm.labelled import half, held_out, sample, training_labels
+from gridcover.llm.labelled import half, held_out, sampled_ids, training_labels
 from gridcover.llm.texts import RangeHash, filled, steps
 from gridcover.session import cut_lineage
 
@@ -79,15 +80,28 @@ def beginnings(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of each part hold each beginning, once for each word that begins so."""
-    for batch in steps(batches, limit=BUNDLE_BYTES):
-        words, which, sizes = distinct_words(batch.column("text"))
-        part = np.repeat(np.asarray(batch.column("part")), sizes)
-        texts = np.bincount(which * np.int64(4) + part, minlength=4 * len(words)).reshape(-1, 4)
-        word, names, before = beginnings(words)
+    """How many training texts of each part hold each word of a bundle."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            words = _listed(row["words"])
+            sizes = np.frombuffer(row["sizes"], "<u4").astype(np.int64)
+            part = np.full(len(sizes), 4)
+            for mark in row["marks"] or []:
+                part[mark["at"]] = mark["part"]
+            which = unsqueezed(row["which"], sizes.sum())
+            texts = np.bincount(which * np.int64(5) + np.repeat(part, sizes), minlength=5 * len(words)).reshape(-1, 5)
+            yield pa.RecordBatch.from_arrays([words, *(pa.array(texts[:, i]) for i in range(4))], names=["word", "n0", "n1", "n2", "n3"])
+
+
+def _spelt_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of all beginnings of the words that training texts hold, once for each word that begins so."""
+    for batch in batches:
+        counts = np.stack([np.asarray(batch.column(f"n{i}")) for i in range(4)], axis=1)
+        known = counts.any(axis=1)
+        word, names, before = beginnings(batch.column("word").filter(pa.array(known)))
         names, first, same = np.unique(names, return_index=True, return_inverse=True)
-        counts = [np.bincount(same, texts[word, i], len(names)).astype(np.int64) for i in range(4)]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (names, before[first], *counts)],
+        sums = [np.bincount(same, counts[known][word, i], len(names)).astype(np.int64) for i in range(4)]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (names, before[first], *sums)],
                                          names=["name", "before", "n0", "n1", "n2", "n3"])
 
 
@@ -104,17 +118,44 @@ def _log_ratio(ordinary: Column, toxic: Column) -> Column:
     return F.when(ordinary + toxic > 0, F.log(smoothed(toxic) / smoothed(ordinary))).otherwise(0).cast("float")
 
 
-def log_ratios(docs: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
+def counted_words(bundles: DataFrame, labels: DataFrame) -> DataFrame:
+    """All words of the bundles, and how many training texts of each half and label hold them (n0 to n3)."""
+    places = bundles.select("bundle", F.posexplode("doc_ids").alias("at", "doc_id"))
+    marks = places.join(training_labels(labels, "toxic"), "doc_id").groupBy("bundle").agg(
+        F.collect_list(F.struct("at", (half() * 2 + F.col("label")).alias("part"))).alias("marks"))
+    counts = bundles.select("bundle", "words", "which", "sizes").join(marks, "bundle", "left").mapInArrow(
+        _counted, "word string, n0 long, n1 long, n2 long, n3 long")
+    return cut_lineage(counts.groupBy("word").agg(*(F.sum(f"n{i}").alias(f"n{i}") for i in range(4))), "words")
+
+
+def log_ratios(words: DataFrame) -> DataFrame:
     """The models: name, and its log ratio by all training texts (``all``) and by those of each half (``half0``, ``half1``)."""
-    known = docs.select("doc_id", filled(docs, text).alias("text")).join(training_labels(labels, "toxic"), "doc_id")
-    counts = known.select((half() * 2 + F.col("label")).alias("part"), "text").mapInArrow(
-        _counted, "name long, before long, n0 long, n1 long, n2 long, n3 long")
+    counts = words.mapInArrow(_spelt_counts, "name long, before long, n0 long, n1 long, n2 long, n3 long")
     n = [F.col(f"n{i}") for i in range(4)]
     summed = counts.groupBy("before", "name").agg(*(F.sum(c).alias(f"n{i}") for i, c in enumerate(n)))
     found = summed.select("name", _log_ratio(n[0] + n[2], n[1] + n[3]).alias("all"),
                           _log_ratio(n[0], n[1]).alias("half0"), _log_ratio(n[2], n[3]).alias("half1"))
     # A beginning that can go on in one way only tells nothing new.
-    return cut_lineage(found.where("abs(all) > 1e-6 or abs(half0) > 1e-6 or abs(half1) > 1e-6"), "log-ratios")
+    return found.where("abs(all) > 1e-6 or abs(half0) > 1e-6 or abs(half1) > 1e-6")
+
+
+def word_names(words: pa.Array) -> np.ndarray:
+    """Each word's name: that of its last beginning, the whole word."""
+    word, names, _ = beginnings(words)
+    return names[np.searchsorted(word, np.arange(len(words)), side="right") - 1]
+
+
+def _spelt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        word, names, _ = beginnings(batch.column("word"))
+        last = names[np.searchsorted(word, np.arange(batch.num_rows), side="right") - 1]
+        yield pa.RecordBatch.from_arrays([pa.array(last[word]), pa.array(names)], names=["word", "name"])
+
+
+def weighed_words(words: DataFrame) -> DataFrame:
+    """The evidence of each word that has any: the sums of its beginnings' log ratios."""
+    return words.select("word").mapInArrow(_spelt, "word long, name long").join(log_ratios(words), "name").groupBy("word").agg(
+        *(F.sum(c).cast("float").alias(c) for c in ("all", "half0", "half1")))
 
 
 def squeezed(which: np.ndarray, sizes: np.ndarray, words: int) -> tuple[np.ndarray, bytes]:
@@ -157,8 +198,8 @@ def _listed(packed: bytes) -> pa.Array:
 def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for bundle, words in zip(*(batch.column(c).to_pylist() for c in ("bundle", "words"))):
-            names = _distinct(beginnings(_listed(words))[1])
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(names), bundle)), pa.array(names)], names=["bundle", "name"])
+            names = word_names(_listed(words))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(names), bundle)), pa.array(names)], names=["bundle", "word"])
 
 
 def evidence(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -173,31 +214,35 @@ def evidence(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Evidence of each text by all training texts, and by those of either half."""
     for batch in batches:
         for i in range(batch.num_rows):
             row = batch.slice(i, 1)
             words = _listed(row.column("words")[0].as_py())
             sizes = np.frombuffer(row.column("sizes")[0].as_py(), "<u4").astype(np.int64)
             which = unsqueezed(row.column("which")[0].as_py(), sizes.sum())
-            word, names, _ = beginnings(words)
-            found = row.column("found").flatten()
-            known, ratios = (np.asarray(found.field(c)) for c in ("name", "ratio"))
+            names, found = word_names(words), row.column("found").flatten()
+            known = np.asarray(found.field("word"))
             order = np.argsort(known)
-            known, ratios = np.append(known[order], 0), np.append(ratios[order], 0)
-            at = np.searchsorted(known[:-1], names)
-            values = np.bincount(word, np.where(known[at] == names, ratios[at], 0), len(words))
-            columns = evidence(values[which], sizes)
-            yield pa.RecordBatch.from_arrays(
-                [row.column("doc_ids").flatten(), pa.array(list(columns), pa.list_(pa.float64()))], names=["doc_id", "evidence"])
-
-
-def weighed_texts(docs: DataFrame, ratios: DataFrame) -> DataFrame:
-    """doc_id and evidence of each row of ``docs`` (doc_id, text), by a table of name and ratio."""
-    bundles = cut_lineage(docs.select("doc_id", "text").mapInArrow(
+            at = np.minimum(np.searchsorted(known[order], names), max(len(known) - 1, 0))
+            columns = [row.column("doc_ids").flatten()]
+            for c in ("all", "half0", "half1"):
+                values = np.zeros(len(words))
+                if len(known):
+                    values = np.where(known[order][at] == names, np.asarray(found.field(c))[order][at], 0)
+                columns.append(pa.array(list(evidence(values[which], sizes)), pa.list_(pa.float64())))
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "all", "half0", "half1"])
+
+
+def weighed_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id of each row of ``docs`` (doc_id, text), and its evidence by ``all`` training texts, ``half0`` and ``half1``."""
+    bundles = cut_lineage(docs.mapInArrow(
         _bundled, "bundle long, doc_ids array<long>, words binary, which binary, sizes binary"), "bundles")
-    asked = bundles.select("bundle", "words").mapInArrow(_asked, "bundle long, name long")
-    found = asked.join(ratios, "name").groupBy("bundle").agg(F.collect_list(F.struct("name", "ratio")).alias("found"))
-    return bundles.join(found, "bundle", "left").mapInArrow(_weighed, "doc_id long, evidence array<double>")
+    asked = bundles.select("bundle", "words").mapInArrow(_asked, "bundle long, word long")
+    found = asked.join(weighed_words(counted_words(bundles, labels)), "word").groupBy("bundle").agg(
+        F.collect_list(F.struct("word", "all", "half0", "half1")).alias("found"))
+    return cut_lineage(bundles.join(found, "bundle", "left").mapInArrow(
+        _weighed, "doc_id long, all array<double>, half0 array<double>, half1 array<double>"), "evidence")
 
 
 def weigh(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
@@ -212,26 +257,18 @@ def weigh(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
     return w[:-1] / spread, float(w[-1] - (w[:-1] / spread) @ mean)
 
 
-def learn(docs: DataFrame, labels: DataFrame, text: str = "text") -> tuple[DataFrame, np.ndarray, float]:
-    """Log ratios from all training texts, and the weights of the evidence.
+def learn(weighed: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
+    """Weights and offset of the evidence, found on at most ``ROWS_A_LABEL`` training texts of each label.
 
-    The weights are found on a bounded sample; each sampled text is judged by the counts of the half
-    of the documents that it isn't in, as a new text would be.
+    Each of them is judged by the counts of the half of the documents that it isn't in, as a new text
+    would be.
     """
-    ratios = log_ratios(docs, labels, text)
-    rows = sample(docs, labels, "toxic", ROWS_A_LABEL, text)
-    every = ratios.select("name", F.col("all").alias("ratio")).where("ratio != 0")
+    picked = F.broadcast(sampled_ids(labels, "toxic", ROWS_A_LABEL))
+    rows = (weighed.join(picked, "doc_id").select("doc_id", "label", F.when(half() == 0, F.col("half1")).otherwise(F.col("half0")).alias("evidence"))
+            .groupBy("doc_id").agg(F.min("label").alias("label"), F.min("evidence").alias("evidence")).orderBy("doc_id").collect())
     if len({r.label for r in rows}) < 2:
-        return every, np.zeros(2 + len(TELLING)), -2.0
-    label, features, known = {r.doc_id: r.label for r in rows}, [], []
-    for part in (0, 1):
-        own = [(r.doc_id, r.text) for r in rows if r.half == part]
-        if own:
-            other = ratios.select("name", F.col(f"half{1 - part}").alias("ratio")).where("ratio != 0")
-            for r in weighed_texts(docs.sparkSession.createDataFrame(own, "doc_id long, text string"), other).collect():
-                features.append(r.evidence)
-                known.append(label[r.doc_id])
-    return every, *weigh(np.array(features), np.array(known))
+        return np.zeros(2 + len(TELLING)), -2.0
+    return weigh(np.array([r.evidence for r in rows]), np.array([r.label for r in rows]))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD,
@@ -242,8 +279,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRES
     and a document labelled both ways counts as toxic; without labels of both kinds every score is
     the same low one; no rows give no rows; other columns are ignored.
     """
-    ratios, weights, offset = learn(docs, labels, text)
-    found = weighed_texts(docs.select("doc_id", filled(docs, text).alias("text")), ratios)
-    total = sum((F.col("evidence")[i] * float(w) for i, w in enumerate(weights)), F.lit(offset))
-    return found.select("doc_id", held_out().alias("held_out"), (1 / (1 + F.exp(-total))).alias("score")).withColumn(
+    weighed = weighed_texts(docs.select("doc_id", filled(docs, text).alias("text")), labels)
+    weights, offset = learn(weighed, labels)
+    total = sum((F.col("all")[i] * float(w) for i, w in enumerate(weights)), F.lit(offset))
+    return weighed.select("doc_id", held_out().alias("held_out"), (1 / (1 + F.exp(-total))).alias("score")).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int"))

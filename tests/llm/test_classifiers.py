@@ -62,9 +62,8 @@ def test_toxicity_learns_insults_in_other_alphabets(spark):
 
 def test_toxicity_models_grow_with_the_texts(spark):
     def rows(count):
-        docs = spark.createDataFrame([(i, f"w{i * 7919}x same w{i}") for i in range(count)], "doc_id long, text string")
-        labels = spark.createDataFrame([(i, i % 2) for i in range(count)], "doc_id long, toxic int")
-        return toxicity.log_ratios(docs, labels).count()
+        words = [(f"w{i * 7919}x", i % 2, 1 - i % 2, i % 3, 1) for i in range(count)]
+        return toxicity.log_ratios(spark.createDataFrame(words, "word string, n0 long, n1 long, n2 long, n3 long")).count()
 
     assert rows(2000) > 3 * rows(400)
 
