@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcover.constants import KEY
-from gridcover.functions.timecols import micros
+from gridcover.functions.timecols import micros, one_hour
 
 _HOUR_US = 3_600_000_000
 
@@ -94,3 +94,28 @@ def cross_table_complete_hours(complete: DataFrame, keys: DataFrame) -> DataFram
     return (per_hour.join(tables, ["project_id", "dataset_id"])
             .where(F.col("complete_tables") == F.col("tables"))
             .select("project_id", "dataset_id", "hour", "tables"))
+
+
+def coverage_stretches(axes: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Each table's axis as stretches of ``complete``, ``incomplete`` and ``empty`` hours.
+
+    ``axes`` has the ends of each axis and ``flagged`` the hours that hold rows, with ``passes``. Hours
+    without rows are never listed: they are what lies between the stretches of the others, so a sample
+    dated centuries off costs one row.
+    """
+    observed = (flagged.join(axes, KEY).where(F.col("data_datetime").between(F.col("first_hour"), F.col("last_hour")))
+                .select(*KEY, "last_hour", F.col("data_datetime").alias("hour"),
+                        F.when(F.col("passes"), "complete").otherwise("incomplete").alias("status")))
+    along = Window.partitionBy(*KEY).orderBy("hour")
+    goes_on = (F.lag("status").over(along) == F.col("status")) & (F.lag("hour").over(along) + one_hour() == F.col("hour"))
+    numbered = (observed.withColumn("new", F.when(goes_on, 0).otherwise(1))
+                .withColumn("stretch", F.sum("new").over(along)))
+    held = numbered.groupBy(*KEY, "stretch", "status", "last_hour").agg(
+        F.min("hour").alias("stretch_start"), F.max("hour").alias("stretch_end"))
+    following = F.coalesce(F.lead("stretch_start").over(Window.partitionBy(*KEY).orderBy("stretch_start")),
+                           F.col("last_hour") + one_hour())
+    silent = (held.withColumn("next", following).where(F.col("stretch_end") + one_hour() < F.col("next"))
+              .select(*KEY, (F.col("stretch_end") + one_hour()).alias("stretch_start"),
+                      (F.col("next") - one_hour()).alias("stretch_end"), F.lit("empty").alias("status")))
+    whole = held.select(*KEY, "stretch_start", "stretch_end", "status").unionByName(silent)
+    return whole.withColumn("hours", F.timestamp_diff("HOUR", "stretch_start", "stretch_end") + 1)

@@ -38,3 +38,13 @@ def hourly_time_spine(bounds: DataFrame, aligned: bool = False) -> DataFrame:
     steps = F.sequence(F.col("lo"), F.col("hi"), one_hour())
     return (timed.select(*KEY, F.explode(steps).alias("step"))
             .select(*KEY, floor_hour("step").alias("ts_datetime")))
+
+
+def axis_range(bounds: DataFrame) -> DataFrame:
+    """``KEY, first_hour, last_hour``: the ends of each table's standard axis, without its hours.
+
+    One row per table, however far apart its times lie.
+    """
+    steps, first = F.timestamp_diff("HOUR", "lo", "hi"), floor_hour("lo")
+    return bounds.where(F.col("lo").isNotNull()).select(
+        *KEY, first.alias("first_hour"), F.timestamp_add("HOUR", steps, first).alias("last_hour"))

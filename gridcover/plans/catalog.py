@@ -19,7 +19,7 @@ REPORTS: dict[str, Report] = {
         "complete_hour_runs", "longest_complete_run", "rolling_completeness", "daily_hour_grid",
         "cross_table_complete_hours", "spine_alignment_loss", "key_completeness_summary",
         "channel_shortfall", "hour_blocking_channels", "rule_sensitivity", "channel_pass_rate",
-        "threshold_what_if", "threshold_relaxation_search", "approx_hourly_count_quantiles"]},
+        "threshold_what_if", "threshold_relaxation_search", "approx_hourly_count_quantiles", "coverage_stretches"]},
     **{name: getattr(quality_reports, name) for name in [
         "duplicate_readings", "null_readings", "late_readings", "unknown_channels",
         "catalogue_reconcile", "channel_dropouts", "channel_sample_interval", "capture_sessions",

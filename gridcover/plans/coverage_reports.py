@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcover.constants import KEY
-from gridcover.operators import counts, coverage, diagnostics, rules, runs
+from gridcover.operators import counts, coverage, diagnostics, rules, runs, spine
 from gridcover.plans.model import CoverageModel
 from gridcover.sources import tables
 
@@ -173,3 +173,9 @@ def threshold_relaxation_search(spark: SparkSession, root: str) -> DataFrame:
     """Per table, the largest factor in steps of 0.05 at which some hour becomes complete."""
     m = CoverageModel.from_tables(spark, root)
     return diagnostics.best_relaxation(m.observed_with_thresholds, m.bounds, m.layout, steps=20)
+
+
+def coverage_stretches(spark: SparkSession, root: str) -> DataFrame:
+    """Each table's timeline as stretches of complete, incomplete and silent hours."""
+    model = CoverageModel.from_tables(spark, root)
+    return runs.coverage_stretches(spine.axis_range(model.bounds), model.flagged_counts)

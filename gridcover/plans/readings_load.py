@@ -37,10 +37,14 @@ def write_store(readings: DataFrame, store_path: str, quarantine_path: str,
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The measurement store under the declared schema (KEY columns come from the folders)."""
+    """The measurement store under the declared schema (KEY columns come from the folders).
+
+    Spark stores an empty id in the folder for NULL; ids are never NULL, so it is read back as empty.
+    """
     df = (spark.read.schema(READINGS_SCHEMA).option("basePath", store_path)
           .parquet(store_path))
-    return df.select(*READINGS_SCHEMA.fieldNames())
+    return df.select(*(F.coalesce(k, F.lit("")).alias(k) for k in KEY),
+                     *(c for c in READINGS_SCHEMA.fieldNames() if c not in KEY))
 
 
 def load_summary(stored: DataFrame) -> DataFrame:
@@ -70,3 +74,23 @@ def load_deliveries(spark: SparkSession, paths: Iterable[str], store_path: str,
     """Store readings whose times arrive in differing types; summarise the stored rows per KEY and hour."""
     write_store(read_deliveries(spark, paths), store_path, quarantine_path)
     return stored_hours(read_store(spark, store_path))
+
+
+def compact_store(spark: SparkSession, store_path: str, compacted_path: str, max_rows: int = 250_000) -> DataFrame:
+    """Write the measurement store anew in few files of even size, and list each table's files.
+
+    Rows of a table that fits into one file of ``max_rows`` go to one task; a larger table is dealt out
+    evenly over as many tasks as it needs files, so none of them takes a whole large table. The new store
+    is another folder: readers move to it once the job has succeeded, and a failed run leaves the old
+    store as it was. Returns KEY, rows, files and largest_file (rows in it).
+    """
+    stored = read_store(spark, store_path)
+    pieces = stored.groupBy(*KEY).agg(F.ceil(F.count(F.lit(1)) / max_rows).alias("pieces_"))
+    dealt = (stored.withColumn("row_", F.monotonically_increasing_id()).join(pieces, KEY)
+             .repartition(*KEY, F.col("row_") % F.col("pieces_")).select(*READINGS_SCHEMA.fieldNames()))
+    (dealt.sortWithinPartitions(*KEY).write.mode("overwrite").option("maxRecordsPerFile", max_rows)
+     .partitionBy(*KEY).parquet(compacted_path))
+    per_file = (read_store(spark, compacted_path).groupBy(*KEY, F.input_file_name().alias("file"))
+                .agg(F.count(F.lit(1)).alias("rows")))
+    return per_file.groupBy(*KEY).agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"),
+                                      F.max("rows").alias("largest_file"))
