@@ -175,7 +175,7 @@ def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     held = None
     for batch in batches:
-        rows = pa.Table.from_batches([batch])
+        rows = pa.table(dict(zip(batch.schema.names, batch.columns)))
         rows = rows if held is None else pa.concat_tables([held, rows])
         names = rows.column_names
         held = rows.group_by(names[:5]).aggregate([("n", "sum"), ("newest", "max")]).rename_columns(names)
