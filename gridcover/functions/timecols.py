@@ -50,6 +50,12 @@ def floor_hour(c: Column | str) -> Column:
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
+def floor_minute(c: Column | str) -> Column:
+    """Start of the clock minute holding ``c`` (NULL stays NULL)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.lit(0))
+
+
 def display_text(c: Column | str) -> Column:
     """``2024-03-05 07:00`` as ``2024-03-05T07:00:00.000Z``.
 

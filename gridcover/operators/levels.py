@@ -51,3 +51,21 @@ def baseline_report(readings: DataFrame, shown: DataFrame) -> DataFrame:
     return rows.withColumn("previous", latest).select(
         *hour, "samples", "min_value", "median_value", "mean_value", "max_value",
         F.col("previous.dataset_id").alias("previous_dataset_id"), F.col("previous.median_value").alias("previous_median"))
+
+
+def baseline_drift(readings: DataFrame, shown: DataFrame) -> DataFrame:
+    """Hourly medians of each channel of ``shown`` (KEY, measurement_name, first_ts) against the hour from first_ts.
+
+    Medians ignore single spikes. ``ratio`` is NULL where the baseline's median is 0. Channels without
+    finite values in their baseline hour are left out.
+    """
+    channel = [*KEY, "measurement_name"]
+    medians = (readings.where(finite() & F.col("datetime").isNotNull()).join(shown.select(*channel), channel, "left_semi")
+               .groupBy(*channel, floor_hour("datetime").alias("hour"))
+               .agg(F.count("*").alias("samples"), F.median("value").alias("median_value")))
+    # One row per hour of a day's table: a channel's window stays small.
+    baseline = F.max(F.when(F.col("hour") == F.col("first_ts"), F.col("median_value"))).over(Window.partitionBy(*channel))
+    return (medians.join(shown.select(*channel, "first_ts"), channel).withColumn("baseline_median", baseline)
+            .where(F.col("baseline_median").isNotNull())
+            .select(*channel, "hour", "samples", "median_value", "baseline_median",
+                    F.when(F.col("baseline_median") != 0, F.col("median_value") / F.col("baseline_median")).alias("ratio")))

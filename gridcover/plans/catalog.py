@@ -24,7 +24,7 @@ REPORTS: dict[str, Report] = {
         "duplicate_readings", "null_readings", "late_readings", "unknown_channels",
         "catalogue_reconcile", "channel_dropouts", "channel_sample_interval", "capture_sessions",
         "rule_set_mismatch", "approx_channels_per_hour", "approx_heavy_channels", "voltage_imbalance",
-        "baseline_report"]},
+        "baseline_report", "baseline_drift"]},
     **{name: getattr(request_reports, name) for name in [
         "request_decode", "request_validation", "source_resolution", "request_intake",
         "measurement_scan", "redelivered_requests", "latest_request_per_key", "requests_backfill"]},
@@ -36,6 +36,7 @@ REPORTS: dict[str, Report] = {
         "archive_history_compaction", "dashboard_refresh",
         "stale_dashboard_requests"]},
     "readings_load": load_reports.readings_load_job,
+    "channel_trends": load_reports.channel_trends,
     "readings_repair": load_reports.readings_repair,
     **{name: getattr(stream_reports, name) for name in [
         "streaming_readings_ingest", "streaming_hourly_counts", "streaming_complete_hours",

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from gridcover.constants import KEY
 from gridcover.operators import quality
-from gridcover.plans import readings_load
+from gridcover.plans import readings_load, trends
 from gridcover.plans.model import CoverageModel
 from gridcover.session import cut_lineage, run_folder
+from gridcover.sources import tables
 from gridcover.sources.tables import table_path
 
 
@@ -45,3 +46,10 @@ def readings_repair(spark: SparkSession, root: str) -> DataFrame:
     filled = counted.na.fill(0, ["renamed", "left", "hours_before", "hours_after"])
     return filled.select(*KEY, "rows", "renamed", (F.col("rows") - F.col("left")).alias("dropped"),
                          "hours_before", "hours_after")
+
+
+def channel_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Store one continuous series per logger channel, by minute, hour and day, and return it."""
+    path = f"{run_folder(spark, 'channel-trends')}/trends"
+    trends.write_trends(tables.readings(spark, root), path)
+    return trends.read_trends(spark, path)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridcover.constants import KEY
 from gridcover.operators import approx, gaps, levels, quality, rules
 from gridcover.plans.model import CoverageModel
+from gridcover.session import cut_lineage
 from gridcover.sources import tables
 
 
@@ -87,8 +88,18 @@ def voltage_imbalance(spark: SparkSession, root: str) -> DataFrame:
     return levels.voltage_imbalance(tables.readings(spark, root))
 
 
+def _shown_channels(m: CoverageModel) -> DataFrame:
+    """The channels of every table that a dashboard shows, with the start of the hour that it shows."""
+    return m.first_complete.join(m.key_rules.join(m.rule_channels(), "rule_set").drop("rule_set"), KEY)
+
+
 def baseline_report(spark: SparkSession, root: str) -> DataFrame:
     """Each channel's level in the hour that a table's dashboard shows, beside the logger's previous one."""
     m = CoverageModel.from_tables(spark, root)
-    channels = m.key_rules.join(m.rule_channels(), "rule_set").drop("rule_set")
-    return levels.baseline_report(m.readings, m.first_complete.join(channels, KEY))
+    return levels.baseline_report(m.readings, _shown_channels(m))
+
+
+def baseline_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each channel's hourly level is from the hour that the table's dashboard shows."""
+    m = CoverageModel.from_tables(spark, root)
+    return levels.baseline_drift(m.readings, cut_lineage(_shown_channels(m), "shown-channels"))

@@ -111,3 +111,25 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     files = read_whole_files(spark, path)
     return files.select(F.col("name").alias("dash_id"), F.col("content").alias("document"),
                         F.octet_length("content").cast("bigint").alias("bytes"))
+
+
+def read_documents(names: DataFrame, path: str) -> DataFrame:
+    """``dash_id, document`` of the archive files named by ``names`` (dash_id); names without a file give no row.
+
+    Only these files are opened, whatever the size of the archive.
+    """
+    def opened(batches):
+        import pyarrow as pa
+        filesystem, root = _filesystem(path)
+        for batch in batches:
+            for name in batch.column("dash_id").to_pylist():
+                if name is None or not safe_name(name):
+                    continue
+                try:
+                    with filesystem.open_input_stream(f"{root}/{name}") as stream:
+                        document = stream.read().decode("utf-8")
+                except FileNotFoundError:
+                    continue
+                yield pa.RecordBatch.from_pydict({"dash_id": [name], "document": [document]})
+
+    return names.select("dash_id").mapInArrow(opened, "dash_id string, document string")

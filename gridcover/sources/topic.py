@@ -16,7 +16,21 @@ def publish(messages: DataFrame, path: str, batch_id: str | int) -> None:
      .text(f"{path}/batch={batch_id}"))
 
 
+_LINES = "value string, batch string, project_id string, topic string"
+
+
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """All published messages as ``project_id, topic, value``."""
-    lines = spark.read.schema("value string, batch string, project_id string, topic string").text(path)
-    return lines.select("project_id", "topic", "value")
+    return spark.read.schema(_LINES).text(path).select("project_id", "topic", "value")
+
+
+def messages_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The messages of all projects as a stream of ``project_id, topic, value``, each message once.
+
+    The reader's checkpoint remembers the files it has read. A batch that is published again after it was
+    read arrives again.
+    """
+    reader = spark.readStream.schema(_LINES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(path).select("project_id", "topic", "value")

@@ -32,7 +32,8 @@ def norm(v, json_cols: bool = False):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        # Twice, so that a tie at the ninth digit doesn't depend on the order that a sum was taken in.
+        return float(f"{float(f'{v:.12g}'):.9g}")
     if isinstance(v, (np.floating,)):
         return norm(float(v))
     if isinstance(v, (np.integer,)):
@@ -70,6 +71,6 @@ def assert_same(spark_df, sf_dir: str, sql: str, json_columns: tuple[str, ...] =
     got = rows_of(spark_df.collect(), idx)
     want = rows_of(expected, idx)
     if got != want:
-        missing = [r for r in want if r not in got][:5]
-        extra = [r for r in got if r not in want][:5]
+        missing = sorted(set(want) - set(got), key=repr)[:5]
+        extra = sorted(set(got) - set(want), key=repr)[:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected\nmissing {missing}\nextra {extra}")
