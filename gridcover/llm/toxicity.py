@@ -22,10 +22,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcover.llm.labelled import half, held_out, sample, training_labels
+from gridcover.llm.sieve import sieve, sifted
 from gridcover.llm.texts import RangeHash, filled, steps
 from gridcover.session import cut_lineage
 
 DISCOUNT = 0.75
+#: Toxic words that must begin alike before the way they go on counts as evidence.
+LEAST = 3
 #: Steps in which a word is spelt; the last one takes all that is left of a longer word.
 SPELT = 32
 #: A text's most telling words whose average counts.
@@ -101,16 +104,28 @@ def _log_ratio(ordinary: Column, toxic: Column) -> Column:
         kinds = F.sum((n > 0).cast("int")).over(siblings)
         return F.when(total(n) > 0, (F.greatest(n - DISCOUNT, F.lit(0)) + DISCOUNT * kinds * shared) / total(n)).otherwise(shared)
 
-    return F.when(ordinary + toxic > 0, F.log(smoothed(toxic) / smoothed(ordinary))).otherwise(0).cast("float")
+    # Where one kind of text hardly ever begins so, it can't tell how it would go on.
+    return F.when((total(ordinary) > 0) & (total(toxic) >= LEAST) & (ordinary + toxic > 0),
+                  F.log(smoothed(toxic) / smoothed(ordinary))).otherwise(0).cast("float")
 
 
 def log_ratios(docs: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
     """The models: name, and its log ratio by all training texts (``all``) and by those of each half (``half0``, ``half1``)."""
-    known = docs.select("doc_id", filled(docs, text).alias("text")).join(training_labels(labels, "toxic"), "doc_id")
-    counts = known.select((half() * 2 + F.col("label")).alias("part"), "text").mapInArrow(
-        _counted, "name long, before long, n0 long, n1 long, n2 long, n3 long")
+    texts, learnt = docs.select("doc_id", filled(docs, text).alias("text")), training_labels(labels, "toxic")
+
+    def counted(labelled: DataFrame) -> DataFrame:
+        # Only texts that have such a label are shuffled.
+        known = sifted(texts, "doc_id", sieve(labelled, "doc_id")).join(labelled, "doc_id")
+        return known.select((half() * 2 + F.col("label")).alias("part"), "text").mapInArrow(
+            _counted, "name long, before long, n0 long, n1 long, n2 long, n3 long")
+
+    # How words go on is counted only from beginnings that enough toxic words share; 0 is the empty one.
+    telling = (counted(learnt.where("label = 1")).groupBy("name").agg(F.sum(F.col("n1") + F.col("n3")).alias("toxic"))
+               .where(F.col("toxic") >= LEAST).select("name").union(docs.sparkSession.range(1)))
+    counts = sifted(counted(learnt), "before", sieve(telling, "name"))
     n = [F.col(f"n{i}") for i in range(4)]
-    summed = counts.groupBy("before", "name").agg(*(F.sum(c).alias(f"n{i}") for i, c in enumerate(n)))
+    # Beginnings that go on from the same one meet in one shuffle, for their sums and for their shares.
+    summed = counts.repartition("before").groupBy("before", "name").agg(*(F.sum(c).alias(f"n{i}") for i, c in enumerate(n)))
     found = summed.select("name", _log_ratio(n[0] + n[2], n[1] + n[3]).alias("all"),
                           _log_ratio(n[0], n[1]).alias("half0"), _log_ratio(n[2], n[3]).alias("half1"))
     # A beginning that can go on in one way only tells nothing new.
@@ -196,7 +211,7 @@ def weighed_texts(docs: DataFrame, ratios: DataFrame) -> DataFrame:
     bundles = cut_lineage(docs.select("doc_id", "text").mapInArrow(
         _bundled, "bundle long, doc_ids array<long>, words binary, which binary, sizes binary"), "bundles")
     asked = bundles.select("bundle", "words").mapInArrow(_asked, "bundle long, name long")
-    found = asked.join(ratios, "name").groupBy("bundle").agg(F.collect_list(F.struct("name", "ratio")).alias("found"))
+    found = sifted(asked, "name", sieve(ratios, "name")).join(ratios, "name").groupBy("bundle").agg(F.collect_list(F.struct("name", "ratio")).alias("found"))
     return bundles.join(found, "bundle", "left").mapInArrow(_weighed, "doc_id long, evidence array<double>")
 
 
