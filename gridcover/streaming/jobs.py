@@ -2,10 +2,10 @@
 
 Hourly counts are kept as Spark streaming state: one group per table, hour and channel name
 with its row count and least and greatest time, so state grows with hours, not with samples.
-Each micro-batch merges the groups it changed into the stored counts of the tables it touched, and
-from those recomputes their complete hours and first complete hour. So all three stay current as
-readings arrive, early or late, and a batch costs as much as the tables it touches hold hours,
-whatever came before it.
+Each micro-batch merges the groups it changed into the stored counts, and from those recomputes the
+complete hours and first complete hour. So all three stay current as readings arrive, early or late.
+Tables are stored by bucket: a batch reads and rewrites the buckets of the tables it touches, and there
+are never more folders than buckets, however many tables send readings.
 """
 
 from __future__ import annotations
@@ -35,6 +35,9 @@ if TYPE_CHECKING:
     import pyarrow as pa
 
 GROUP = [*KEY, "hour", "measurement_name"]
+#: Parts that the results of all tables are rewritten in.
+BUCKETS = 64
+_KEY_COLUMNS = "project_id string, dataset_id string, table_id string"
 #: Process what has arrived, then stop. Pass ``{"processingTime": "1 minute"}`` to keep a job running.
 ALL_AVAILABLE = MappingProxyType({"availableNow": True})
 
@@ -61,14 +64,25 @@ class CountsPaths:
     root: str
 
     def counts(self, spark: SparkSession) -> TableVersions:
-        return TableVersions(spark, f"{self.root}/hourly_counts", COUNTS_COLUMNS)
+        return TableVersions(spark, f"{self.root}/hourly_counts", f"{_KEY_COLUMNS}, {COUNTS_COLUMNS}", ["bucket"])
 
     def complete(self, spark: SparkSession, layout: RuleLayout) -> TableVersions:
         counted = "".join(f", `{name}` bigint" for name in layout.names)
-        return TableVersions(spark, f"{self.root}/complete_hours", f"ts_datetime timestamp_ntz, data_datetime timestamp_ntz{counted}")
+        return TableVersions(spark, f"{self.root}/complete_hours",
+                             f"{_KEY_COLUMNS}, ts_datetime timestamp_ntz, data_datetime timestamp_ntz{counted}", ["bucket"])
 
     def first(self, spark: SparkSession) -> TableVersions:
-        return TableVersions(spark, f"{self.root}/first_complete_hour", "first_ts timestamp_ntz")
+        return TableVersions(spark, f"{self.root}/first_complete_hour", f"{_KEY_COLUMNS}, first_ts timestamp_ntz", ["bucket"])
+
+    def batch(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` of the batch at hand, computed once into a few files that the next batch replaces.
+
+        What follows reads them instead of going through the streaming state again, and Spark knows how
+        small they are.
+        """
+        path = f"{self.root}/_batch/{name}"
+        rows.write.mode("overwrite").parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     @property
     def first_changes(self) -> str:
@@ -88,8 +102,12 @@ def hourly_state(readings: DataFrame) -> DataFrame:
 
 
 COUNTS_COLUMNS = "hour timestamp_ntz, measurement_name string, n bigint, first_dt timestamp_ntz, last_dt timestamp_ntz"
-_CHANGES_SCHEMA = ("project_id string, dataset_id string, table_id string, previous_ts timestamp_ntz, "
-                   "first_ts timestamp_ntz, batch_id int")
+_CHANGES_SCHEMA = f"{_KEY_COLUMNS}, previous_ts timestamp_ntz, first_ts timestamp_ntz, batch_id int"
+
+
+def with_bucket(rows: DataFrame) -> DataFrame:
+    """``rows`` with the bucket that their table is stored in."""
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(*KEY), F.lit(BUCKETS)).cast("string"))
 
 
 def merged_counts(stored: DataFrame, changed: DataFrame) -> DataFrame:
@@ -106,26 +124,24 @@ def start_hourly_counts(readings: DataFrame, source_tables: DataFrame, channel_r
     layout = rule_layout(channel_rules)
 
     def each_batch(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.select(*GROUP, "n", "first_dt", "last_dt").persist()
-        # Every changed group has at least one row; the comparison also lets Spark treat the touched
-        # keys as a selective filter and prune the partitions of other tables.
-        touched = changed.where(F.col("n") > 0).select(*KEY).distinct()
+        changed = paths.batch(changed.select(*GROUP, "n", "first_dt", "last_dt"), "changed")
+        touched = paths.batch(with_bucket(changed).select("bucket").distinct(), "touched")
         counts = paths.counts(spark)
-        counts.write(merged_counts(counts.read(touched, before=batch_id), changed), touched, batch_id)
+        stored = counts.read(touched, before=batch_id).select(*changed.columns)
+        current = paths.batch(merged_counts(stored, changed), "current")
+        counts.write(with_bucket(current), touched, batch_id)
         if maintain:
-            current = counts.read(touched).persist()
             _maintain(current, touched, batch_id)
-            current.unpersist()
-        changed.unpersist()
 
     def _maintain(current: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        # Each result is derived from the stored one before it, so that plans stay short.
-        complete, firsts = paths.complete(spark, layout), paths.first(spark)
-        complete.write(CoverageModel(None, source_tables, channel_rules, name_counts=current).complete, touched, batch_id)
-        firsts.write(coverage.first_complete_hour(complete.read(touched)), touched, batch_id)
+        firsts = paths.first(spark)
+        complete = paths.batch(CoverageModel(None, source_tables, channel_rules, name_counts=current).complete, "complete")
+        paths.complete(spark, layout).write(with_bucket(complete), touched, batch_id)
+        first = paths.batch(coverage.first_complete_hour(complete), "first")
+        firsts.write(with_bucket(first), touched, batch_id)
         # Tables whose first complete hour appeared, moved or vanished: the dashboards to refresh.
         before = firsts.read(touched, before=batch_id).withColumnRenamed("first_ts", "previous_ts")
-        changes = (before.join(firsts.read(touched), KEY, "full_outer")
+        changes = (before.join(first, KEY, "full_outer")
                    .where(~F.col("previous_ts").eqNullSafe(F.col("first_ts"))))
         if not changes.isEmpty():
             (changes.select(*KEY, "previous_ts", "first_ts").write.mode("overwrite")
@@ -139,7 +155,7 @@ def start_hourly_counts(readings: DataFrame, source_tables: DataFrame, channel_r
 def channel_counts_long(spark: SparkSession, paths: CountsPaths, source_tables: DataFrame,
                         channel_rules: DataFrame) -> DataFrame:
     """Current per table, hour and channel counts, flagged when the name is a rule channel."""
-    model = CoverageModel(None, source_tables, channel_rules, name_counts=paths.counts(spark).read())
+    model = CoverageModel(None, source_tables, channel_rules, name_counts=paths.counts(spark).read().drop("bucket"))
     return count_ops.channel_counts_long(model.name_counts, model.key_rules, model.rule_channels())
 
 

@@ -6,10 +6,11 @@ import os
 from pyspark.sql import functions as F
 
 from gridcover.plans.model import CoverageModel
+from gridcover.sources.tables import READINGS_SCHEMA, SOURCE_TABLES_SCHEMA
 from gridcover.streaming import jobs
 from gridcover.streaming.sources import readings_stream
 from gridcover.streaming.versions import TableVersions
-from tests.helpers import at, readings
+from tests.helpers import at, readings, rules
 
 
 def _arrive(spark, folder, number, rows):
@@ -83,3 +84,24 @@ def test_a_retried_batch_starts_from_the_version_before_it(spark, tmp_path):
         assert [r.n for r in store.read().collect()] == [n]
     store.write(rows(0).limit(0), keys, 6)
     assert store.read().count() == 0 and store.read(keys, before=6).count() == 1
+
+
+def _counts_job(spark, tmp_path, batches):
+    """Run the counts job over batches of ``(table, datetime)``, one file each; an hour with a sample is complete."""
+    folder = str(tmp_path / "in")
+    for number, rows in enumerate(batches):
+        _arrive(spark, folder, number, spark.createDataFrame(
+            [("p", "2024_01_10", table, time, "x", 1.0) for table, time in rows], READINGS_SCHEMA))
+    paths = jobs.CountsPaths(str(tmp_path / "job"))
+    tables = spark.createDataFrame([], SOURCE_TABLES_SCHEMA)
+    channel_rules = rules(spark, [("x", 1)])
+    stream = readings_stream(spark, f"{folder}/*", max_files_per_trigger=1)
+    jobs.start_hourly_counts(stream, tables, channel_rules, paths).awaitTermination()
+    return paths, channel_rules
+
+
+def test_many_tables_share_a_bounded_number_of_folders(spark, tmp_path):
+    paths, _ = _counts_job(spark, tmp_path, [[(f"t{i}", at(1)) for i in range(150)]])
+    assert paths.counts(spark).read().count() == 150
+    for name in ("hourly_counts", "complete_hours", "first_complete_hour"):
+        assert len([d for d, _, _ in os.walk(f"{paths.root}/{name}") if "slot=" in os.path.basename(d)]) <= jobs.BUCKETS
