@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridcover.constants import KEY
 from gridcover.functions.timecols import floor_hour
+from gridcover.session import cut_lineage
 from gridcover.sources.deliveries import UNREADABLE, read_deliveries
 from gridcover.sources.tables import READINGS_SCHEMA
 
@@ -76,6 +77,15 @@ def load_deliveries(spark: SparkSession, paths: Iterable[str], store_path: str,
     return stored_hours(read_store(spark, store_path))
 
 
+def evenly_dealt(stored: DataFrame, max_rows: int) -> DataFrame:
+    """``stored`` readings with each table in as many tasks as it needs files of ``max_rows``, shuffled once."""
+    # Written first, so that Spark knows how few rows these are and doesn't shuffle the store to join them.
+    pieces = cut_lineage(stored.groupBy(*KEY).agg(F.ceil(F.count(F.lit(1)) / max_rows).alias("pieces_")), "pieces")
+    return (stored.withColumn("row_", F.monotonically_increasing_id()).join(pieces, KEY)
+            .withColumn("piece_", F.col("row_") % F.col("pieces_")).drop("row_", "pieces_")
+            .repartition(*KEY, "piece_").select(*READINGS_SCHEMA.fieldNames()))
+
+
 def compact_store(spark: SparkSession, store_path: str, compacted_path: str, max_rows: int = 250_000) -> DataFrame:
     """Write the measurement store anew in few files of even size, and list each table's files.
 
@@ -84,11 +94,7 @@ def compact_store(spark: SparkSession, store_path: str, compacted_path: str, max
     is another folder: readers move to it once the job has succeeded, and a failed run leaves the old
     store as it was. Returns KEY, rows, files and largest_file (rows in it).
     """
-    stored = read_store(spark, store_path)
-    pieces = stored.groupBy(*KEY).agg(F.ceil(F.count(F.lit(1)) / max_rows).alias("pieces_"))
-    dealt = (stored.withColumn("row_", F.monotonically_increasing_id()).join(pieces, KEY)
-             .repartition(*KEY, F.col("row_") % F.col("pieces_")).select(*READINGS_SCHEMA.fieldNames()))
-    (dealt.sortWithinPartitions(*KEY).write.mode("overwrite").option("maxRecordsPerFile", max_rows)
+    (evenly_dealt(read_store(spark, store_path), max_rows).sortWithinPartitions(*KEY).write.mode("overwrite").option("maxRecordsPerFile", max_rows)
      .partitionBy(*KEY).parquet(compacted_path))
     per_file = (read_store(spark, compacted_path).groupBy(*KEY, F.input_file_name().alias("file"))
                 .agg(F.count(F.lit(1)).alias("rows")))

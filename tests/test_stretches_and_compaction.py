@@ -41,3 +41,17 @@ def test_compaction_keeps_every_row_in_few_even_files(spark, data_dir, tmp_path)
         assert r.largest_file <= limit and r.files <= (1 if r.rows <= limit else 2 * r.rows / limit + 1)
     new = readings_load.read_store(spark, str(tmp_path / "new"))
     assert new.exceptAll(raw).isEmpty() and raw.exceptAll(new).isEmpty()
+
+
+def test_compaction_shuffles_the_store_once(spark, data_dir, tmp_path, capsys):
+    raw, store = tables.readings(spark, os.path.join(data_dir, "sf0.01")), str(tmp_path / "store")
+    readings_load.write_store(raw, store, str(tmp_path / "quarantine"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Less than the store, more than its list of tables.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        readings_load.evenly_dealt(readings_load.read_store(spark, store), 3000).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
