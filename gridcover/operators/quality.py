@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridcover.constants import KEY
 from gridcover.functions.names import loose_channel
+from gridcover.functions.timecols import floor_hour
 
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:
@@ -85,10 +86,15 @@ def misspelt_channels(name_counts: DataFrame, key_rules: DataFrame, channel_rule
 
 
 def repaired(readings: DataFrame, misspelt: DataFrame) -> DataFrame:
-    """``readings`` with misspelt names mended, then one row kept of those equal in all columns."""
+    """``readings`` with misspelt names mended, then one row kept of those equal in all columns.
+
+    Equal rows meet by table and hour, so that a table's rows end up in few tasks, and in few files when stored.
+    """
     columns = readings.columns
     mended = readings.join(misspelt.select(*KEY, "measurement_name", "channel"), [*KEY, "measurement_name"], "left")
-    return mended.withColumn("measurement_name", F.coalesce("channel", "measurement_name")).select(*columns).distinct()
+    mended = mended.withColumn("measurement_name", F.coalesce("channel", "measurement_name")).select(
+        *columns, floor_hour("datetime").alias("hour_"))
+    return mended.repartition(*KEY, "hour_").distinct().select(*columns)
 
 
 def catalogue_reconcile(source_tables: DataFrame, bounds: DataFrame) -> DataFrame:

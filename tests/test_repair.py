@@ -2,6 +2,9 @@
 
 import os
 
+from pyspark.sql import functions as F
+
+from gridcover.operators import quality
 from gridcover.plans import load_reports
 from gridcover.sources import tables
 from tests.helpers import at, readings, rules
@@ -23,3 +26,15 @@ def test_repair_mends_names_and_drops_repeats(spark, tmp_path):
     kept = spark.read.schema(tables.READINGS_SCHEMA).parquet(f"{newest}/readings").collect()
     assert sorted((str(r.datetime), str(r.measurement_name)) for r in kept) == sorted(
         [(str(at(1, 1)), "Volt - A"), (str(at(1, 2)), "Volt - A"), (str(at(2)), "other"), ("None", "None")])
+
+
+def test_repaired_rows_of_a_tables_hour_stay_in_one_task(spark):
+    rows = readings(spark, [(at(hour, minute), "x") for hour in range(2) for minute in range(60)])
+    none = spark.createDataFrame([], "project_id string, dataset_id string, table_id string, measurement_name string, channel string")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = quality.repaired(rows, none).select(F.hour("datetime"), F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert len(found) == 120 and len(set(map(tuple, found))) == 2
