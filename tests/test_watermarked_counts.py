@@ -105,3 +105,10 @@ def test_many_tables_share_a_bounded_number_of_folders(spark, tmp_path):
     assert paths.counts(spark).read().count() == 150
     for name in ("hourly_counts", "complete_hours", "first_complete_hour"):
         assert len([d for d, _, _ in os.walk(f"{paths.root}/{name}") if "slot=" in os.path.basename(d)]) <= jobs.BUCKETS
+
+
+def test_a_batch_keeps_the_complete_hours_of_other_tables_in_its_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "BUCKETS", 1)
+    paths, channel_rules = _counts_job(spark, tmp_path, [[("a", at(2)), ("b", at(3))], [("b", at(1)), ("b", at(3))]])
+    got = sorted((r.table_id, r.ts_datetime, r.x_count) for r in jobs.complete_hours(spark, paths, channel_rules).collect())
+    assert got == [("a", at(2), 1), ("b", at(1), 1), ("b", at(3), 2)]
