@@ -112,3 +112,6 @@ def test_a_batch_keeps_the_complete_hours_of_other_tables_in_its_bucket(spark, t
     paths, channel_rules = _counts_job(spark, tmp_path, [[("a", at(2)), ("b", at(3))], [("b", at(1)), ("b", at(3))]])
     got = sorted((r.table_id, r.ts_datetime, r.x_count) for r in jobs.complete_hours(spark, paths, channel_rules).collect())
     assert got == [("a", at(2), 1), ("b", at(1), 1), ("b", at(3), 2)]
+    # Only the table whose first complete hour moved is listed for the second batch.
+    changes = sorted((r.batch_id, r.table_id, r.previous_ts, r.first_ts) for r in jobs.first_complete_changes(spark, paths).collect())
+    assert changes == [(0, "a", None, at(2)), (0, "b", None, at(3)), (1, "b", at(3), at(1))]
