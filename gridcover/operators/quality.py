@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcover.constants import KEY
@@ -89,12 +89,15 @@ def repaired(readings: DataFrame, misspelt: DataFrame) -> DataFrame:
     """``readings`` with misspelt names mended, then one row kept of those equal in all columns.
 
     Equal rows meet by table and hour, so that a table's rows end up in few tasks, and in few files when stored.
+    They are sorted there, which puts equal ones side by side and is the order that the store is written in.
     """
     columns = readings.columns
     mended = readings.join(misspelt.select(*KEY, "measurement_name", "channel"), [*KEY, "measurement_name"], "left")
     mended = mended.withColumn("measurement_name", F.coalesce("channel", "measurement_name")).select(
         *columns, floor_hour("datetime").alias("hour_"))
-    return mended.repartition(*KEY, "hour_").distinct().select(*columns)
+    equal = Window.partitionBy(*KEY, "hour_", *(c for c in columns if c not in KEY)).orderBy("hour_")
+    return (mended.repartition(*KEY, "hour_").withColumn("copy_", F.row_number().over(equal))
+            .where(F.col("copy_") == 1).select(*columns))
 
 
 def catalogue_reconcile(source_tables: DataFrame, bounds: DataFrame) -> DataFrame:
