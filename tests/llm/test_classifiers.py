@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from gridcover.llm import quality, toxicity
+from gridcover.llm.sieve import CELLS, marked, marks_of
 
 
 def texts(bad):
@@ -73,3 +75,28 @@ def test_words_of_scripts_without_spaces_begin_at_each_character():
     words, which, sizes = toxicity.distinct_words(pa.array(["你好吗朋友 Ab ab", "", "ab"]))
     assert [words[int(i)].as_py() for i in which[-1:]] == ["ab"] and list(sizes) == [6, 0, 1]
     assert {"你好吗朋", "好吗朋友", "友"} <= set(words.to_pylist())
+
+
+def test_beginnings_are_looked_up_exactly_and_in_few_bytes():
+    words = [f"w{i * 7919}" for i in range(20_000)]
+    listed = "\n".join(words).encode()
+    packed = len(listed).to_bytes(8, "little") + pa.compress(listed, codec="zstd", asbytes=True)
+    names = np.unique(toxicity.beginnings(pa.array(words))[1])
+    bundle = pa.RecordBatch.from_arrays([pa.array([5]), pa.array([packed])], names=["bundle", "words"])
+    asked = [row for batch in toxicity._questions(np.full(CELLS, -1))(iter([bundle])) for row in batch.to_pylist()]
+    assert sum(len(row["names"]) + 12 for row in asked) < 6 * len(names)
+
+    known = dict(zip(names[::2].tolist(), np.arange(1, len(names), dtype=np.float32).tolist()))
+    table = [{"part": n >> toxicity.PART_SHIFT, "name": n, "ratio": r} for n, r in known.items()]
+    rows = sorted(table + asked, key=lambda row: (row["part"], "bundle" in row))
+    schema = pa.schema([("part", pa.int32()), ("name", pa.int64()), ("ratio", pa.float32()), ("bundle", pa.int64()), ("names", pa.binary())])
+    batches = [pa.RecordBatch.from_pylist(rows[i:i + 1000], schema) for i in range(0, len(rows), 1000)]
+    answers = sorted((row["part"], row["ratios"]) for batch in toxicity._answers(iter(batches)) for row in batch.to_pylist())
+    assert np.frombuffer(b"".join(ratios for _, ratios in answers), "<f4").tolist() == [known.get(n, 0) for n in names.tolist()]
+
+
+def test_known_hashes_are_always_marked(spark):
+    hashes = toxicity.beginnings(pa.array([f"v{i}" for i in range(3000)]))[1]
+    known = np.unique(hashes)
+    marks = marks_of(spark.createDataFrame([(n,) for n in known.tolist()], "name long"), "name")
+    assert marked(marks, known).all() and marked(marks, known + 1).mean() < 0.01
