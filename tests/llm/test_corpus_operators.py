@@ -137,6 +137,34 @@ def test_near_copies_equal_all_pairs(docs, size):
     assert rows(near_copies.near_copies(docs, words=size), "doc_id", "n_shingles", "component_id") == sorted(want, key=repr)
 
 
+def test_few_texts_without_likely_copies_are_shuffled(spark, monkeypatch):
+    passed, possible = [], near_copies._possible
+    monkeypatch.setattr(near_copies, "_possible", lambda *a: passed.append(possible(*a)) or passed[-1])
+    texts = [" ".join(f"w{k}x{i}" for i in range(40)) for k in range(500)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[7] + " end", texts[9] + " end"])), "doc_id long, text string")
+    found = near_copies.near_copies(docs)
+    assert [tuple(r) for r in found.where("not kept").select("doc_id", "component_id").orderBy("doc_id").collect()] == [(500, 7), (501, 9)]
+    assert 4 <= passed[0].count() < 20
+
+
+@pytest.mark.parametrize("most", [2, 3, 256])
+def test_only_blocks_of_bands_that_need_several_are_stored(spark, monkeypatch, most):
+    monkeypatch.setattr(near_copies, "BLOCK_NODES", most)
+    # Nodes 3k and 3k + 1 are near copies, 3k + 2 is another text; all are alike by their registers.
+    sets = [np.arange(100, dtype=np.uint64) + np.uint64(1000 * (i // 3) + 500 * (i % 3 == 2) + i % 3) for i in range(6)]
+    rows = [(band, i, i, 100, bytes(480), sets[i].tobytes()) for band, nodes in ((5, range(6)), (9, (0, 1))) for i in nodes]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["band", *near_copies.BLOCK])
+    stored = [r for b in near_copies._packed(iter([batch])) for r in b.to_pylist() if r["band"] is not None]
+    assert [(r["band"], r["block"]) for r in stored] == [(5, i) for i in range(6 // most)]
+
+    columns = ("band long", "node long", "root long")
+    apart = spark.createDataFrame([r[:3] for r in rows], ", ".join(columns))
+    known = spark.createDataFrame([(i, 100, bytearray(480), bytearray(x.tobytes())) for i, x in enumerate(sets)],
+                                  "node long, n long, registers binary, shingles binary")
+    links = near_copies._links_apart(apart, known).collect()
+    assert sorted(tuple(sorted(link)) for link in links) == [(0, 1), (3, 4)]
+
+
 def test_a_chain_of_links_is_one_group(spark):
     words = [f"w{i}" for i in range(400)]
     docs = spark.createDataFrame([(k, " ".join(words[15 * k:15 * k + 200])) for k in range(12)],
